@@ -243,3 +243,22 @@ def full_window_mean(col: str, n: int):
         return F.when(F.count(col).over(w) == n, F.avg(col).over(w))
 
     return fn
+
+
+def trailing_time_frame(df: DataFrame, key: str, ts: str, seconds: int, outputs: dict) -> DataFrame:
+    """Evaluate window expressions over rows of the same key with time in [t - seconds, t].
+
+    Rows are cut into time buckets ``seconds`` wide; each bucket also receives
+    a copy of the previous bucket's rows, which covers every look-back.  The
+    window is partitioned by (key, bucket), so a hot key is spread over as many
+    tasks as it has buckets.  ``outputs`` maps names to ``(window) -> Column``;
+    rows sharing the time t are inside each other's window.
+    """
+    micros = F.unix_micros(F.col(ts))
+    width = seconds * 1_000_000
+    base = df.withColumn("_t", micros).withColumn("_b", F.floor(F.col("_t") / width)).withColumn("_home", F.lit(True))
+    copies = base.withColumn("_b", F.col("_b") + 1).withColumn("_home", F.lit(False))
+    framed = base.unionByName(copies)
+    w = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(-width, 0)
+    cols = {name: fn(w) for name, fn in outputs.items()}
+    return framed.withColumns(cols).where("_home").drop("_t", "_b", "_home")

@@ -79,3 +79,30 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= limit else df
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per SparkContext).
+
+    Operators that run pandas code on executors (grouped state, isolation
+    forest, workbook reading) refer to functions of this package; the package
+    is zipped from its installed location and added with ``addPyFile``.
+    """
+    import os
+    import pathlib
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = pathlib.Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="sensorlake-pkg-")
+    archive = os.path.join(folder, f"{root.name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in sorted(root.rglob("*.py")):
+            z.write(f, f.relative_to(root.parent).as_posix())
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
