@@ -1,0 +1 @@
+"""Generic DataFrame operators: cleaning, quantiles, ordered sequences and isolation forests."""

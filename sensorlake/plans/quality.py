@@ -488,3 +488,12 @@ def write_quality_audit(spark: SparkSession, folder: str, out_root: str, as_of:
         "quarantine_accounts": f"{out_root}/quarantine_accounts",
         "quarantine_transactions": f"{out_root}/quarantine_transactions",
     }
+
+
+def isolation_outliers(spark: SparkSession, folder: str, contamination: float = 0.1, seed: int = 42) -> DataFrame:
+    """Isolation-forest scores of every temperature; the most isolated tenth is flagged."""
+    from ..operators.isolation import flag_top_fraction, isolation_scores
+
+    df = readings(spark, folder, "temperature_celsius").where(F.col("temperature_celsius").isNotNull())
+    scored = isolation_scores(df, "reading_id", "temperature_celsius", trees=100, sample_size=256, seed=seed)
+    return flag_top_fraction(scored, contamination).select("reading_id", "temperature_celsius", "score", "is_outlier")

@@ -1,0 +1 @@
+"""Readers and writers for files, exports, snapshots, workbooks and JDBC tables."""
