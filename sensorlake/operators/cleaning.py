@@ -1,8 +1,8 @@
 """Cleaning and imputation operators.
 
 Group statistics are computed with map-side combined aggregates and joined
-back (a one-row result is cross-joined as a broadcast), never with a window
-partitioned by a possibly hot group.
+back (a one-row result is attached as scalar subquery values), never with a
+window partitioned by a possibly hot group.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import clamp, null_if_nan
-from ..session import small_side
+from ..session import with_scalars
 from .quantiles import exact_medians
 
 
@@ -41,10 +41,13 @@ def fill_group_mean(df: DataFrame, cols: Sequence[str], by: str | None) -> DataF
     """A null takes the mean of its column within the same ``by`` group (whole table when ``by`` is None)."""
     if by is None:
         means = df.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols])
-        joined = df.crossJoin(F.broadcast(means))
+        joined = df.transform(with_scalars, means)
     else:
+        # The group count is not known before the run: the join is left to
+        # AQE, which broadcasts the measured means when they are small and
+        # keeps a shuffle join otherwise.
         means = df.where(F.col(by).isNotNull()).groupBy(by).agg(*[F.avg(c).alias(f"_m_{c}") for c in cols])
-        joined = df.join(small_side(means), by, "left")
+        joined = df.join(means, by, "left")
     out = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_m_{c}")) for c in cols})
     return out.drop(*[f"_m_{c}" for c in cols])
 
@@ -90,7 +93,7 @@ def impute(
     out = df
     for i, f in enumerate(fills):
         renamed = f.select(*[F.col(c).alias(f"_f{i}_{c}") for c in f.columns])
-        out = out.crossJoin(F.broadcast(renamed))
+        out = out.transform(with_scalars, renamed)
         out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"_f{i}_{c}")) for c in f.columns})
         out = out.drop(*[f"_f{i}_{c}" for c in f.columns])
     return out

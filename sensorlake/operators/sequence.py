@@ -22,7 +22,7 @@ Both plans give identical results; tests force the bucketed plan on small data.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +37,21 @@ BUCKET_ROWS = 100_000
 class Plan:
     hot_rows: int = HOT_KEY_ROWS
     bucket_rows: int = BUCKET_ROWS
+    # Upper bound of the largest key's row count; counted on the data when None.
+    largest: int | None = None
+
+
+def largest_key_rows(df: DataFrame, key: str) -> int:
+    return df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+
+
+def sized_plan(source: DataFrame, key: str, plan: Plan | None = None) -> Plan:
+    """``plan`` with the largest key counted on ``source``, an upstream of the data.
+
+    Counting on the raw scan (only the key column is read) bounds the size
+    after deduplication and filtering without computing that pipeline twice.
+    """
+    return replace(plan or Plan(), largest=largest_key_rows(source.select(key), key))
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -70,7 +85,7 @@ def with_positions(
 ) -> tuple[DataFrame, bool]:
     """Add ``_pos`` (position within key) and ``_b`` (bucket); return (df, bucketed?)."""
     plan = plan or Plan()
-    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    largest = plan.largest if plan.largest is not None else largest_key_rows(df, key)
     if largest <= plan.hot_rows:
         w = Window.partitionBy(key).orderBy(*order)
         out = df.withColumn("_pos", F.row_number().over(w) - 1).withColumn("_b", F.lit(0).cast("bigint"))

@@ -34,6 +34,7 @@ from ..operators.cleaning import fill_group_mean
 from ..sources import io
 from ..tables import table_path
 from .readings import ORDER
+from ..session import with_scalars
 
 T_, H_, P_, AQI_ = MEASURES
 
@@ -83,7 +84,7 @@ def process_readings(raw: DataFrame, plan: sequence.Plan | None = None) -> DataF
             "comfort_index": comfort_index(T_, H_),
         }
     )
-    filled = sequence.forward_fill(df, MEASURES, "sensor_id", ORDER, plan)
+    filled = sequence.forward_fill(df, MEASURES, "sensor_id", ORDER, sequence.sized_plan(raw, "sensor_id", plan))
     filled = fill_group_mean(filled, MEASURES, "location")
     return filled.select(*PROCESSED_COLUMNS)
 
@@ -111,7 +112,7 @@ def enrich(processed: DataFrame) -> DataFrame:
         }
     ).withColumn("heat_index_c", to_celsius("heat_index_f"))
     bounds = processed.agg(*[F.min(c).alias(f"_lo_{c}") for c in MEASURES], *[F.max(c).alias(f"_hi_{c}") for c in MEASURES])
-    df = df.crossJoin(F.broadcast(bounds))
+    df = df.transform(with_scalars, bounds)
     df = df.withColumns(
         {
             f"{c}_normalized": F.when(F.col(f"_hi_{c}") != F.col(f"_lo_{c}"), (F.col(c) - F.col(f"_lo_{c}")) / (F.col(f"_hi_{c}") - F.col(f"_lo_{c}")))
@@ -208,9 +209,7 @@ def run_sensor_etl(spark: SparkSession, folder: str, out_root: str, run_id: str
     for name, fn in (("hourly", summarize_hourly), ("daily", summarize_daily), ("locations", summarize_locations)):
         fn(processed).write.mode("overwrite").parquet(f"{root}/summaries/{name}/run_id={run_id}")
     quality_report(processed.select(*PROCESSED_COLUMNS)).write.mode("overwrite").parquet(f"{root}/quality/run_id={run_id}")
-    counts = raw.agg(F.count("*").alias("rows_read")).crossJoin(
-        processed.agg(F.count("*").alias("rows_processed"))
-    ).first()
+    counts = raw.agg(F.count("*").alias("rows_read")).transform(with_scalars, processed.agg(F.count("*").alias("rows_processed"))).first()
     manifest = [
         ("extract", int(counts["rows_read"])),
         ("dedupe_clean_fill", int(counts["rows_processed"])),

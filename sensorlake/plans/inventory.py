@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import mysql_week
-from ..session import small_side
+from ..session import small_side, with_scalars
 from ..tables import TABLES, read_table
 from .readings import rank_rows, readings
 
@@ -84,7 +84,7 @@ def hot_readings_last_maintenance(spark: SparkSession, folder: str, threshold: f
     out = (
         r.join(small_side(sensor_site), "sensor_id", "left")
         .join(small_side(last_job), "sensor_id", "left")
-        .crossJoin(F.broadcast(techs))
+        .transform(with_scalars, techs)
     )
     return out.select(
         "reading_id", "sensor_id", "temperature_celsius", "site_name", "last_maintenance", "technicians"
@@ -145,7 +145,7 @@ def append_with_ids(table: DataFrame, new_rows: DataFrame, id_col: str, order_co
     """New rows numbered after the table's largest id, in ``order_col`` order (the new batch is small)."""
     top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max"))
     w = Window.orderBy(order_col)
-    numbered = new_rows.crossJoin(F.broadcast(top)).withColumn(id_col, F.col("_max") + F.row_number().over(w))
+    numbered = new_rows.transform(with_scalars, top).withColumn(id_col, F.col("_max") + F.row_number().over(w))
     return numbered.drop("_max", order_col)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import parse_access_log, with_parsed_log
 from ..tables import read_table
+from ..session import with_scalars
 
 
 def parsed_access_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +27,7 @@ def access_log_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
     hours = lines.where(ok).groupBy(F.hour("request_time").alias("h")).count()
     peak = hours.agg(F.min_by("h", F.struct(-F.col("count"), F.col("h"))).alias("peak_hour"))
-    return totals.crossJoin(peak).select(
+    return totals.transform(with_scalars, peak).select(
         "requests", "distinct_ips", "error_pct", "avg_size", F.col("peak_hour").cast("int"), "parse_errors"
     )
 

@@ -16,6 +16,7 @@ from ..operators.quantiles import exact_medians, exact_percentiles
 from ..tables import read_table
 from .readings import raw_readings, readings
 from .sales import iqr_bounds
+from ..session import with_scalars
 
 AS_OF = "2025-06-01 00:00:00"
 
@@ -93,7 +94,7 @@ def missing_patterns(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
     total = df.agg(F.count("*").alias("_n"))
     order = [F.col("rows").desc(), F.col("pattern")]
     top = rank_rows(counts.orderBy(*order).limit(k), order)
-    return top.crossJoin(F.broadcast(total)).select(
+    return top.transform(with_scalars, total).select(
         "rank", "pattern", "rows", (F.col("rows") / F.col("_n")).alias("share")
     )
 
@@ -126,7 +127,7 @@ def account_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     ]
     out = parts[0]
     for p in parts[1:]:
-        out = out.crossJoin(p)
+        out = out.transform(with_scalars, p)
     return out.select(*[F.col(c).cast("bigint") for c in out.columns])
 
 
@@ -216,7 +217,7 @@ def imputation_candidates(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for c, strategy, src, is_num in entries:
         parts.append(
-            src.crossJoin(nulls.select(F.col(c).alias("cells_filled"))).select(
+            src.transform(with_scalars, nulls.select(F.col(c).alias("cells_filled"))).select(
                 F.lit(c).alias("column_name"),
                 F.lit(strategy).alias("strategy"),
                 (F.col("v") if is_num else F.lit(None)).cast("double").alias("fill_number"),
@@ -270,7 +271,7 @@ def validate_readings(df: DataFrame, required=REQUIRED_READING_COLUMNS) -> DataF
             aggs.append(F.count_if(F.col(c).isNotNull() & ~F.col(c).between(lo, hi)).alias(f"oor_{c}"))
     for c in present:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"null_{c}"))
-    row = df.agg(*aggs).crossJoin(df.distinct().agg(F.count("*").alias("_distinct")))
+    row = df.agg(*aggs).transform(with_scalars, df.distinct().agg(F.count("*").alias("_distinct")))
     entries = [
         F.struct(F.lit("warning").alias("severity"), F.lit("out_of_range").alias("check"), F.lit(c).alias("column_name"), F.col(f"oor_{c}").alias("count"))
         for c in MEASURES
@@ -311,7 +312,7 @@ def quality_score(spark: SparkSession, folder: str) -> DataFrame:
         (filled * 100.0 / (F.count("*") * cells)).alias("completeness"),
         (sum(validity_terms[1:], validity_terms[0]) / len(validity_terms)).alias("validity"),
         F.count("*").alias("_rows"),
-    ).crossJoin(df.distinct().agg(F.count("*").alias("_distinct")))
+    ).transform(with_scalars, df.distinct().agg(F.count("*").alias("_distinct")))
     row = row.withColumn("uniqueness", F.col("_distinct") * 100.0 / F.col("_rows")).withColumn(
         "consistency", F.lit(100.0)
     )
@@ -372,7 +373,7 @@ def zscore_outliers(spark: SparkSession, folder: str, threshold: float = 3.0) ->
     t = F.col("temperature_celsius")
     stats = df.agg(F.avg(t).alias("_mu"), F.stddev_pop(t).alias("_sd"))
     z = (t - F.col("_mu")) / F.col("_sd")
-    out = df.crossJoin(F.broadcast(stats)).where((F.col("_sd") > 0) & (F.abs(z) > threshold))
+    out = df.transform(with_scalars, stats).where((F.col("_sd") > 0) & (F.abs(z) > threshold))
     return out.select("reading_id", "sensor_id", "temperature_celsius", z.alias("z_score"))
 
 
@@ -409,9 +410,9 @@ def _audit_rows(table: str, df: DataFrame, checks: list[tuple[str, str, F.Column
     aggs = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in df.columns]
     aggs += [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"chk_{i}") for i, (_, _, cond) in enumerate(checks)]
     aggs.append(F.count("*").alias("_rows"))
-    row = df.agg(*aggs).crossJoin(df.distinct().agg(F.count("*").alias("_distinct")))
+    row = df.agg(*aggs).transform(with_scalars, df.distinct().agg(F.count("*").alias("_distinct")))
     if extra is not None:
-        row = row.crossJoin(extra)
+        row = row.transform(with_scalars, extra)
     entries = [
         F.struct(F.lit("null").alias("check"), F.lit(c).alias("column_name"), F.col(f"null_{c}").alias("failing_rows"))
         for c in df.columns
@@ -436,9 +437,7 @@ def _audit_inputs(spark: SparkSession, folder: str, as_of: str):
     acc = accounts(spark, folder)
     tx = read_table(spark, folder, "shop_transactions")
     bounds = iqr_bounds(tx, "total_amount")
-    tx_flags = tx.join(acc.select("customer_id").distinct().withColumn("_known", F.lit(True)), "customer_id", "left").crossJoin(
-        F.broadcast(bounds)
-    )
+    tx_flags = tx.join(acc.select("customer_id").distinct().withColumn("_known", F.lit(True)), "customer_id", "left").transform(with_scalars, bounds)
     amount = F.col("total_amount")
     tx_checks = {
         "orphan": F.col("_known").isNull(),
@@ -468,7 +467,7 @@ def data_quality_audit(spark: SparkSession, folder: str, as_of: str = AS_OF) ->
         F.count_if(tx_checks["orphan"]).alias("orphan__customer_id"),
         F.count_if(tx_checks["outlier"]).alias("outlier__total_amount"),
     )
-    tx_rows = _audit_rows("shop_transactions", tx, [], tx_key.crossJoin(flags))
+    tx_rows = _audit_rows("shop_transactions", tx, [], tx_key.transform(with_scalars, flags))
     return acc_rows.unionByName(tx_rows)
 
 

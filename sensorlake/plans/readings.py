@@ -30,7 +30,7 @@ from ..functions import (
 from ..operators import sequence
 from ..operators.cleaning import drop_redeliveries, fill_group_mean
 from ..operators.quantiles import approx_percentiles, exact_medians, exact_percentiles
-from ..session import small_side
+from ..session import small_side, with_scalars
 from ..tables import read_table
 
 READING_COLUMNS = (
@@ -86,20 +86,20 @@ def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_report(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The deduplicated readings and a one-row count of removed rows."""
     clean = drop_redeliveries(normalize_readings(raw), "received_at")
-    report = raw.agg(F.count("*").alias("rows_in")).crossJoin(
-        clean.agg(F.count("*").alias("rows_out"))
-    ).withColumn("rows_removed", F.col("rows_in") - F.col("rows_out"))
+    report = raw.agg(F.count("*").alias("rows_in")).transform(with_scalars, clean.agg(F.count("*").alias("rows_out"))).withColumn("rows_removed", F.col("rows_in") - F.col("rows_out"))
     return clean, report
 
 
-def forward_fill_readings(spark: SparkSession, folder: str) -> DataFrame:
-    df = readings(spark, folder, "sensor_id", "recorded_at", *MEASURES)
-    return sequence.forward_fill(df, MEASURES, "sensor_id", ORDER)
+def forward_fill_readings(spark: SparkSession, folder: str, plan: sequence.Plan | None = None) -> DataFrame:
+    raw = raw_readings(spark, folder)
+    df = distinct_readings(raw, "sensor_id", "recorded_at", *MEASURES)
+    return sequence.forward_fill(df, MEASURES, "sensor_id", ORDER, sequence.sized_plan(raw, "sensor_id", plan))
 
 
-def interpolate_readings(spark: SparkSession, folder: str) -> DataFrame:
-    df = readings(spark, folder, "sensor_id", "recorded_at", *MEASURES)
-    return sequence.interpolate(df, MEASURES, "sensor_id", ORDER)
+def interpolate_readings(spark: SparkSession, folder: str, plan: sequence.Plan | None = None) -> DataFrame:
+    raw = raw_readings(spark, folder)
+    df = distinct_readings(raw, "sensor_id", "recorded_at", *MEASURES)
+    return sequence.interpolate(df, MEASURES, "sensor_id", ORDER, sequence.sized_plan(raw, "sensor_id", plan))
 
 
 def fill_location_mean(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +120,7 @@ def clipped_readings(spark: SparkSession, folder: str) -> DataFrame:
 def minmax_normalized_readings(spark: SparkSession, folder: str) -> DataFrame:
     df = readings(spark, folder, *MEASURES)
     bounds = df.agg(*[F.min(c).alias(f"_lo_{c}") for c in MEASURES], *[F.max(c).alias(f"_hi_{c}") for c in MEASURES])
-    joined = df.crossJoin(F.broadcast(bounds))
+    joined = df.transform(with_scalars, bounds)
     cols = []
     for c in MEASURES:
         lo, hi = F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
@@ -178,7 +178,7 @@ def trailing_week_readings(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_readings(spark, folder)
     latest = raw.agg(F.max("recorded_at").alias("_m"))
     df = distinct_readings(raw, "sensor_id", "recorded_at", "temperature_celsius")
-    recent = df.crossJoin(F.broadcast(latest)).where(F.col("recorded_at") >= F.col("_m") - F.expr("INTERVAL 7 DAYS"))
+    recent = df.transform(with_scalars, latest).where(F.col("recorded_at") >= F.col("_m") - F.expr("INTERVAL 7 DAYS"))
     return recent.groupBy("sensor_id").agg(
         F.count("*").alias("readings"),
         F.min("recorded_at").alias("first_at"),
@@ -273,7 +273,7 @@ def aqi_distribution(spark: SparkSession, folder: str) -> DataFrame:
     )
     return (
         per.where(F.col("aqi_category").isNotNull())
-        .crossJoin(F.broadcast(total))
+        .transform(with_scalars, total)
         .select(
             "aqi_category",
             "readings",
@@ -326,7 +326,9 @@ def resample_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_mean_24(spark: SparkSession, folder: str, plan: sequence.Plan | None = None) -> DataFrame:
-    df = readings(spark, folder, "sensor_id", "recorded_at", "temperature_celsius")
+    raw = raw_readings(spark, folder)
+    df = distinct_readings(raw, "sensor_id", "recorded_at", "temperature_celsius")
+    plan = sequence.sized_plan(raw, "sensor_id", plan)
     out = sequence.row_frame(
         df, "sensor_id", ORDER, {"rolling_temp": sequence.trailing_mean("temperature_celsius", 24)}, 23, 0, plan
     )
@@ -334,7 +336,9 @@ def rolling_mean_24(spark: SparkSession, folder: str, plan: sequence.Plan | None
 
 
 def centered_mean_24(spark: SparkSession, folder: str, plan: sequence.Plan | None = None) -> DataFrame:
-    df = readings(spark, folder, "sensor_id", "recorded_at", "temperature_celsius")
+    raw = raw_readings(spark, folder)
+    df = distinct_readings(raw, "sensor_id", "recorded_at", "temperature_celsius")
+    plan = sequence.sized_plan(raw, "sensor_id", plan)
     out = sequence.row_frame(
         df, "sensor_id", ORDER, {"centered_temp": sequence.full_window_mean("temperature_celsius", 24)}, 12, 11, plan
     )
@@ -342,8 +346,9 @@ def centered_mean_24(spark: SparkSession, folder: str, plan: sequence.Plan | Non
 
 
 def stuck_sensor_runs(spark: SparkSession, folder: str, min_run: int = 6, plan: sequence.Plan | None = None) -> DataFrame:
-    df = readings(spark, folder, "sensor_id", "recorded_at", "temperature_celsius")
-    out = sequence.repeat_runs(df, "temperature_celsius", "sensor_id", ORDER, min_run, plan)
+    raw = raw_readings(spark, folder)
+    df = distinct_readings(raw, "sensor_id", "recorded_at", "temperature_celsius")
+    out = sequence.repeat_runs(df, "temperature_celsius", "sensor_id", ORDER, min_run, sequence.sized_plan(raw, "sensor_id", plan))
     return out.select("reading_id", "sensor_id", "recorded_at", "temperature_celsius", "run_length")
 
 
@@ -380,14 +385,14 @@ def histogram(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
     df = readings(spark, folder, "temperature_celsius").where(F.col("temperature_celsius").isNotNull())
     bounds = df.agg(F.min("temperature_celsius").alias("_lo"), F.max("temperature_celsius").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / bins
-    binned = df.crossJoin(F.broadcast(bounds)).withColumn(
+    binned = df.transform(with_scalars, bounds).withColumn(
         "bin",
         F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
             F.least(F.floor((F.col("temperature_celsius") - F.col("_lo")) / width) + 1, F.lit(bins))
         ).cast("int"),
     )
     counts = binned.groupBy("bin").agg(F.count("*").alias("readings"))
-    spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
+    spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).transform(with_scalars, bounds)
     out = spine.join(counts, "bin", "left")
     return out.select(
         "bin",
@@ -405,7 +410,7 @@ def kernel_density(spark: SparkSession, folder: str, points: int = 100) -> DataF
         F.count("*").alias("_n"), F.stddev_samp(x).alias("_s"), F.min(x).alias("_lo"), F.max(x).alias("_hi")
     ).withColumn("_h", F.col("_s") * F.pow(F.col("_n"), -0.2))
     step = (F.col("_hi") - F.col("_lo")) / (points - 1)
-    joined = df.crossJoin(F.broadcast(stats))
+    joined = df.transform(with_scalars, stats)
     sums = [
         F.sum(F.exp(-0.5 * F.pow((F.col("_lo") + k * step - x) / F.col("_h"), 2))).alias(f"k{k}")
         for k in range(points)
@@ -454,7 +459,7 @@ def cleaning_before_after(spark: SparkSession, folder: str) -> DataFrame:
     df = readings(spark, folder, *MEASURES)
     clamped = df.select("reading_id", *[clamp(c, lo, hi).alias(c) for c, (lo, hi) in VALID_RANGES.items()])
     med = exact_medians(clamped, MEASURES)
-    after = clamped.crossJoin(F.broadcast(med.select(*[F.col(c).alias(f"_m_{c}") for c in MEASURES]))).select(
+    after = clamped.transform(with_scalars, med.select(*[F.col(c).alias(f"_m_{c}") for c in MEASURES])).select(
         *[F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) for c in MEASURES]
     )
     return _side_stats(df, "before").unionByName(_side_stats(after, "after"))

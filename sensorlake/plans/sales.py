@@ -9,6 +9,7 @@ from ..functions import bucketize
 from ..operators.quantiles import exact_percentiles
 from ..tables import read_table
 from .readings import rank_rows
+from ..session import with_scalars
 
 AGE_EDGES = (0, 25, 35, 45, 55, 100)
 AGE_LABELS = ("18-25", "26-35", "36-45", "46-55", "56+")
@@ -54,7 +55,7 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     tx = transactions(spark, folder)
     per = tx.groupBy("payment_method").agg(_revenue(), F.count("*").alias("transactions"))
     total = tx.agg(F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("_all"))
-    return per.crossJoin(F.broadcast(total)).select(
+    return per.transform(with_scalars, total).select(
         "payment_method", "revenue", "transactions", F.try_divide("revenue", "_all").alias("revenue_share")
     )
 
@@ -100,7 +101,7 @@ def iqr_bounds(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
     tx = transactions(spark, folder).select("transaction_id", "total_amount")
     bounds = iqr_bounds(tx, "total_amount")
-    out = tx.crossJoin(F.broadcast(bounds)).where(
+    out = tx.transform(with_scalars, bounds).where(
         (F.col("total_amount") < F.col("lower_bound")) | (F.col("total_amount") > F.col("upper_bound"))
     )
     return out.select("transaction_id", "total_amount", "lower_bound", "upper_bound")

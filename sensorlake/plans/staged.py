@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..tables import read_table
 from .inventory import readings_with_site
+from ..session import with_scalars
 
 # Reference form of the summary as SQL over the staged raw tables.
 DAILY_SITE_TEMPERATURE_SQL = """
@@ -78,8 +79,8 @@ def run_staged_daily_summary(spark: SparkSession, folder: str, root: str) -> Dat
     frame = daily_site_temperature(spark, folder)
     counts = (
         staged["stg_readings"].agg(F.count("*").alias("readings"))
-        .crossJoin(staged["stg_registry"].agg(F.count("*").alias("registry")))
-        .crossJoin(summary.agg(F.count("*").alias("summary")))
+        .transform(with_scalars, staged["stg_registry"].agg(F.count("*").alias("registry")))
+        .transform(with_scalars, summary.agg(F.count("*").alias("summary")))
         .first()
     )
     empty = [k for k, v in counts.asDict().items() if v == 0]

@@ -30,7 +30,7 @@ from ..functions import (
 from ..operators.cleaning import most_frequent_values
 from ..operators.quantiles import exact_medians
 from ..operators.sequence import _distributed_positions
-from ..session import small_side
+from ..session import small_side, with_scalars
 from .readings import distinct_readings, normalize_readings, rank_rows, raw_readings
 
 T, H, P, AQI = MEASURES
@@ -44,7 +44,7 @@ def clean_for_warehouse(raw: DataFrame) -> DataFrame:
     modes = most_frequent_values(df, ["location", "status"]).select(
         F.col("location").alias("_mf_location"), F.col("status").alias("_mf_status")
     )
-    filled = df.crossJoin(F.broadcast(medians)).crossJoin(F.broadcast(modes))
+    filled = df.transform(with_scalars, medians).transform(with_scalars, modes)
     filled = filled.withColumns(
         {
             **{c: F.coalesce(F.col(c), F.col(f"_md_{c}")) for c in MEASURES},
@@ -83,7 +83,7 @@ def sensor_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """One row per sensor: latest status (nulls filled with the most frequent) and a dense key."""
     df = normalize_readings(distinct_readings(raw_readings(spark, folder), "recorded_at", "sensor_id", "status"))
     mode = most_frequent_values(df, ["status"]).select(F.col("status").alias("_mf"))
-    df = df.crossJoin(F.broadcast(mode)).withColumn("status", F.coalesce("status", "_mf")).drop("_mf")
+    df = df.transform(with_scalars, mode).withColumn("status", F.coalesce("status", "_mf")).drop("_mf")
     return build_dim_sensors(df)
 
 

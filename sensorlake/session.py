@@ -81,6 +81,17 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(df) if n <= limit else df
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add every column of a one-row aggregate to each row of ``df``.
+
+    Each value is a scalar subquery: Spark computes the aggregate once (the
+    subqueries over the same aggregate are merged) and inlines it as a
+    constant, so no join is planned.  A second row fails the query instead of
+    multiplying ``df``.
+    """
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
+
+
 _SHIPPED: set[int] = set()
 
 

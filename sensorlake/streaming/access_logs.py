@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions import with_parsed_log
 from .runner import read_batches, run_to_batches, scratch, table_stream
+from ..session import with_scalars
 
 BUSY_LIMIT = 50
 
@@ -111,7 +112,7 @@ def monitor_totals(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("distinct_ips"),
         F.coalesce(F.sum(F.greatest(F.col("n") - BUSY_LIMIT, F.lit(0))), F.lit(0)).cast("bigint").alias("busy_ip_alerts"),
     )
-    return counts.crossJoin(ip_totals).select(
+    return counts.transform(with_scalars, ip_totals).select(
         "requests",
         "error_requests",
         F.try_divide(F.col("error_requests"), F.col("requests")).alias("error_rate"),

@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..operators.sequence import trailing_time_frame
 from ..tables import read_table
 from .runner import last_batch, read_batches, run_to_batches, scratch, table_stream
+from ..session import with_scalars
 
 WINDOW_SECONDS = 60
 FRAUD_AMOUNT = 1000.0
@@ -156,7 +157,7 @@ def combine_partials(parts: DataFrame) -> DataFrame:
     """Combine per-category partials into totals; variances merge with the parallel formula."""
     total = parts.agg(F.sum("n").alias("_n"), F.sum("a").alias("_a"), F.sum("s").alias("_s"))
     mean = F.col("_s") / F.col("_a")
-    joined = parts.crossJoin(F.broadcast(total.withColumn("_mu", mean)))
+    joined = parts.transform(with_scalars, total.withColumn("_mu", mean))
     m2 = F.col("a") * F.col("v") + F.col("a") * F.pow(F.col("mu") - F.col("_mu"), 2)
     return joined.agg(
         F.first("_n").cast("bigint").alias("transactions"),
