@@ -93,8 +93,8 @@ def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFra
 
 def last_batch(df: DataFrame) -> DataFrame:
     """Rows of the newest micro-batch (complete-mode outputs hold the full result each time)."""
-    newest = df.agg(F.max("batch_id").alias("_last"))
-    return df.join(F.broadcast(newest), df["batch_id"] == newest["_last"]).drop("_last", "batch_id")
+    newest = df.agg(F.max("batch_id")).scalar()
+    return df.where(F.col("batch_id") == newest).drop("batch_id")
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
