@@ -16,7 +16,7 @@ from ..operators.quantiles import exact_medians, exact_percentiles
 from ..tables import read_table
 from .readings import raw_readings, readings
 from .sales import iqr_bounds
-from ..session import with_scalars
+from ..session import cut_lineage, with_scalars
 
 AS_OF = "2025-06-01 00:00:00"
 
@@ -495,4 +495,6 @@ def isolation_outliers(spark: SparkSession, folder: str, contamination: float =
 
     df = readings(spark, folder, "temperature_celsius").where(F.col("temperature_celsius").isNotNull())
     scored = isolation_scores(df, "reading_id", "temperature_celsius", trees=100, sample_size=256, seed=seed)
+    # Scoring runs Python over every row; materialize it once for the cut and the flags.
+    scored = cut_lineage(scored)
     return flag_top_fraction(scored, contamination).select("reading_id", "temperature_celsius", "score", "is_outlier")
