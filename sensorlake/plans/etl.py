@@ -30,7 +30,7 @@ from ..functions import (
     to_celsius,
 )
 from ..operators import sequence
-from ..operators.cleaning import fill_group_mean
+from ..operators.cleaning import fill_group_mean, first_copy
 from ..sources import io
 from ..tables import table_path
 from .readings import ORDER
@@ -70,7 +70,7 @@ def read_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def process_readings(raw: DataFrame, plan: sequence.Plan | None = None) -> DataFrame:
-    df = raw.select(*[c for c in READING_SCHEMA.fieldNames() if c != "received_at"]).dropDuplicates(["reading_id"])
+    df = first_copy(raw.select(*READING_SCHEMA.fieldNames()), "reading_id", "received_at").drop("received_at")
     df = df.withColumns(
         {
             **{c: null_if_nan(c) for c in MEASURES},

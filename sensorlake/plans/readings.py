@@ -28,7 +28,7 @@ from ..functions import (
     to_celsius,
 )
 from ..operators import sequence
-from ..operators.cleaning import drop_redeliveries, fill_group_mean
+from ..operators.cleaning import drop_redeliveries, fill_group_mean, first_copy
 from ..operators.quantiles import approx_percentiles, exact_medians, exact_percentiles
 from ..session import small_side, with_scalars
 from ..tables import read_table
@@ -63,12 +63,13 @@ def normalize_readings(raw: DataFrame) -> DataFrame:
 
 
 def distinct_readings(raw: DataFrame, *cols: str) -> DataFrame:
-    """One row per reading_id over the given columns (copies share their values); NaN is null."""
+    """One row per reading_id over the given columns, from its first delivery; NaN is null."""
     wanted = [c for c in (cols or [c for c in raw.columns if c != "received_at"])]
     if "reading_id" not in wanted:
         wanted = ["reading_id", *wanted]
-    df = raw.select(*wanted).dropDuplicates(["reading_id"])
-    return df.withColumns({c: null_if_nan(c) for c in MEASURES if c in wanted})
+    arrival = ["received_at"] if "received_at" in raw.columns and "received_at" not in wanted else []
+    df = first_copy(raw.select(*wanted, *arrival), "reading_id", "received_at" if "received_at" in raw.columns else None)
+    return df.select(*wanted).withColumns({c: null_if_nan(c) for c in MEASURES if c in wanted})
 
 
 def readings(spark: SparkSession, folder: str, *cols: str) -> DataFrame:

@@ -4,18 +4,20 @@ Each constant states, in plain SQL, what the job of the same name returns;
 the test suite compares the Spark job with it.
 """
 
-# Distinct readings, one row per reading_id, NaN measures as NULL.
+# Distinct readings, one row per reading_id from its first delivery (ties to the smallest values), NaN measures as NULL.
 DISTINCT_READINGS = """
-SELECT reading_id,
-       any_value(recorded_at) AS recorded_at,
-       any_value(sensor_id) AS sensor_id,
-       any_value(location) AS location,
-       any_value(CASE WHEN isnan(temperature_celsius) THEN NULL ELSE temperature_celsius END) AS temperature_celsius,
-       any_value(CASE WHEN isnan(humidity_percent) THEN NULL ELSE humidity_percent END) AS humidity_percent,
-       any_value(CASE WHEN isnan(pressure_hpa) THEN NULL ELSE pressure_hpa END) AS pressure_hpa,
-       any_value(CASE WHEN isnan(air_quality_aqi) THEN NULL ELSE air_quality_aqi END) AS air_quality_aqi,
-       any_value(status) AS status
-FROM sensor_readings GROUP BY reading_id
+WITH f AS (
+  SELECT reading_id, arg_min_null({'recorded_at': recorded_at, 'sensor_id': sensor_id, 'location': location,
+           'temperature_celsius': temperature_celsius, 'humidity_percent': humidity_percent, 'pressure_hpa': pressure_hpa,
+           'air_quality_aqi': air_quality_aqi, 'status': status}, received_at) AS c
+  FROM sensor_readings GROUP BY reading_id)
+SELECT reading_id, c.recorded_at, c.sensor_id, c.location,
+       CASE WHEN isnan(c.temperature_celsius) THEN NULL ELSE c.temperature_celsius END AS temperature_celsius,
+       CASE WHEN isnan(c.humidity_percent) THEN NULL ELSE c.humidity_percent END AS humidity_percent,
+       CASE WHEN isnan(c.pressure_hpa) THEN NULL ELSE c.pressure_hpa END AS pressure_hpa,
+       CASE WHEN isnan(c.air_quality_aqi) THEN NULL ELSE c.air_quality_aqi END AS air_quality_aqi,
+       c.status
+FROM f
 """
 
 HOT_HUMID_READINGS_SQL = f"""
