@@ -58,13 +58,20 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def _distributed_positions(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """0-based position of each row within its key, without grouping a key into one task."""
+def _sort_column(c) -> Column:
+    return c if isinstance(c, Column) else F.col(c).asc_nulls_first()
+
+
+def _distributed_positions(df: DataFrame, key: str, order: Sequence) -> DataFrame:
+    """0-based position of each row within its key, without grouping a key into one task.
+
+    ``order`` holds column names (ascending, nulls first) or sort Columns.
+    """
     parts = _shuffle_partitions(df)
-    sort_cols = [key, *order]
+    sort_cols = [_sort_column(key), *[_sort_column(c) for c in order]]
     ranged = (
-        df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in sort_cols])
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in sort_cols])
+        df.repartitionByRange(parts, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
@@ -80,6 +87,17 @@ def _distributed_positions(df: DataFrame, key: str, order: Sequence[str]) -> Dat
     return pos.drop("_pid", "_mid", "_first", "_offset")
 
 
+def global_row_number(df: DataFrame, order: Sequence, name: str = "rank") -> DataFrame:
+    """1-based row number over the whole frame in ``order``.
+
+    A window with no partition would move every row into one task; here the
+    frame is range-partitioned and sorted, and each partition's offset comes
+    from a per-partition count.
+    """
+    keyed = _distributed_positions(df.withColumn("_all", F.lit(0)), "_all", order)
+    return keyed.withColumn(name, (F.col("_pos") + 1).cast("int")).drop("_all", "_pos")
+
+
 def with_positions(
     df: DataFrame, key: str, order: Sequence[str], plan: Plan | None = None
 ) -> tuple[DataFrame, bool]:

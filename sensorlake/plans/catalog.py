@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.sequence import global_row_number
 from ..tables import read_table
 from .readings import rank_rows
 
@@ -282,7 +283,7 @@ def publish_catalog(spark: SparkSession, folder: str, root: str, updated_at: int
 def discount_ranking_from(products: DataFrame) -> DataFrame:
     # Ranked over products on sale: bounded by the catalog, not by the response log.
     on_sale = products.where(F.col("discount_percent") > 0)
-    return rank_rows(on_sale, [F.col("discount_percent").desc(), F.col("app_id")]).select(
+    return global_row_number(on_sale, [F.col("discount_percent").desc(), F.col("app_id").asc()]).select(
         "rank", "app_id", "name", "discount_percent", "price_initial", "price_final"
     )
 

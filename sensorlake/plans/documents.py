@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from ..operators.sequence import global_row_number
 from ..tables import read_table
 from .readings import rank_rows
 
@@ -39,7 +40,7 @@ def document_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("documents"),
     )
     # One row per day: the ranked set grows with the calendar, not with the documents.
-    return rank_rows(per, [F.col("doc_date").desc()]).select("rank", *per.columns)
+    return global_row_number(per, [F.col("doc_date").desc()]).select("rank", *per.columns)
 
 
 def latest_documents(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

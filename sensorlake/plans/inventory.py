@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import mysql_week
+from ..operators.sequence import global_row_number
 from ..session import small_side, with_scalars
 from ..tables import TABLES, read_table
 from .readings import rank_rows, readings
@@ -120,10 +121,8 @@ def weekly_site_trend(spark: SparkSession, folder: str, as_of: str = AS_OF, mont
     per = r.groupBy("site_name", F.year(d).alias("year"), mysql_week(d).alias("week")).agg(
         F.avg("temperature_celsius").alias("avg_temp"), F.count("*").alias("readings")
     )
-    # Ranked over site-weeks: the aggregate grows with sites x weeks, not with readings.
     order = [F.col("avg_temp").desc(), "site_name", "year", "week"]
-    w = Window.orderBy(*order)
-    return per.withColumn("rank", F.row_number().over(w).cast("int")).select(
+    return global_row_number(per, order).select(
         "rank", "site_name", "year", "week", "avg_temp", "readings"
     )
 

@@ -29,7 +29,7 @@ from ..functions import (
 )
 from ..operators.cleaning import most_frequent_values
 from ..operators.quantiles import exact_medians
-from ..operators.sequence import _distributed_positions
+from ..operators.sequence import global_row_number
 from ..session import small_side, with_scalars
 from .readings import distinct_readings, normalize_readings, rank_rows, raw_readings
 
@@ -67,8 +67,7 @@ def warehouse_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def dense_key(df: DataFrame, order: list[str], name: str) -> DataFrame:
     """Dense 1-based key in ``order`` from a distributed range sort."""
-    keyed = _distributed_positions(df.withColumn("_k", F.lit(0)), "_k", order)
-    return keyed.withColumn(name, (F.col("_pos") + 1).cast("bigint")).drop("_k", "_pos")
+    return global_row_number(df, order, name).withColumn(name, F.col(name).cast("bigint"))
 
 
 def build_dim_sensors(clean: DataFrame) -> DataFrame:
@@ -218,7 +217,7 @@ def location_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.min("recorded_at").alias("first_reading"),
         F.max("recorded_at").alias("last_reading"),
     )
-    ranked = rank_rows(per, [F.col("avg_aqi").desc(), F.col("location")])
+    ranked = global_row_number(per, [F.col("avg_aqi").desc(), F.col("location").asc()])
     return ranked.select("rank", *per.columns)
 
 
