@@ -249,9 +249,11 @@ def search_items(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame
 def publish_catalog(spark: SparkSession, folder: str, root: str, updated_at: int | None = None) -> dict:
     """Write the flat product table and replace the snapshot files.
 
-    Each snapshot is an envelope (update time in epoch seconds, count, array
-    of records) written to a new folder and then pointed to by ``_current``;
-    skipped responses (failed or unparsable) are counted.
+    Each snapshot is a folder with a one-row ``header`` (update time in epoch
+    seconds and record count) and its ``records`` as JSON lines, globally
+    ordered across part files (no task gathers the whole catalog).  A run is
+    written to a new folder and then pointed to by ``_current``; skipped
+    responses (failed or unparsable) are counted.
     """
     resp = responses(spark, folder)
     updated = int(updated_at if updated_at is not None else time.time())
@@ -262,20 +264,17 @@ def publish_catalog(spark: SparkSession, folder: str, root: str, updated_at: int
     details = resp.where(F.col("endpoint") == "appdetails")
     skipped = details.count() - successful_details(details).count()
 
-    def envelope(df: DataFrame, order, name: str) -> None:
-        body = df.agg(
-            F.lit(updated).alias("updated_at"),
-            F.count("*").alias("count"),
-            F.sort_array(F.collect_list(F.struct(*order, *[F.col(c) for c in df.columns]))).alias("records"),
-        )
-        body.coalesce(1).write.mode("overwrite").json(f"{run}/{name}")
+    def envelope(df: DataFrame, order: str, name: str) -> None:
+        df.orderBy(order).write.mode("overwrite").json(f"{run}/{name}/records")
+        header = df.agg(F.lit(updated).alias("updated_at"), F.count("*").alias("count"))
+        header.write.mode("overwrite").json(f"{run}/{name}/header")
 
     ranking = discount_ranking_from(products)
     players = players_from(products)
-    envelope(products, [F.col("app_id").alias("_order")], "latest_products")
-    envelope(ranking, [F.col("rank").alias("_order")], "discounts")
-    envelope(players, [F.col("rank").alias("_order")], "player_stats")
-    totals(products).withColumn("updated_at", F.lit(updated)).coalesce(1).write.mode("overwrite").json(f"{run}/totals")
+    envelope(products, "app_id", "latest_products")
+    envelope(ranking, "rank", "discounts")
+    envelope(players, "rank", "player_stats")
+    totals(products).withColumn("updated_at", F.lit(updated)).write.mode("overwrite").json(f"{run}/totals")
     spark.createDataFrame([(run,)], "version string").write.mode("overwrite").json(f"{root}/_current")
     return {"run": run, "skipped_responses": skipped}
 

@@ -106,16 +106,19 @@ def read_latest_export(spark: SparkSession, root: str, fmt: str = "parquet", sch
 
 
 def write_snapshot(df: DataFrame, path: str, order: Sequence[str], limit: int | None, updated_at: int) -> str:
-    """Ordered records inside an envelope (update time in epoch seconds, count), replacing the file."""
-    rows = df.orderBy(*order).limit(limit) if limit else df
-    body = rows.agg(
-        F.lit(updated_at).alias("updated_at"),
-        F.count("*").alias("count"),
-        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in df.columns]))).alias(
-            "records"
-        ),
-    )
-    body.coalesce(1).write.mode("overwrite").json(path)
+    """Replace the snapshot folder ``path``: ordered records and a one-row header.
+
+    ``records`` holds JSON lines in ``order`` across part files (only the
+    first ``limit`` when given); ``header`` holds the update time in epoch
+    seconds and the record count.  No task gathers all records.
+    """
+    rows = df.orderBy(*order)
+    if limit:
+        rows = rows.limit(limit)
+    rows.write.mode("overwrite").json(f"{path}/records")
+    written = df.sparkSession.read.schema(rows.schema).json(f"{path}/records")
+    header = written.agg(F.lit(updated_at).alias("updated_at"), F.count("*").alias("count"))
+    header.write.mode("overwrite").json(f"{path}/header")
     return path
 
 
