@@ -13,7 +13,7 @@ needed order statistics by histogram refinement instead:
 3. once a range holds at most ``final_rows`` values, or only one distinct
    value, the rank is resolved exactly by a row number over that small slice.
 
-Every round is an aggregate over the (checkpointed) value column, so work is
+Every round is an aggregate over the (materialized) value column, so work is
 spread over all tasks whatever the group sizes.  Linear interpolation between
 order statistics follows the usual definition: h = (n - 1) p.
 """
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 
 BUCKETS = 2048
+# Largest slice ranked in one task at the end (a sort of this many doubles).
 FINAL_ROWS = 50_000
 MAX_ROUNDS = 12
 
@@ -106,20 +107,22 @@ def exact_order_statistics(values: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def exact_percentiles(
-    df: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str] = ()
+    df: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str] = (), materialize: bool = True
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value_col`` per group.
 
     Returns the group columns, ``n`` (non-null values) and one column
     ``p_<index>`` per requested probability, in the order given.  Groups with
-    no non-null value are absent.
+    no non-null value are absent.  The values are read once per refinement
+    round; they are materialized first unless ``materialize`` is false
+    (for input that is itself materialized).
     """
     group_cols = list(group_cols)
-    values = cut_lineage(
-        df.where(F.col(value_col).isNotNull()).select(
-            _group_key(group_cols).alias("_g"), F.col(value_col).cast("double").alias("v")
-        )
+    values = df.where(F.col(value_col).isNotNull()).select(
+        _group_key(group_cols).alias("_g"), F.col(value_col).cast("double").alias("v")
     )
+    if materialize:
+        values = cut_lineage(values)
     stats = values.groupBy("_g").agg(
         F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
     )
@@ -161,7 +164,7 @@ def exact_percentiles(
     return out
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def exact_medians(df: DataFrame, cols: Sequence[str], materialize: bool = True) -> DataFrame:
     """One row, one column per input column: the exact median of its non-null values.
 
     All columns go through one refinement (unpivoted to name/value pairs).
@@ -171,7 +174,7 @@ def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("x")) for c in cols])
         ).alias("kv")
     ).select("kv.name", "kv.x")
-    med = exact_percentiles(long, "x", [0.5], ["name"])
+    med = exact_percentiles(long, "x", [0.5], ["name"], materialize)
     row = med.groupBy().pivot("name", list(cols)).agg(F.first("p_0"))
     return row.select(*[F.col(c).cast("double").alias(c) for c in cols])
 

@@ -30,7 +30,7 @@ from ..functions import (
 from ..operators.cleaning import most_frequent_values
 from ..operators.quantiles import exact_medians
 from ..operators.sequence import global_row_number
-from ..session import small_side, with_scalars
+from ..session import cut_lineage, small_side, with_scalars
 from .readings import distinct_readings, normalize_readings, rank_rows, raw_readings
 
 T, H, P, AQI = MEASURES
@@ -40,7 +40,10 @@ def clean_for_warehouse(raw: DataFrame) -> DataFrame:
     """Cleaned distinct readings with ``aqi_category`` of the filled index."""
     df = normalize_readings(distinct_readings(raw))
     df = df.withColumns({c: clamp(c, lo, hi) for c, (lo, hi) in VALID_RANGES.items()})
-    medians = exact_medians(df, MEASURES).select(*[F.col(c).alias(f"_md_{c}") for c in MEASURES])
+    # The medians, the most frequent values and the fill all read the clamped
+    # rows: materialize them once rather than deduplicating the raw table three times.
+    df = cut_lineage(df)
+    medians = exact_medians(df, MEASURES, materialize=False).select(*[F.col(c).alias(f"_md_{c}") for c in MEASURES])
     modes = most_frequent_values(df, ["location", "status"]).select(
         F.col("location").alias("_mf_location"), F.col("status").alias("_mf_status")
     )

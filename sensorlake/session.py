@@ -61,14 +61,18 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably in the shared checkpoint folder.
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used before a DataFrame feeds several downstream branches or an iterative
-    loop, so that a lost executor recomputes from the checkpoint, not from the
-    source scan.
+    loop, so that a lost executor recomputes from the written table, not from
+    the source scan.  The plan runs once (an RDD checkpoint would run it a
+    second time to save it), the table is columnar and compressed, and later
+    reads prune columns and push filters into it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
