@@ -105,7 +105,7 @@ def interpolate_readings(spark: SparkSession, folder: str, plan: sequence.Plan |
 
 def fill_location_mean(spark: SparkSession, folder: str) -> DataFrame:
     df = readings(spark, folder, "location", *MEASURES).withColumn("location", clean_location("location"))
-    return fill_group_mean(df, MEASURES, "location")
+    return fill_group_mean(df, MEASURES, "location").select("reading_id", "location", *MEASURES)
 
 
 def clipped_readings(spark: SparkSession, folder: str) -> DataFrame:

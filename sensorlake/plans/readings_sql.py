@@ -238,3 +238,92 @@ w AS (SELECT site_name, CAST(year(d) AS INTEGER) AS year, CAST(strftime(d, '%U')
 SELECT CAST(row_number() OVER (ORDER BY avg_temp DESC, site_name, year, week) AS INTEGER) AS rank, *
 FROM w
 """
+
+# Location trimmed and title-cased per run of letters.
+CLEAN_LOCATION = (
+    "CASE WHEN location IS NOT NULL THEN array_to_string(list_transform("
+    "regexp_extract_all(trim(location), '(\\p{L}+|\\P{L}+)'), lambda x: upper(x[1]) || lower(x[2:])), '') END"
+)
+
+FILL_LOCATION_MEAN_SQL = f"""
+WITH r AS (SELECT reading_id, {CLEAN_LOCATION} AS location, temperature_celsius, humidity_percent, pressure_hpa,
+                  air_quality_aqi FROM ({DISTINCT_READINGS})),
+m AS (SELECT location, avg(temperature_celsius) AS t, avg(humidity_percent) AS h, avg(pressure_hpa) AS p,
+             avg(air_quality_aqi) AS a FROM r WHERE location IS NOT NULL GROUP BY 1)
+SELECT reading_id, r.location, coalesce(temperature_celsius, t) AS temperature_celsius,
+       coalesce(humidity_percent, h) AS humidity_percent, coalesce(pressure_hpa, p) AS pressure_hpa,
+       coalesce(air_quality_aqi, a) AS air_quality_aqi
+FROM r LEFT JOIN m ON r.location = m.location
+"""
+
+DEDUPE_READINGS_SQL = f"""
+WITH n AS (
+  SELECT reading_id, recorded_at, sensor_id, {CLEAN_LOCATION} AS location,
+         CASE WHEN isnan(temperature_celsius) THEN NULL ELSE temperature_celsius END AS temperature_celsius,
+         CASE WHEN isnan(humidity_percent) THEN NULL ELSE humidity_percent END AS humidity_percent,
+         CASE WHEN isnan(pressure_hpa) THEN NULL ELSE pressure_hpa END AS pressure_hpa,
+         CASE WHEN isnan(air_quality_aqi) THEN NULL ELSE air_quality_aqi END AS air_quality_aqi,
+         lower(trim(status)) AS status, received_at
+  FROM sensor_readings)
+SELECT reading_id, recorded_at, sensor_id, location, temperature_celsius, humidity_percent, pressure_hpa,
+       air_quality_aqi, status, min(received_at) AS received_at
+FROM n GROUP BY ALL
+"""
+
+INCOMPLETE_READINGS_SQL = f"""
+WITH r AS ({DISTINCT_READINGS}),
+m AS (SELECT reading_id, sensor_id, recorded_at,
+             list_filter([CASE WHEN location IS NULL THEN 'location' END,
+                          CASE WHEN temperature_celsius IS NULL THEN 'temperature_celsius' END,
+                          CASE WHEN humidity_percent IS NULL THEN 'humidity_percent' END,
+                          CASE WHEN pressure_hpa IS NULL THEN 'pressure_hpa' END,
+                          CASE WHEN air_quality_aqi IS NULL THEN 'air_quality_aqi' END,
+                          CASE WHEN status IS NULL THEN 'status' END], lambda x: x IS NOT NULL) AS missing
+      FROM r)
+SELECT * FROM m WHERE len(missing) > 0
+"""
+
+NUMERIC_DESCRIPTION_SQL = f"""
+WITH r AS (SELECT {CLEAN_LOCATION} AS location, temperature_celsius AS t FROM ({DISTINCT_READINGS}))
+SELECT location, count(t) AS count, avg(t) AS mean, stddev_samp(t) AS std, min(t) AS min,
+       quantile_cont(t, 0.25) AS q1, quantile_cont(t, 0.5) AS median, quantile_cont(t, 0.75) AS q3, max(t) AS max,
+       count(*) - count(t) AS missing
+FROM r GROUP BY 1
+"""
+
+_MEASURE_PAIRS = f"""
+WITH r AS ({DISTINCT_READINGS}),
+l AS (SELECT reading_id, 'temperature_celsius' AS name, temperature_celsius AS v FROM r
+      UNION ALL SELECT reading_id, 'humidity_percent', humidity_percent FROM r
+      UNION ALL SELECT reading_id, 'pressure_hpa', pressure_hpa FROM r
+      UNION ALL SELECT reading_id, 'air_quality_aqi', air_quality_aqi FROM r)
+SELECT a.name AS x, b.name AS y, a.v AS xv, b.v AS yv
+FROM l a JOIN l b ON a.reading_id = b.reading_id
+WHERE a.v IS NOT NULL AND b.v IS NOT NULL
+"""
+
+CORRELATION_MATRIX_SQL = f"""
+WITH p AS ({_MEASURE_PAIRS}),
+n AS (SELECT * FROM (VALUES ('temperature_celsius'), ('humidity_percent'), ('pressure_hpa'), ('air_quality_aqi')) t(name))
+SELECT a.name AS x, b.name AS y,
+       CASE WHEN count(p.xv) >= 2 AND stddev_pop(p.xv) > 0 AND stddev_pop(p.yv) > 0 THEN corr(p.xv, p.yv) END AS r,
+       count(p.xv) AS pairs
+FROM n a CROSS JOIN n b LEFT JOIN p ON p.x = a.name AND p.y = b.name
+GROUP BY 1, 2
+"""
+
+PERIOD_PROFILE_SQL = f"""
+WITH r AS (SELECT {CLEAN_LOCATION} AS location, hour(recorded_at AT TIME ZONE 'UTC') AS h, temperature_celsius AS t,
+                  humidity_percent AS hu, air_quality_aqi AS a FROM ({DISTINCT_READINGS})),
+c AS (SELECT location, CASE WHEN h <= 6 THEN 'Night' WHEN h <= 12 THEN 'Morning' WHEN h <= 18 THEN 'Afternoon'
+                            ELSE 'Evening' END AS time_period,
+             CAST(CASE WHEN h <= 6 THEN 0 WHEN h <= 12 THEN 1 WHEN h <= 18 THEN 2 ELSE 3 END AS INTEGER) AS period_order,
+             t, hu, a,
+             CASE WHEN t IS NOT NULL AND hu IS NOT NULL THEN
+                  (least(greatest(100 - 5 * abs(t - 22), 0), 100) + least(greatest(100 - 2 * abs(hu - 50), 0), 100)) / 2
+             END AS comfort
+      FROM r)
+SELECT location, time_period, period_order, count(*) AS readings, avg(t) AS avg_temp, avg(hu) AS avg_humidity,
+       avg(a) AS avg_aqi, avg(comfort) AS avg_comfort
+FROM c GROUP BY 1, 2, 3
+"""

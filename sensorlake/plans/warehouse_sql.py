@@ -113,3 +113,29 @@ b AS (SELECT 'Best' AS label, CAST(row_number() OVER (ORDER BY avg_aqi, location
 x AS (SELECT 'Worst' AS label, CAST(row_number() OVER (ORDER BY avg_aqi DESC, location) AS INTEGER) AS rank, * FROM l)
 SELECT * FROM b WHERE rank <= 3 UNION ALL SELECT * FROM x WHERE rank <= 3
 """
+
+UNUSUAL_READINGS_SQL = f"""
+WITH w AS ({WAREHOUSE_FACT})
+SELECT sensor_id, location, count(*) AS unusual_readings, avg(temperature_celsius) AS avg_temp,
+       avg(humidity_percent) AS avg_humidity
+FROM w WHERE temperature_celsius > 50 OR temperature_celsius < -10 OR humidity_percent > 95 OR humidity_percent < 5
+GROUP BY 1, 2
+"""
+
+ENVIRONMENT_CLASS_SQL = f"""
+WITH w AS ({WAREHOUSE_FACT}),
+l AS (SELECT location, avg(temperature_celsius) AS avg_temp, avg(air_quality_aqi) AS avg_aqi, count(*) AS readings
+      FROM w GROUP BY 1)
+SELECT *, CASE WHEN avg_temp > 30 AND avg_aqi > 100 THEN 'High Temp, Poor Air'
+               WHEN avg_temp > 30 AND avg_aqi <= 50 THEN 'High Temp, Good Air'
+               WHEN avg_temp <= 20 AND avg_aqi > 100 THEN 'Low Temp, Poor Air'
+               WHEN avg_temp <= 20 AND avg_aqi <= 50 THEN 'Low Temp, Good Air'
+               ELSE 'Moderate' END AS category
+FROM l
+"""
+
+AVAILABILITY_TIMELINE_SQL = f"""
+WITH w AS ({WAREHOUSE_FACT})
+SELECT reading_date, count(*) AS readings, count(DISTINCT sensor_id) AS sensors, count(DISTINCT location) AS locations
+FROM w GROUP BY 1
+"""
