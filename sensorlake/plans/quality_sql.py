@@ -77,3 +77,14 @@ FROM accounts
 WHERE age IS NULL OR age <= 0 OR age > 110 OR registration_date > TIMESTAMPTZ '2025-06-01 00:00:00+00'
    OR email IS NULL OR NOT regexp_full_match(email, '{BASIC_EMAIL}') OR last_purchase_date < registration_date
 """
+
+IMPUTE_ACCOUNTS_SQL = """
+WITH m AS (SELECT median(age) AS age_m, median(total_spent) AS spent_m FROM accounts),
+fn AS (SELECT name AS v FROM accounts WHERE name IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 1),
+fe AS (SELECT email AS v FROM accounts WHERE email IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 1),
+fc AS (SELECT city AS v FROM accounts WHERE city IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 1)
+SELECT customer_id, coalesce(name, (SELECT v FROM fn)) AS name, coalesce(email, (SELECT v FROM fe)) AS email,
+       coalesce(age, age_m) AS age, coalesce(city, (SELECT v FROM fc)) AS city,
+       coalesce(total_spent, spent_m) AS total_spent
+FROM accounts, m
+"""

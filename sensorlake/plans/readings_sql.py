@@ -327,3 +327,61 @@ SELECT location, time_period, period_order, count(*) AS readings, avg(t) AS avg_
        avg(a) AS avg_aqi, avg(comfort) AS avg_comfort
 FROM c GROUP BY 1, 2, 3
 """
+
+INTERPOLATE_READINGS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY recorded_at, reading_id) - 1 AS i
+           FROM ({DISTINCT_READINGS})),
+k AS (
+  SELECT *,
+    last_value(CASE WHEN temperature_celsius IS NOT NULL THEN i END IGNORE NULLS) OVER b AS ta,
+    first_value(CASE WHEN temperature_celsius IS NOT NULL THEN i END IGNORE NULLS) OVER f AS tb,
+    last_value(CASE WHEN humidity_percent IS NOT NULL THEN i END IGNORE NULLS) OVER b AS ha,
+    first_value(CASE WHEN humidity_percent IS NOT NULL THEN i END IGNORE NULLS) OVER f AS hb,
+    last_value(CASE WHEN pressure_hpa IS NOT NULL THEN i END IGNORE NULLS) OVER b AS pa,
+    first_value(CASE WHEN pressure_hpa IS NOT NULL THEN i END IGNORE NULLS) OVER f AS pb,
+    last_value(CASE WHEN air_quality_aqi IS NOT NULL THEN i END IGNORE NULLS) OVER b AS aa,
+    first_value(CASE WHEN air_quality_aqi IS NOT NULL THEN i END IGNORE NULLS) OVER f AS ab,
+    last_value(temperature_celsius IGNORE NULLS) OVER b AS tva, first_value(temperature_celsius IGNORE NULLS) OVER f AS tvb,
+    last_value(humidity_percent IGNORE NULLS) OVER b AS hva, first_value(humidity_percent IGNORE NULLS) OVER f AS hvb,
+    last_value(pressure_hpa IGNORE NULLS) OVER b AS pva, first_value(pressure_hpa IGNORE NULLS) OVER f AS pvb,
+    last_value(air_quality_aqi IGNORE NULLS) OVER b AS ava, first_value(air_quality_aqi IGNORE NULLS) OVER f AS avb
+  FROM r
+  WINDOW b AS (PARTITION BY sensor_id ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         f AS (PARTITION BY sensor_id ORDER BY i ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT reading_id, sensor_id, recorded_at,
+  CASE WHEN temperature_celsius IS NOT NULL THEN temperature_celsius WHEN ta IS NULL THEN NULL WHEN tb IS NULL THEN tva
+       ELSE tva + (tvb - tva) * (i - ta) / (tb - ta) END AS temperature_celsius,
+  CASE WHEN humidity_percent IS NOT NULL THEN humidity_percent WHEN ha IS NULL THEN NULL WHEN hb IS NULL THEN hva
+       ELSE hva + (hvb - hva) * (i - ha) / (hb - ha) END AS humidity_percent,
+  CASE WHEN pressure_hpa IS NOT NULL THEN pressure_hpa WHEN pa IS NULL THEN NULL WHEN pb IS NULL THEN pva
+       ELSE pva + (pvb - pva) * (i - pa) / (pb - pa) END AS pressure_hpa,
+  CASE WHEN air_quality_aqi IS NOT NULL THEN air_quality_aqi WHEN aa IS NULL THEN NULL WHEN ab IS NULL THEN ava
+       ELSE ava + (avb - ava) * (i - aa) / (ab - aa) END AS air_quality_aqi
+FROM k
+"""
+
+STUCK_SENSOR_RUNS_SQL = f"""
+WITH r AS (SELECT reading_id, sensor_id, recorded_at, temperature_celsius,
+                  temperature_celsius IS NOT NULL
+                  AND temperature_celsius = lag(temperature_celsius) OVER (PARTITION BY sensor_id ORDER BY recorded_at, reading_id)
+                  AS cont,
+                  row_number() OVER (PARTITION BY sensor_id ORDER BY recorded_at, reading_id) AS i
+           FROM ({DISTINCT_READINGS})),
+g AS (SELECT *, sum(CASE WHEN coalesce(cont, false) THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY sensor_id ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+      FROM r),
+c AS (SELECT *, count(*) FILTER (WHERE cont) OVER (PARTITION BY sensor_id, run_id) AS run_length FROM g)
+SELECT reading_id, sensor_id, recorded_at, temperature_celsius, CAST(run_length AS INTEGER) AS run_length
+FROM c WHERE cont AND run_length >= 6
+"""
+
+RESAMPLE_HOURLY_SQL = f"""
+WITH r AS ({DISTINCT_READINGS}),
+b AS (SELECT sensor_id, date_trunc('hour', min(recorded_at) AT TIME ZONE 'UTC') AS h0,
+             date_trunc('hour', max(recorded_at) AT TIME ZONE 'UTC') AS h1 FROM r GROUP BY 1),
+s AS (SELECT sensor_id, unnest(generate_series(h0, h1, INTERVAL 1 HOUR)) AS hour_start FROM b),
+h AS (SELECT sensor_id, date_trunc('hour', recorded_at AT TIME ZONE 'UTC') AS hour_start, count(*) AS n,
+             avg(temperature_celsius) AS avg_temp FROM r GROUP BY 1, 2)
+SELECT s.sensor_id, s.hour_start, coalesce(h.n, 0) AS readings, h.avg_temp
+FROM s LEFT JOIN h ON h.sensor_id = s.sensor_id AND h.hour_start = s.hour_start
+"""

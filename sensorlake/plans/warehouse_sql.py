@@ -139,3 +139,25 @@ WITH w AS ({WAREHOUSE_FACT})
 SELECT reading_date, count(*) AS readings, count(DISTINCT sensor_id) AS sensors, count(DISTINCT location) AS locations
 FROM w GROUP BY 1
 """
+
+EXTREME_READINGS_SQL = f"""
+WITH w AS ({WAREHOUSE_FACT}),
+e AS (SELECT 'highest_temperature' AS extreme, temperature_celsius AS value, * FROM w
+      WHERE temperature_celsius = (SELECT max(temperature_celsius) FROM w)
+      UNION ALL SELECT 'lowest_temperature', temperature_celsius, * FROM w
+      WHERE temperature_celsius = (SELECT min(temperature_celsius) FROM w)
+      UNION ALL SELECT 'worst_aqi', air_quality_aqi, * FROM w
+      WHERE air_quality_aqi = (SELECT max(air_quality_aqi) FROM w))
+SELECT extreme, value, reading_id, recorded_at, sensor_id, location FROM e
+QUALIFY row_number() OVER (PARTITION BY extreme ORDER BY recorded_at, reading_id) = 1
+"""
+
+TIME_DIMENSION_SQL = """
+WITH h AS (SELECT DISTINCT date_trunc('hour', recorded_at AT TIME ZONE 'UTC') AS t FROM sensor_readings)
+SELECT CAST(strftime(t, '%Y%m%d%H') AS BIGINT) AS time_key, CAST(t AS DATE) AS full_date,
+       CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, CAST(day(t) AS INTEGER) AS day,
+       CAST(hour(t) AS INTEGER) AS hour, CAST(isodow(t) - 1 AS INTEGER) AS day_of_week, isodow(t) >= 6 AS is_weekend,
+       CASE WHEN hour(t) <= 6 THEN 'Night' WHEN hour(t) <= 12 THEN 'Morning' WHEN hour(t) <= 18 THEN 'Afternoon'
+            ELSE 'Evening' END AS time_period
+FROM h
+"""
