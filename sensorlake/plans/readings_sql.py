@@ -385,3 +385,77 @@ h AS (SELECT sensor_id, date_trunc('hour', recorded_at AT TIME ZONE 'UTC') AS ho
 SELECT s.sensor_id, s.hour_start, coalesce(h.n, 0) AS readings, h.avg_temp
 FROM s LEFT JOIN h ON h.sensor_id = s.sensor_id AND h.hour_start = s.hour_start
 """
+
+# Every row as given with NaN measures as NULL.
+_RAW_NAN_NULL = """
+SELECT reading_id, recorded_at, sensor_id, location,
+       CASE WHEN isnan(temperature_celsius) THEN NULL ELSE temperature_celsius END AS temperature_celsius,
+       CASE WHEN isnan(humidity_percent) THEN NULL ELSE humidity_percent END AS humidity_percent,
+       CASE WHEN isnan(pressure_hpa) THEN NULL ELSE pressure_hpa END AS pressure_hpa,
+       CASE WHEN isnan(air_quality_aqi) THEN NULL ELSE air_quality_aqi END AS air_quality_aqi,
+       status, received_at
+FROM sensor_readings
+"""
+
+_NULL_CELLS = """((reading_id IS NULL)::INT + (recorded_at IS NULL)::INT + (sensor_id IS NULL)::INT + (location IS NULL)::INT
+  + (temperature_celsius IS NULL)::INT + (humidity_percent IS NULL)::INT + (pressure_hpa IS NULL)::INT
+  + (air_quality_aqi IS NULL)::INT + (status IS NULL)::INT + (received_at IS NULL)::INT)"""
+
+QUALITY_SCORE_SQL = f"""
+WITH r AS ({_RAW_NAN_NULL}),
+s AS (SELECT 100.0 * (10 * count(*) - sum({_NULL_CELLS})) / (10 * count(*)) AS completeness,
+             100.0 * (SELECT count(*) FROM (SELECT DISTINCT * FROM sensor_readings)) / count(*) AS uniqueness,
+             (100.0 * count(*) FILTER (WHERE temperature_celsius BETWEEN -50 AND 60) / count(*)
+              + 100.0 * count(*) FILTER (WHERE humidity_percent BETWEEN 0 AND 100) / count(*)
+              + 100.0 * count(*) FILTER (WHERE pressure_hpa BETWEEN 900 AND 1100) / count(*)
+              + 100.0 * count(*) FILTER (WHERE air_quality_aqi BETWEEN 0 AND 500) / count(*)) / 4 AS validity
+      FROM r)
+SELECT completeness, uniqueness, validity, 100.0 AS consistency,
+       0.3 * completeness + 0.2 * uniqueness + 0.4 * validity + 0.1 * 100.0 AS overall,
+       completeness >= 90 AND validity >= 95 AND uniqueness >= 98 AS passed
+FROM s
+"""
+
+DATASET_SUMMARY_SQL = f"""
+WITH r AS ({_RAW_NAN_NULL})
+SELECT count(*) AS rows, 10 AS columns, min(recorded_at) AS first_at, max(recorded_at) AS last_at,
+       (epoch_us(max(recorded_at)) - epoch_us(min(recorded_at))) / 3.6e9 AS span_hours,
+       count(DISTINCT sensor_id) AS sensors, count(DISTINCT {CLEAN_LOCATION}) AS locations,
+       sum({_NULL_CELLS}) AS missing_cells, count(*) - count(DISTINCT reading_id) AS repeated_rows
+FROM r
+"""
+
+OUTLIER_SUMMARY_SQL = f"""
+WITH l AS ({_MEASURE_LONG}),
+v AS (SELECT column_name, x FROM l WHERE x IS NOT NULL),
+b AS (SELECT column_name, 'iqr' AS method,
+             quantile_cont(x, 0.25) - 1.5 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) AS lower_bound,
+             quantile_cont(x, 0.75) + 1.5 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) AS upper_bound
+      FROM v GROUP BY 1
+      UNION ALL
+      SELECT column_name, 'zscore', avg(x) - 3 * stddev_pop(x), avg(x) + 3 * stddev_pop(x) FROM v GROUP BY 1)
+SELECT b.column_name, method, count(*) FILTER (WHERE x < lower_bound OR x > upper_bound) AS outliers,
+       100.0 * count(*) FILTER (WHERE x < lower_bound OR x > upper_bound) / count(*) AS outlier_pct,
+       lower_bound, upper_bound
+FROM b JOIN v ON v.column_name = b.column_name
+GROUP BY b.column_name, method, lower_bound, upper_bound
+"""
+
+CLEANING_BEFORE_AFTER_SQL = f"""
+WITH l AS ({_MEASURE_LONG}),
+c AS (SELECT column_name, x, CASE WHEN x IS NOT NULL THEN least(greatest(x, lo), hi) END AS y FROM l),
+m AS (SELECT column_name, median(y) AS med FROM c GROUP BY 1),
+s AS (SELECT c.column_name, 'before' AS side, x AS v FROM c
+      UNION ALL SELECT c.column_name, 'after', coalesce(y, med) FROM c JOIN m USING (column_name))
+SELECT column_name, side, count(*) - count(v) AS nulls, avg(v) AS mean, median(v) AS median,
+       stddev_samp(v) AS std, min(v) AS min, max(v) AS max
+FROM s GROUP BY 1, 2
+"""
+
+KERNEL_DENSITY_SQL = f"""
+WITH x AS (SELECT temperature_celsius AS x FROM ({DISTINCT_READINGS}) WHERE temperature_celsius IS NOT NULL),
+p AS (SELECT count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS lo, max(x) AS hi FROM x),
+g AS (SELECT CAST(range AS INTEGER) AS k, lo + range * (hi - lo) / 99 AS point, n, h FROM p, range(100))
+SELECT k, point, sum(exp(-0.5 * pow((point - x) / h, 2)) / sqrt(2 * pi())) / (n * h) AS density
+FROM g, x GROUP BY k, point, n, h
+"""
