@@ -459,3 +459,26 @@ g AS (SELECT CAST(range AS INTEGER) AS k, lo + range * (hi - lo) / 99 AS point,
 SELECT k, point, sum(exp(-0.5 * pow((point - x) / h, 2)) / sqrt(2 * pi())) / (n * h) AS density
 FROM g, x GROUP BY k, point, n, h
 """
+
+READING_FEATURES_SQL = f"""
+WITH r AS (SELECT reading_id, recorded_at AT TIME ZONE 'UTC' AS ts, temperature_celsius AS t, humidity_percent AS h,
+                  air_quality_aqi AS a, temperature_celsius * 9 / 5 + 32 AS tf FROM ({DISTINCT_READINGS})),
+f AS (SELECT *, CASE WHEN t IS NULL OR h IS NULL THEN NULL WHEN tf < 80 THEN tf
+                     ELSE -42.379 + 2.04901523 * tf + 10.14333127 * h - 0.22475541 * tf * h - 0.00683783 * tf * tf
+                          - 0.05481717 * h * h + 0.00122874 * tf * tf * h + 0.00085282 * tf * h * h
+                          - 0.00000199 * tf * tf * h * h END AS hi
+      FROM r)
+SELECT reading_id, CAST(hour(ts) AS INTEGER) AS hour, CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week,
+       isodow(ts) >= 6 AS is_weekend,
+       CASE WHEN hour(ts) <= 6 THEN 'Night' WHEN hour(ts) <= 12 THEN 'Morning' WHEN hour(ts) <= 18 THEN 'Afternoon'
+            ELSE 'Evening' END AS time_period,
+       tf AS temperature_fahrenheit, t + 273.15 AS temperature_kelvin, hi AS heat_index_f,
+       (hi - 32) * 5 / 9 AS heat_index_c,
+       CASE WHEN a IS NULL THEN 'Unknown' WHEN a <= 50 THEN 'Good' WHEN a <= 100 THEN 'Moderate'
+            WHEN a <= 150 THEN 'Unhealthy for Sensitive Groups' WHEN a <= 200 THEN 'Unhealthy'
+            WHEN a <= 300 THEN 'Very Unhealthy' ELSE 'Hazardous' END AS aqi_category,
+       CASE WHEN t IS NOT NULL AND h IS NOT NULL THEN
+            (least(greatest(100 - 5 * abs(t - 22), 0), 100) + least(greatest(100 - 2 * abs(h - 50), 0), 100)) / 2
+       END AS comfort_index
+FROM f
+"""
