@@ -57,3 +57,34 @@ SELECT CAST(row_number() OVER (ORDER BY discount_percent DESC, app_id) AS INTEGE
        discount_percent, price_initial, price_final
 FROM c WHERE on_sale
 """
+
+CATALOG_SEARCH_SQL = f"""
+WITH c AS ({CATALOG_SNAPSHOT_SQL})
+SELECT app_id, name, type FROM c WHERE type = 'game' AND contains(lower(name), 'ex')
+"""
+
+PRODUCTS_BY_GENRE_SQL = f"""
+WITH c AS ({CATALOG_SNAPSHOT_SQL}),
+m AS (SELECT app_id, name, list_sort(list_distinct(list_filter(genres, lambda g: g IN ('RPG', 'Strategy')))) AS matched
+      FROM c)
+SELECT * FROM m WHERE len(matched) > 0
+"""
+
+WATCHLIST_PRODUCTS_SQL = f"""
+WITH c AS ({CATALOG_SNAPSHOT_SQL}),
+w AS (SELECT DISTINCT unnest([10, 20, 30, 1000010, 999999990]) AS app_id)
+SELECT w.app_id, coalesce(c.name, 'App ' || CAST(w.app_id AS VARCHAR)) AS name, c.app_id IS NOT NULL AS in_catalog
+FROM w LEFT JOIN c ON c.app_id = w.app_id
+"""
+
+SEARCH_ITEMS_SQL = """
+WITH r AS (SELECT response_id, json_extract(body, '$.items') AS items FROM store_responses
+           WHERE endpoint = 'search' AND http_status = 200 AND json_valid(body)),
+i AS (SELECT response_id, CAST(p.i AS INTEGER) AS position, json_extract(items, '$[' || p.i || ']') AS it
+      FROM r, LATERAL (SELECT unnest(range(CAST(least(coalesce(json_array_length(items), 0), 50) AS BIGINT))) AS i) p),
+v AS (SELECT response_id, position,
+             TRY_CAST(coalesce(json_extract_string(it, '$.id'), json_extract_string(it, '$.appid')) AS BIGINT) AS app_id,
+             json_extract_string(it, '$.name') AS name, coalesce(json_extract_string(it, '$.genre'), 'Game') AS genre
+      FROM i)
+SELECT * FROM v WHERE app_id IS NOT NULL AND name IS NOT NULL AND name <> ''
+"""

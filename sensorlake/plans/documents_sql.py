@@ -57,3 +57,18 @@ FROM (SELECT DISTINCT sensor_id FROM sensor_registry) g
 LEFT JOIN seen s ON s.device_id = g.sensor_id
 WHERE g.sensor_id NOT IN (SELECT device_id FROM active WHERE device_id IS NOT NULL)
 """
+
+ACKNOWLEDGE_ALERTS_SQL = f"""
+WITH a AS (SELECT doc_id, 'high_temperature' AS alert_type, device_id FROM device_documents WHERE data.temperature > 30
+           UNION ALL SELECT doc_id, 'motion_detected', device_id FROM device_documents
+                     WHERE data.motion_detected AND data.motion_intensity > 7
+           UNION ALL SELECT doc_id, 'low_light', device_id FROM device_documents WHERE data.light_intensity < 100)
+SELECT doc_id, alert_type, device_id, coalesce(device_id = 'S000-000004', false) AS acknowledged,
+       CASE WHEN device_id = 'S000-000004' THEN {AS_OF} END AS acknowledged_at
+FROM a
+"""
+
+DOCUMENT_RETENTION_SQL = f"""
+SELECT doc_id, device_id, recorded_at, sensor_type FROM device_documents
+WHERE recorded_at IS NULL OR recorded_at >= {AS_OF} - INTERVAL 7 DAY
+"""

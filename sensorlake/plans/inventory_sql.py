@@ -24,3 +24,17 @@ SELECT rank, sensor_id, jobs,
        (SELECT count(*) FROM activity_log a WHERE contains(lower(a.activity), lower(top.sensor_id))) AS log_mentions
 FROM top
 """
+
+REFRESH_SENSOR_LAST_SEEN_SQL = """
+SELECT g.sensor_id, g.sensor_type, g.site_id, g.status,
+       (SELECT max(r.recorded_at) FROM sensor_readings r WHERE r.sensor_id = g.sensor_id) AS last_seen
+FROM sensor_registry g
+"""
+
+REGISTER_MAINTENANCE_JOBS_SQL = """
+WITH n AS (SELECT * FROM (VALUES (1, 'S000-000002', DATE '2025-06-01', 'Routine calibration'),
+                                 (2, 'S000-000003', DATE '2025-06-01', 'Replaced battery pack'),
+                                 (3, 'S000-000002', DATE '2025-06-02', 'Cleaned intake filter'))
+           t(k, sensor_id, job_date, description))
+SELECT (SELECT coalesce(max(job_id), 0) FROM maintenance_jobs) + k AS job_id, sensor_id, job_date, description FROM n
+"""
