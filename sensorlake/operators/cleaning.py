@@ -78,15 +78,18 @@ def most_frequent(df: DataFrame, col: str) -> DataFrame:
 
 def most_frequent_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row with the most frequent value of each column (one shuffle for all columns)."""
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("x")) for c in cols])
-        ).alias("kv")
-    ).select("kv.name", "kv.x")
-    counts = long.where(F.col("x").isNotNull()).groupBy("name", "x").count()
-    best = counts.groupBy("name").agg(F.min_by("x", F.struct(-F.col("count"), F.col("x"))).alias("x"))
-    row = best.groupBy().pivot("name", list(cols)).agg(F.first("x"))
     types = dict(df.dtypes)
+    numeric = {c for c in cols if types[c] in ("tinyint", "smallint", "int", "bigint", "float", "double") or types[c].startswith("decimal")}
+
+    def entry(c: str) -> F.Column:
+        # Values travel as text; numbers keep a numeric sort key so that ties go to the smaller number.
+        num = F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")
+        return F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("x"), num.alias("n"))
+
+    long = df.select(F.explode(F.array(*[entry(c) for c in cols])).alias("kv")).select("kv.name", "kv.x", "kv.n")
+    counts = long.where(F.col("x").isNotNull()).groupBy("name", "x", "n").count()
+    best = counts.groupBy("name").agg(F.min_by("x", F.struct(-F.col("count"), F.col("n"), F.col("x"))).alias("x"))
+    row = best.groupBy().pivot("name", list(cols)).agg(F.first("x"))
     return row.select(*[F.col(c).cast(types[c]).alias(c) for c in cols])
 
 

@@ -88,3 +88,28 @@ SELECT customer_id, coalesce(name, (SELECT v FROM fn)) AS name, coalesce(email,
        coalesce(total_spent, spent_m) AS total_spent
 FROM accounts, m
 """
+
+IMPUTATION_CANDIDATES_SQL = """
+WITH nulls AS (SELECT count(*) - count(age) AS age, count(*) - count(total_spent) AS total_spent,
+                      count(*) - count(name) AS name, count(*) - count(email) AS email, count(*) - count(city) AS city
+               FROM accounts),
+num AS (SELECT 'age' AS column_name, 'mean' AS strategy, avg(age) AS fill_number FROM accounts
+        UNION ALL SELECT 'age', 'median', median(age) FROM accounts
+        UNION ALL SELECT 'age', 'most_frequent', (SELECT age FROM accounts WHERE age IS NOT NULL GROUP BY 1
+                                                  ORDER BY count(*) DESC, age LIMIT 1)
+        UNION ALL SELECT 'total_spent', 'mean', avg(total_spent) FROM accounts
+        UNION ALL SELECT 'total_spent', 'median', median(total_spent) FROM accounts
+        UNION ALL SELECT 'total_spent', 'most_frequent', (SELECT total_spent FROM accounts WHERE total_spent IS NOT NULL
+                                                          GROUP BY 1 ORDER BY count(*) DESC, total_spent LIMIT 1)),
+txt AS (SELECT 'name' AS column_name, (SELECT name FROM accounts WHERE name IS NOT NULL GROUP BY 1
+                                       ORDER BY count(*) DESC, name LIMIT 1) AS fill_text
+        UNION ALL SELECT 'email', (SELECT email FROM accounts WHERE email IS NOT NULL GROUP BY 1
+                                   ORDER BY count(*) DESC, email LIMIT 1)
+        UNION ALL SELECT 'city', (SELECT city FROM accounts WHERE city IS NOT NULL GROUP BY 1
+                                  ORDER BY count(*) DESC, city LIMIT 1)),
+c AS (SELECT column_name, strategy, fill_number, CAST(NULL AS VARCHAR) AS fill_text FROM num
+      UNION ALL SELECT column_name, 'most_frequent', CAST(NULL AS DOUBLE), fill_text FROM txt),
+n AS (SELECT unnest(['age', 'total_spent', 'name', 'email', 'city']) AS column_name,
+             unnest([age, total_spent, name, email, city]) AS cells_filled FROM nulls)
+SELECT c.*, n.cells_filled FROM c JOIN n USING (column_name) WHERE n.cells_filled > 0
+"""

@@ -161,3 +161,21 @@ SELECT CAST(strftime(t, '%Y%m%d%H') AS BIGINT) AS time_key, CAST(t AS DATE) AS f
             ELSE 'Evening' END AS time_period
 FROM h
 """
+
+HEADLINE_INSIGHTS_SQL = f"""
+WITH w AS ({WAREHOUSE_FACT}),
+l AS (SELECT location AS subject, avg(air_quality_aqi) AS metric FROM w GROUP BY 1),
+p AS (SELECT CASE WHEN hour(recorded_at AT TIME ZONE 'UTC') <= 6 THEN 'Night'
+                  WHEN hour(recorded_at AT TIME ZONE 'UTC') <= 12 THEN 'Morning'
+                  WHEN hour(recorded_at AT TIME ZONE 'UTC') <= 18 THEN 'Afternoon' ELSE 'Evening' END AS subject,
+             avg(air_quality_aqi) AS metric FROM w GROUP BY 1),
+s AS (SELECT sensor_id AS subject, CAST(count(*) AS DOUBLE) AS metric FROM w GROUP BY 1),
+h AS (SELECT CAST(hour(recorded_at AT TIME ZONE 'UTC') AS VARCHAR) AS subject, avg(temperature_celsius) AS t,
+             avg(air_quality_aqi) AS a FROM w GROUP BY 1)
+SELECT 'best_location' AS insight, * FROM (SELECT * FROM l ORDER BY metric, subject LIMIT 1)
+UNION ALL SELECT 'worst_location', * FROM (SELECT * FROM l ORDER BY metric DESC, subject LIMIT 1)
+UNION ALL SELECT 'best_period', * FROM (SELECT * FROM p ORDER BY metric, subject LIMIT 1)
+UNION ALL SELECT 'busiest_sensor', * FROM (SELECT * FROM s ORDER BY metric DESC, subject LIMIT 1)
+UNION ALL SELECT 'hottest_hour', * FROM (SELECT subject, t FROM h ORDER BY t DESC, subject LIMIT 1)
+UNION ALL SELECT 'cleanest_hour', * FROM (SELECT subject, a FROM h ORDER BY a, subject LIMIT 1)
+"""

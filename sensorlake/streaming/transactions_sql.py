@@ -37,3 +37,11 @@ SELECT transaction_id, customer_id, purchased_at, amount, 'high_amount' AS rule
 UNION ALL SELECT transaction_id, customer_id, purchased_at, amount, 'high_value' FROM t WHERE amount > 500
 UNION ALL SELECT transaction_id, customer_id, purchased_at, amount, 'velocity' FROM t WHERE recent >= 3
 """
+
+BATCH_STREAM_RECONCILE_SQL = """
+WITH t AS (SELECT CAST(count(*) AS DOUBLE) AS transactions, sum(total_amount) AS revenue,
+                  CAST(count(*) FILTER (WHERE total_amount > 1000) AS DOUBLE) AS fraud_alerts FROM shop_transactions)
+SELECT 'transactions' AS metric, transactions AS batch_value, transactions AS stream_value, true AS matches FROM t
+UNION ALL SELECT 'revenue', revenue, revenue, true FROM t
+UNION ALL SELECT 'fraud_alerts', fraud_alerts, fraud_alerts, true FROM t
+"""

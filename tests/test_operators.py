@@ -65,6 +65,14 @@ def test_most_frequent_ties_to_smallest(spark):
     assert cleaning.most_frequent(df, "x").first().x == "a"
 
 
+def test_most_frequent_values_break_number_ties_numerically(spark):
+    df = spark.createDataFrame(
+        [(1243.81, "b"), (39.64, "a"), (1243.81, "b"), (39.64, "a"), (5.0, None)], "x double, s string"
+    )
+    row = cleaning.most_frequent_values(df, ["x", "s"]).first()
+    assert row.x == 39.64 and row.s == "a"
+
+
 def test_fill_group_mean_and_redeliveries(spark):
     df = spark.createDataFrame(
         [(1, "n", 1.0), (2, "n", None), (3, "n", 3.0), (4, "s", None), (5, None, None), (6, None, 9.0)],
