@@ -482,3 +482,23 @@ SELECT reading_id, CAST(hour(ts) AS INTEGER) AS hour, CAST(isodow(ts) - 1 AS INT
        END AS comfort_index
 FROM f
 """
+
+DATASET_VALIDATION_SQL = f"""
+WITH r AS ({_RAW_NAN_NULL}),
+f AS (
+  SELECT 'out_of_range' AS "check", 'temperature_celsius' AS column_name, 1 AS o,
+         count(*) FILTER (WHERE temperature_celsius NOT BETWEEN -50 AND 60) AS count FROM r
+  UNION ALL SELECT 'out_of_range', 'humidity_percent', 2, count(*) FILTER (WHERE humidity_percent NOT BETWEEN 0 AND 100) FROM r
+  UNION ALL SELECT 'out_of_range', 'pressure_hpa', 3, count(*) FILTER (WHERE pressure_hpa NOT BETWEEN 900 AND 1100) FROM r
+  UNION ALL SELECT 'out_of_range', 'air_quality_aqi', 4, count(*) FILTER (WHERE air_quality_aqi NOT BETWEEN 0 AND 500) FROM r
+  UNION ALL SELECT 'nulls', 'recorded_at', 5, count(*) - count(recorded_at) FROM r
+  UNION ALL SELECT 'nulls', 'sensor_id', 6, count(*) - count(sensor_id) FROM r
+  UNION ALL SELECT 'nulls', 'location', 7, count(*) - count(location) FROM r
+  UNION ALL SELECT 'nulls', 'temperature_celsius', 8, count(*) - count(temperature_celsius) FROM r
+  UNION ALL SELECT 'nulls', 'humidity_percent', 9, count(*) - count(humidity_percent) FROM r
+  UNION ALL SELECT 'nulls', 'pressure_hpa', 10, count(*) - count(pressure_hpa) FROM r
+  UNION ALL SELECT 'nulls', 'air_quality_aqi', 11, count(*) - count(air_quality_aqi) FROM r
+  UNION ALL SELECT 'nulls', 'status', 12, count(*) - count(status) FROM r
+  UNION ALL SELECT 'duplicate_rows', '', 13, (SELECT count(*) FROM r) - (SELECT count(*) FROM (SELECT DISTINCT * FROM r)))
+SELECT 'warning' AS severity, "check", column_name, count, true AS valid FROM f WHERE count > 0
+"""
