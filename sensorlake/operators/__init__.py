@@ -1 +1 @@
-"""Generic DataFrame operators: cleaning, quantiles, ordered sequences and isolation forests."""
+"""Generic DataFrame operators: cleaning, quantiles, ordered sequences, isolation forests and relational helpers."""
