@@ -113,3 +113,32 @@ n AS (SELECT unnest(['age', 'total_spent', 'name', 'email', 'city']) AS column_n
              unnest([age, total_spent, name, email, city]) AS cells_filled FROM nulls)
 SELECT c.*, n.cells_filled FROM c JOIN n USING (column_name) WHERE n.cells_filled > 0
 """
+
+# Type names in Spark's terms for the account column types.
+_SPARK_TYPE = """CASE t WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+                   WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'INTEGER' THEN 'int' ELSE lower(t) END"""
+
+COLUMN_PROFILE_SQL = f"""
+WITH n AS (SELECT count(*) AS rows FROM accounts),
+c AS (
+  SELECT 'customer_id' AS column_name, (SELECT typeof(customer_id) FROM accounts LIMIT 1) AS t,
+         count(*) - count(customer_id) AS null_count, count(customer_id) AS non_null_count,
+         count(DISTINCT customer_id) AS distinct_count FROM accounts
+  UNION ALL SELECT 'name', (SELECT typeof(name) FROM accounts LIMIT 1), count(*) - count(name), count(name),
+         count(DISTINCT name) FROM accounts
+  UNION ALL SELECT 'email', (SELECT typeof(email) FROM accounts LIMIT 1), count(*) - count(email), count(email),
+         count(DISTINCT email) FROM accounts
+  UNION ALL SELECT 'age', (SELECT typeof(age) FROM accounts LIMIT 1), count(*) - count(age), count(age),
+         count(DISTINCT age) FROM accounts
+  UNION ALL SELECT 'city', (SELECT typeof(city) FROM accounts LIMIT 1), count(*) - count(city), count(city),
+         count(DISTINCT city) FROM accounts
+  UNION ALL SELECT 'registration_date', (SELECT typeof(registration_date) FROM accounts LIMIT 1),
+         count(*) - count(registration_date), count(registration_date), count(DISTINCT registration_date) FROM accounts
+  UNION ALL SELECT 'last_purchase_date', (SELECT typeof(last_purchase_date) FROM accounts LIMIT 1),
+         count(*) - count(last_purchase_date), count(last_purchase_date), count(DISTINCT last_purchase_date) FROM accounts
+  UNION ALL SELECT 'total_spent', (SELECT typeof(total_spent) FROM accounts LIMIT 1),
+         count(*) - count(total_spent), count(total_spent), count(DISTINCT total_spent) FROM accounts)
+SELECT column_name, {_SPARK_TYPE} AS data_type, null_count, non_null_count, 100.0 * null_count / rows AS null_pct,
+       distinct_count
+FROM c, n
+"""
