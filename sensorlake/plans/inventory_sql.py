@@ -38,3 +38,19 @@ WITH n AS (SELECT * FROM (VALUES (1, 'S000-000002', DATE '2025-06-01', 'Routine
            t(k, sensor_id, job_date, description))
 SELECT (SELECT coalesce(max(job_id), 0) FROM maintenance_jobs) + k AS job_id, sensor_id, job_date, description FROM n
 """
+
+# The twelve data tables, in the order listed.
+TABLE_INVENTORY_SQL = """
+SELECT 'sites' AS table_name, count(*) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE SELECT * FROM sites)) AS INTEGER) AS column_count FROM sites
+UNION ALL SELECT 'staff' AS table_name, count(*) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE SELECT * FROM staff)) AS INTEGER) AS column_count FROM staff
+UNION ALL SELECT 'sensor_registry' AS table_name, count(*) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE SELECT * FROM sensor_registry)) AS INTEGER) AS column_count FROM sensor_registry
+UNION ALL SELECT 'sensor_readings' AS table_name, count(*) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE SELECT * FROM sensor_readings)) AS INTEGER) AS column_count FROM sensor_readings
+UNION ALL SELECT 'maintenance_jobs' AS table_name, count(*) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE SELECT * FROM maintenance_jobs)) AS INTEGER) AS column_count FROM maintenance_jobs
+UNION ALL SELECT 'activity_log' AS table_name, count(*) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE SELECT * FROM activity_log)) AS INTEGER) AS column_count FROM activity_log
+UNION ALL SELECT 'device_stream' AS table_name, count(*) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE SELECT * FROM device_stream)) AS INTEGER) AS column_count FROM device_stream
+UNION ALL SELECT 'device_documents' AS table_name, count(*) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE SELECT * FROM device_documents)) AS INTEGER) AS column_count FROM device_documents
+UNION ALL SELECT 'accounts' AS table_name, count(*) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE SELECT * FROM accounts)) AS INTEGER) AS column_count FROM accounts
+UNION ALL SELECT 'shop_transactions' AS table_name, count(*) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE SELECT * FROM shop_transactions)) AS INTEGER) AS column_count FROM shop_transactions
+UNION ALL SELECT 'access_log' AS table_name, count(*) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE SELECT * FROM access_log)) AS INTEGER) AS column_count FROM access_log
+UNION ALL SELECT 'store_responses' AS table_name, count(*) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE SELECT * FROM store_responses)) AS INTEGER) AS column_count FROM store_responses
+"""
