@@ -142,3 +142,45 @@ SELECT column_name, {_SPARK_TYPE} AS data_type, null_count, non_null_count, 100.
        distinct_count
 FROM c, n
 """
+
+# Findings of the account and transaction audit (as_of 2025-06-01), zero counts included.
+DATA_QUALITY_AUDIT_SQL = f"""
+WITH q AS (SELECT quantile_cont(total_amount, 0.25) AS q1, quantile_cont(total_amount, 0.75) AS q3 FROM shop_transactions)
+SELECT 'accounts' AS table_name, 'duplicate_row' AS "check", '' AS column_name,
+       (SELECT count(*) FROM accounts) - (SELECT count(*) FROM (SELECT DISTINCT * FROM accounts)) AS failing_rows
+UNION ALL SELECT 'accounts', 'duplicate_key', 'customer_id',
+       (SELECT count(*) FROM accounts) - (SELECT count(DISTINCT customer_id) FROM accounts)
+UNION ALL SELECT 'accounts', 'bad_email', 'email',
+       (SELECT count(*) FROM accounts WHERE email IS NOT NULL AND NOT regexp_full_match(email, '{BASIC_EMAIL}'))
+UNION ALL SELECT 'accounts', 'bad_age', 'age', (SELECT count(*) FROM accounts WHERE age IS NULL OR age <= 0 OR age > 110)
+UNION ALL SELECT 'accounts', 'future_date', 'registration_date',
+       (SELECT count(*) FROM accounts WHERE registration_date > TIMESTAMPTZ '2025-06-01 00:00:00+00')
+UNION ALL SELECT 'shop_transactions', 'duplicate_row', '',
+       (SELECT count(*) FROM shop_transactions) - (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_transactions))
+UNION ALL SELECT 'shop_transactions', 'duplicate_key', 'transaction_id',
+       (SELECT count(*) FROM shop_transactions) - (SELECT count(DISTINCT transaction_id) FROM shop_transactions)
+UNION ALL SELECT 'shop_transactions', 'orphan', 'customer_id',
+       (SELECT count(*) FROM shop_transactions t WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.customer_id = t.customer_id))
+UNION ALL SELECT 'shop_transactions', 'outlier', 'total_amount',
+       (SELECT count(*) FROM shop_transactions, q
+        WHERE total_amount < q1 - 1.5 * (q3 - q1) OR total_amount > q3 + 1.5 * (q3 - q1))
+UNION ALL SELECT 'accounts', 'null', 'customer_id', count(*) - count(customer_id) FROM accounts
+UNION ALL SELECT 'accounts', 'null', 'name', count(*) - count(name) FROM accounts
+UNION ALL SELECT 'accounts', 'null', 'email', count(*) - count(email) FROM accounts
+UNION ALL SELECT 'accounts', 'null', 'age', count(*) - count(age) FROM accounts
+UNION ALL SELECT 'accounts', 'null', 'city', count(*) - count(city) FROM accounts
+UNION ALL SELECT 'accounts', 'null', 'registration_date', count(*) - count(registration_date) FROM accounts
+UNION ALL SELECT 'accounts', 'null', 'last_purchase_date', count(*) - count(last_purchase_date) FROM accounts
+UNION ALL SELECT 'accounts', 'null', 'total_spent', count(*) - count(total_spent) FROM accounts
+UNION ALL SELECT 'shop_transactions', 'null', 'transaction_id', count(*) - count(transaction_id) FROM shop_transactions
+UNION ALL SELECT 'shop_transactions', 'null', 'customer_id', count(*) - count(customer_id) FROM shop_transactions
+UNION ALL SELECT 'shop_transactions', 'null', 'product_category', count(*) - count(product_category) FROM shop_transactions
+UNION ALL SELECT 'shop_transactions', 'null', 'product_price', count(*) - count(product_price) FROM shop_transactions
+UNION ALL SELECT 'shop_transactions', 'null', 'quantity', count(*) - count(quantity) FROM shop_transactions
+UNION ALL SELECT 'shop_transactions', 'null', 'purchased_at', count(*) - count(purchased_at) FROM shop_transactions
+UNION ALL SELECT 'shop_transactions', 'null', 'customer_age', count(*) - count(customer_age) FROM shop_transactions
+UNION ALL SELECT 'shop_transactions', 'null', 'customer_city', count(*) - count(customer_city) FROM shop_transactions
+UNION ALL SELECT 'shop_transactions', 'null', 'payment_method', count(*) - count(payment_method) FROM shop_transactions
+UNION ALL SELECT 'shop_transactions', 'null', 'merchant', count(*) - count(merchant) FROM shop_transactions
+UNION ALL SELECT 'shop_transactions', 'null', 'total_amount', count(*) - count(total_amount) FROM shop_transactions
+"""
