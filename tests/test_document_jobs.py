@@ -34,3 +34,28 @@ def test_retention_splits_without_loss_or_overlap(spark, data_root):
     archived = docs.where(F.col("recorded_at") < cutoff)
     assert live.join(archived, "doc_id").count() == 0
     assert live.count() + archived.count() == docs.count()
+
+
+def test_alert_stream_rows_match_the_rules(spark, data_root):
+    from sensorlake.streaming import devices
+    from tests.frames import duckdb_over
+
+    folder = os.path.join(data_root, "odd")
+    alerts = devices.device_alert_stream(spark, folder)
+    assert alerts.columns == ["doc_id", "device_id", "recorded_at", "alert_type", "acknowledged", "message"]
+    got = sorted(
+        (r.doc_id, r.device_id, r.alert_type, r.acknowledged)
+        for r in alerts.select("doc_id", "device_id", "alert_type", "acknowledged").collect()
+    )
+    want = sorted(
+        duckdb_over(folder).sql(
+            """
+            SELECT doc_id, device_id, 'high_temperature', false FROM device_documents WHERE data.temperature > 30
+            UNION ALL SELECT doc_id, device_id, 'motion_detected', false FROM device_documents
+                      WHERE data.motion_detected AND data.motion_intensity > 7
+            UNION ALL SELECT doc_id, device_id, 'low_light', false FROM device_documents WHERE data.light_intensity < 100
+            """
+        ).fetchall()
+    )
+    assert got == want
+    assert alerts.where(F.col("message").isNull() | (F.length("message") == 0)).count() == 0
