@@ -87,3 +87,30 @@ def test_running_statistics_match_pandas(spark, batches):
     assert stats.max_amount == pdf.amount.max()
     assert math.isclose(stats.std_pop, pdf.amount.std(ddof=0), rel_tol=1e-9)
     assert dict(stats.category_counts) == pdf.category.value_counts().to_dict()
+
+
+def test_device_windows_never_exceed_the_batch_windows(spark, data_root):
+    """Late records may be dropped, so a streamed window holds at most the batch count, and equal counts agree exactly."""
+    from sensorlake.streaming import devices
+    from sensorlake.streaming.devices_sql import DECODED_MESSAGES
+    from tests.frames import duckdb_over
+
+    folder = os.path.join(data_root, "sf0.01")
+    streamed = {(r.device_id, r.window_start): r for r in devices.device_window_stream(spark, folder).collect()}
+    batch = duckdb_over(folder).sql(
+        f"""
+        SELECT device_id, time_bucket(INTERVAL 10 SECOND, event_time) AS w, count(*) AS n, avg(temperature) AS t
+        FROM ({DECODED_MESSAGES}) GROUP BY 1, 2
+        """
+    ).fetchall()
+    # Spark returns UTC times without a zone; DuckDB returns them with one.
+    exact = {(d, w.astimezone(dt.timezone.utc).replace(tzinfo=None)): (n, t) for d, w, n, t in batch}
+    assert set(streamed) <= set(exact)
+    same = 0
+    for key, row in streamed.items():
+        n, t = exact[key]
+        assert row.message_count <= n
+        if row.message_count == n:
+            same += 1
+            assert (row.avg_temperature is None and t is None) or math.isclose(row.avg_temperature, t, rel_tol=1e-9)
+    assert same >= 0.9 * len(exact)
