@@ -87,15 +87,21 @@ def _distributed_positions(df: DataFrame, key: str, order: Sequence) -> DataFram
     return pos.drop("_pid", "_mid", "_first", "_offset")
 
 
-def global_row_number(df: DataFrame, order: Sequence, name: str = "rank") -> DataFrame:
-    """1-based row number over the whole frame in ``order``.
+def global_position(df: DataFrame, order: Sequence, name: str = "position") -> DataFrame:
+    """Add the 0-based position (bigint) of each row over the whole frame in ``order``.
 
     A window with no partition would move every row into one task; here the
     frame is range-partitioned and sorted, and each partition's offset comes
     from a per-partition count.
     """
     keyed = _distributed_positions(df.withColumn("_all", F.lit(0)), "_all", order)
-    return keyed.withColumn(name, (F.col("_pos") + 1).cast("int")).drop("_all", "_pos")
+    return keyed.withColumn(name, F.col("_pos")).drop("_all", "_pos")
+
+
+def global_row_number(df: DataFrame, order: Sequence, name: str = "rank") -> DataFrame:
+    """1-based row number (int) over the whole frame in ``order``, for ranked reports."""
+    numbered = global_position(df, order, "_position")
+    return numbered.withColumn(name, (F.col("_position") + 1).cast("int")).drop("_position")
 
 
 def with_positions(
