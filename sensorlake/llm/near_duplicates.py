@@ -8,9 +8,12 @@ less spread than independent hash functions give.  Documents that agree in
 all bins of a band are candidates; candidates are confirmed on the full
 shingle sets, and confirmed links are followed to connected components.
 
-Copies never multiply: equal sets form one class, a class meets one partner
-per band and round, and only classes that are still in different components
-are compared with each other.
+Copies never multiply.  Equal sets form one class.  Classes that share bands
+form a cluster around its most central class, and each is compared with that
+one first.  Classes that are still apart are compared with each other only if
+they share one of the few shingles by which linked sets must meet: with the
+shingles that the centre lacks ordered first, two texts that were changed in
+different places share none of them.
 """
 
 from __future__ import annotations
@@ -36,8 +39,6 @@ BANDS = BINS // BAND_BINS
 #: Differing bins beyond which a candidate pair is not read again: six
 #: standard deviations above what a similarity of 0.85 gives.
 MAX_DIFFERING_BINS = 44
-#: Rounds in which each band's classes meet one partner only.
-STAR_ROUNDS = 3
 
 #: Four bits of each bin, as four planes of 128 bits.
 PLANES = [f"plane{i}" for i in range(8)]
@@ -143,26 +144,50 @@ def _close_enough(left: str, right: str) -> F.Column:
     )
 
 
+def _compared(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Shingles of text_a and of text_b for each row, and whether they are linked."""
+    _, one_row, which = np.unique(part.column("a").to_numpy(), return_index=True, return_inverse=True)
+    own_sets = shingle_sets(part.column("text_a").take(pa.array(one_row)))
+    for i, other in enumerate(shingle_sets(part.column("text_b"))):
+        own = own_sets[which[i]]
+        shared = len(np.intersect1d(own, other, assume_unique=True))
+        yield own, other, shared * 100 >= (len(own) + len(other) - shared) * MIN_SIMILARITY_PERCENT
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full shingle sets are similar enough."""
     for batch in batches:
         for part in row_slices(batch, "text_b"):
-            a = part.column("a").to_numpy()
-            partners, one_row, which = np.unique(a, return_index=True, return_inverse=True)
-            own_sets = shingle_sets(part.column("text_a").take(pa.array(one_row)))
-            linked = np.zeros(len(a), bool)
-            for i, other in enumerate(shingle_sets(part.column("text_b"))):
-                own = own_sets[which[i]]
-                shared = len(np.intersect1d(own, other, assume_unique=True))
-                linked[i] = shared * 100 >= (len(own) + len(other) - shared) * MIN_SIMILARITY_PERCENT
-            yield part.select(["a", "b"]).filter(pa.array(linked))
-
-
-def confirm_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of classes that are linked, decided on one whole text of each class."""
+            linked = [link for _, _, link in _compared(part)]
+            yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+
+def _meet_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each class is linked with its cluster's centre, and the shingles by which it can meet others.
+
+    In any order of the shingles that a cluster shares, two linked sets have a
+    shingle in common among the first ones: all but as many as must be shared,
+    plus one.  Here the shingles that the centre lacks come first.
+    """
+    for batch in batches:
+        for part in row_slices(batch, "text_b"):
+            linked, leading = [], []
+            for centre, own, link in _compared(part):
+                known = np.isin(own, centre, assume_unique=True)
+                ordered = np.concatenate([own[~known], own[known]])
+                linked.append(link)
+                leading.append(ordered[: len(own) - -(-len(own) * MIN_SIMILARITY_PERCENT // 100) + 1].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("b"), part.column("a"), pa.array(linked, pa.bool_()), pa.array(leading, pa.list_(pa.int64()))],
+                names=["node", "centre", "linked", "leading"],
+            )
+
+
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add one whole text of each class to pairs (a, b); the text of a much repeated ``a`` is moved once."""
     with_b = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     with_both = with_b.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a bigint, b bigint")
+    return with_both.select("a", "b", "text_a", "text_b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -198,62 +223,63 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def cluster_centres(members: DataFrame) -> DataFrame:
+    """(node, centre) from (node, band, n): each class follows the most central class that it shares a band with.
+
+    A class is the more central the more classes its bands hold, as the
+    original of many changed copies is.
+    """
+    central = members.groupBy("node").agg(F.sum("n").alias("met"))
+    tops = members.join(central, "node").groupBy("band").agg(F.max(F.struct("met", "node")).alias("top"))
+    steps = cut_lineage(members.join(tops, "band").groupBy("node").agg(F.max("top").alias("top")).select("node", F.col("top.node").alias("centre")))
+    while True:
+        onward = steps.select(F.col("node").alias("centre"), F.col("centre").alias("next"))
+        further = cut_lineage(steps.join(onward, "centre").select("node", F.col("next").alias("centre"), (F.col("next") != F.col("centre")).alias("moved")))
+        steps = further.drop("moved")
+        if further.where("moved").isEmpty():
+            return steps
+
+
 def link_classes(sketched: DataFrame) -> DataFrame:
     """(node, component) of all classes that are linked with another class."""
-    spark = sketched.sparkSession
     numbered = sketched.where("node is not null")
-    chosen = numbered.groupBy("node").agg(F.min("row_id").alias("row_id"))
-    features = F.struct("n_shingles", *PLANES).alias("f")
-    one_each = numbered.join(chosen.select("row_id"), "row_id", "left_semi")
-    buckets = one_each.select("node", features, F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = cut_lineage(buckets.join(shared, "band", "left_semi"))
-    texts = cut_lineage(
-        one_each.select("node", "text").join(members.select("node").distinct(), "node", "left_semi")
+    chosen = numbered.groupBy("node").agg(F.min("row_id").alias("row_id")).select("row_id")
+    buckets = numbered.join(chosen, "row_id", "left_semi").select("node", F.explode("bands").alias("band"))
+    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = cut_lineage(buckets.join(shared, "band"))
+    centres = cluster_centres(members)
+    rows = numbered.join(centres, "node").join(chosen, "row_id", "left_semi")
+    texts = cut_lineage(rows.select("node", "text", F.struct("n_shingles", *PLANES).alias("f")))
+
+    met = with_texts(centres.select(F.col("centre").alias("a"), F.col("node").alias("b")), texts)
+    placed = cut_lineage(
+        met.mapInArrow(_meet_centre, "node bigint, centre bigint, linked boolean, leading array<bigint>")
+        .withColumn("component", F.when(F.col("linked"), F.col("centre")).otherwise(F.col("node")))
+        .join(texts.select("node", "f"), "node")
     )
-    links = cut_lineage(spark.createDataFrame([], "a bigint, b bigint"))
-    labels = spark.createDataFrame([], "node bigint, component bigint")
-    tried = links
-    for turn in range(STAR_ROUNDS + 1):
-        placed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        if turn < STAR_ROUNDS:
-            # every class meets the band's class that comes first in this round's order
-            first = placed.groupBy("band").agg(
-                F.min_by(F.struct("node", "f", "component"), F.xxhash64("node", F.lit(turn))).alias("p"),
-                F.min("component").alias("low"),
-                F.max("component").alias("high"),
-            )
-            met = (
-                placed.alias("m")
-                .join(first.where("low != high").alias("s"), "band")
-                .where((F.col("m.component") != F.col("s.p.component")) & _close_enough("m.f", "s.p.f"))
-                .select(F.col("p.node").alias("a"), F.col("m.node").alias("b"))
-            )
-        else:
-            # what is still apart is compared in full
-            met = (
-                placed.alias("x")
-                .join(placed.alias("y"), "band")
-                .where(
-                    (F.col("x.node") < F.col("y.node"))
-                    & (F.col("x.component") != F.col("y.component"))
-                    & _close_enough("x.f", "y.f")
-                )
-                .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-            )
-        pairs = cut_lineage(
-            met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-            .join(tried, ["a", "b"], "left_anti")
+
+    def still_apart(keyed: DataFrame, keys: list[str], more: str) -> DataFrame:
+        """Pairs of classes with equal ``keys`` that may be linked but are in different components."""
+        open_keys = keyed.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        left = keyed.join(open_keys.where("low != high").select(*keys), keys, "left_semi")
+        apart = F.expr(f"x.node < y.node and x.component != y.component and {more}") & _close_enough("x.f", "y.f")
+        return (
+            left.alias("x")
+            .join(left.alias("y"), [F.col(f"x.{k}") == F.col(f"y.{k}") for k in keys])
+            .where(apart)
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         )
-        if pairs.isEmpty():
-            continue
-        confirmed = cut_lineage(confirm_pairs(pairs, texts))
-        tried = tried.union(pairs)
-        if not confirmed.isEmpty():
-            links = links.union(confirmed)
-            labels = cut_lineage(connected_components(links))
-    return labels
+
+    inside = placed.select("node", "centre", "component", "f", F.explode("leading").alias("shingle"))
+    across = members.select("node", "band").join(placed.select("node", "centre", "component", "f"), "node")
+    several = across.groupBy("band").agg(F.min("centre").alias("low"), F.max("centre").alias("high")).where("low != high")
+    pairs = cut_lineage(
+        still_apart(inside, ["centre", "shingle"], "true")
+        .union(still_apart(across.join(several.select("band"), "band", "left_semi"), ["band"], "x.centre != y.centre"))
+        .distinct()
+    )
+    stars = placed.where("linked and node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    return connected_components(stars.union(with_texts(pairs, texts).mapInArrow(_confirm, "a bigint, b bigint")))
 
 
 def near_duplicate_groups(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
