@@ -186,5 +186,6 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each row of ``documents`` reads like those labelled as good (``labels``: quality 1)."""
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    marked = docs.join(good.withColumn("_good", F.lit(True)), "doc_id", "left")
+    # labels grow with the documents, so the join is a merge join at every size
+    marked = docs.join(good.withColumn("_good", F.lit(True)).hint("merge"), "doc_id", "left")
     return score_documents(marked.select("doc_id", "text", F.coalesce("_good", F.lit(False)).alias("in_target")))
