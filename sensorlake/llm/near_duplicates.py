@@ -248,7 +248,9 @@ def link_classes(sketched: DataFrame) -> DataFrame:
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = cut_lineage(buckets.join(shared, "band"))
     centres = cluster_centres(members)
-    rows = numbered.join(centres, "node").join(chosen, "row_id", "left_semi")
+    # the classes grow with the documents: a merge join at every size, which moves each text once
+    wanted = numbered.select("node", "row_id").join(chosen, "row_id", "left_semi").join(centres, "node").select("row_id")
+    rows = numbered.join(wanted.hint("merge"), "row_id", "left_semi")
     texts = cut_lineage(rows.select("node", "text", F.struct("n_shingles", *PLANES).alias("f")))
 
     met = with_texts(centres.select(F.col("centre").alias("a"), F.col("node").alias("b")), texts)
@@ -270,11 +272,13 @@ def link_classes(sketched: DataFrame) -> DataFrame:
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         )
 
-    inside = placed.select("node", "centre", "component", "f", F.explode("leading").alias("shingle"))
+    inside = placed.select("node", "centre", "component", "f", "leading", F.explode("leading").alias("shingle"))
     across = members.select("node", "band").join(placed.select("node", "centre", "component", "f"), "node")
     several = across.groupBy("band").agg(F.min("centre").alias("low"), F.max("centre").alias("high")).where("low != high")
+    # a pair that shares several leading shingles is met at one of them only
+    first_shared = "x.shingle = array_min(array_intersect(x.leading, y.leading))"
     pairs = cut_lineage(
-        still_apart(inside, ["centre", "shingle"], "true")
+        still_apart(inside, ["centre", "shingle"], first_shared)
         .union(still_apart(across.join(several.select("band"), "band", "left_semi"), ["band"], "x.centre != y.centre"))
         .distinct()
     )
