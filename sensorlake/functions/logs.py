@@ -31,7 +31,7 @@ def parse_log_columns(line) -> dict[str, Column]:
         "method": _group(line, 3),
         "url": _group(line, 4),
         "status": _group(line, 6).cast("int"),
-        "size": F.when(size_text == "-", F.lit(None).cast("bigint")).otherwise(size_text.cast("bigint")),
+        "size": F.when(size_text == "-", F.lit(None).cast("bigint")).otherwise(size_text.try_cast("bigint")),
     }
     return {k: F.when(ok, v) for k, v in fields.items()}
 

@@ -31,12 +31,12 @@ def first_copy(df: DataFrame, key: str, arrival_col: str | None = None) -> DataF
 
     Copies of a record should agree, but a re-sent copy may differ; picking by
     a total order keeps the result the same under any partitioning.  Planned
-    as a map-side combined ``min_by`` aggregate, so a key with many copies
+    as a map-side combined minimum of whole rows, so a key with many copies
     never gathers them in one task.
     """
     others = [c for c in df.columns if c != key]
     order = ([arrival_col] if arrival_col else []) + [c for c in others if c != arrival_col]
-    picked = df.groupBy(key).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_copy"))
+    picked = df.groupBy(key).agg(F.min(F.struct(*order)).alias("_copy"))
     return picked.select(key, *[F.col(f"_copy.{c}").alias(c) for c in others])
 
 

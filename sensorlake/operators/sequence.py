@@ -160,7 +160,7 @@ def row_frame(
     framed = _with_halo(pos, before, after, plan, bucketed)
     w = Window.partitionBy(key, "_b").orderBy("_pos").rowsBetween(-before, after)
     cols = {name: fn(w) for name, fn in outputs.items()}
-    return framed.withColumns(cols).where("_home").drop("_home", "_b", "_pos")
+    return framed.withColumns(cols).where("_home").select(*df.columns, *(c for c in outputs if c not in df.columns))
 
 
 def _carry_last(pos: DataFrame, key: str, value_cols: Sequence[str], bucketed: bool) -> DataFrame:
@@ -207,7 +207,7 @@ def forward_fill(
     pos, bucketed = with_positions(df, key, order, plan)
     out = _carry_last(pos, key, cols, bucketed)
     out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"_last_{c}")) for c in cols})
-    return out.drop(*[f"_last_{c}" for c in cols], "_pos", "_b")
+    return out.select(*df.columns)
 
 
 def interpolate(
@@ -235,8 +235,7 @@ def interpolate(
             .otherwise(between)
         )
     out = tagged.withColumns(fills)
-    drop = [x for c in cols for x in (f"_pv_{c}", f"_last__pv_{c}", f"_next__pv_{c}")]
-    return out.drop(*drop, "_pos", "_b")
+    return out.select(*df.columns)
 
 
 def repeat_runs(

@@ -118,7 +118,7 @@ def successful_details(resp: DataFrame) -> DataFrame:
         (F.col("endpoint") == "appdetails") & (F.col("http_status") == 200) & _parsable(F.col("body"))
     )
     parsed = ok.withColumn("_m", F.from_json("body", APPDETAILS))
-    entry = F.coalesce(F.element_at("_m", F.col("app_id").cast("string")), F.element_at(F.map_values("_m"), 1))
+    entry = F.coalesce(F.element_at("_m", F.col("app_id").cast("string")), F.try_element_at(F.map_values("_m"), F.lit(1)))
     return parsed.withColumn("_e", entry).where(F.col("_e.success") == F.lit(True))
 
 

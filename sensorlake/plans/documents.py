@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from ..operators.sequence import global_row_number
+from ..session import work_path
 from ..tables import read_table
 from .readings import rank_rows
 
@@ -152,25 +154,36 @@ def acknowledge(alerts: DataFrame, condition: Column, as_of: str) -> DataFrame:
 def acknowledge_alerts(spark: SparkSession, folder: str, device: str = "S000-000004", as_of: str = AS_OF) -> DataFrame:
     alerts = document_alerts(documents(spark, folder))
     out = acknowledge(alerts, F.col("device_id") == device, as_of)
-    return out.select("doc_id", "alert_type", "device_id", "acknowledged", "acknowledged_at")
+    root = work_path(spark, "alerts")
+    write_version(out, root)
+    return read_current(spark, root).select("doc_id", "alert_type", "device_id", "acknowledged", "acknowledged_at")
 
 
 # --- versioned tables: retention and archive ------------------------------------
 
 
 def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version under ``root`` and switch the ``_current`` pointer to it."""
+    """Write ``df`` as a new version under ``root`` and point to it.
+
+    Each version adds a pointer file and none is overwritten, so readers find
+    the version before until the new one is complete.
+    """
     version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(version)
-    df.sparkSession.createDataFrame([(version,)], "version string").write.mode("overwrite").json(f"{root}/_current")
+    pointer = df.sparkSession.createDataFrame([(version, time.time_ns())], "version string, written bigint")
+    pointer.coalesce(1).write.mode("append").json(f"{root}/_current")
     return version
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete version under ``root``; None if nothing was ever written there."""
     try:
-        version = spark.read.json(f"{root}/_current").first()["version"]
-    except AnalysisException:
+        pointers = spark.read.schema("version string, written bigint").json(f"{root}/_current")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    version = pointers.agg(F.max_by("version", "written")).first()[0]
     return spark.read.parquet(version)
 
 
@@ -183,8 +196,9 @@ def split_by_cutoff(docs: DataFrame, as_of: str = AS_OF, days: int = 7) -> tuple
 
 def document_retention(spark: SparkSession, folder: str, as_of: str = AS_OF, days: int = 7) -> DataFrame:
     """The live collection after moving documents older than the cut-off to the archive."""
-    live, _ = split_by_cutoff(documents(spark, folder), as_of, days)
-    return live.select("doc_id", "device_id", "recorded_at", "sensor_type")
+    root = work_path(spark, "retention")
+    archive_documents(documents(spark, folder), f"{root}/live", f"{root}/archive", as_of, days)
+    return read_current(spark, f"{root}/live").select("doc_id", "device_id", "recorded_at", "sensor_type")
 
 
 def archive_documents(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions import mysql_week
 from ..operators.sequence import global_row_number
-from ..session import small_side, with_scalars
+from ..session import small_side, with_scalars, work_path
 from ..tables import TABLES, read_table
+from .documents import read_current, write_version
 from .readings import rank_rows, readings
 
 AS_OF = "2025-06-01 00:00:00"
@@ -130,7 +131,9 @@ def weekly_site_trend(spark: SparkSession, folder: str, as_of: str = AS_OF, mont
 def refresh_sensor_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     registry = read_table(spark, folder, "sensor_registry")
     last = read_table(spark, folder, "sensor_readings").groupBy("sensor_id").agg(F.max("recorded_at").alias("last_seen"))
-    return registry.join(last, "sensor_id", "left").select("sensor_id", "sensor_type", "site_id", "status", "last_seen")
+    root = work_path(spark, "registry")
+    write_version(registry.join(last, "sensor_id", "left"), root)
+    return read_current(spark, root).select("sensor_id", "sensor_type", "site_id", "status", "last_seen")
 
 
 NEW_JOBS = (
@@ -154,7 +157,10 @@ def register_maintenance_jobs(spark: SparkSession, folder: str, new_jobs=NEW_JOB
     new = spark.createDataFrame(rows, "_i int, sensor_id string, job_date string, description string").withColumn(
         "job_date", F.to_date("job_date")
     )
-    return append_with_ids(jobs, new, "job_id", "_i").select("job_id", "sensor_id", "job_date", "description")
+    root = work_path(spark, "maintenance-jobs")
+    write_version(jobs.unionByName(append_with_ids(jobs, new, "job_id", "_i")), root)
+    added = read_current(spark, root).join(jobs.select("job_id"), "job_id", "left_anti")
+    return added.select("job_id", "sensor_id", "job_date", "description")
 
 
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..tables import read_table
 from .inventory import readings_with_site
-from ..session import with_scalars
+from ..session import with_scalars, work_path
 
 # Reference form of the summary as SQL over the staged raw tables.
 DAILY_SITE_TEMPERATURE_SQL = """
@@ -20,10 +20,14 @@ SELECT s.site_name,
        max(r.temperature_celsius) AS max_temp,
        count(*) AS reading_count
 FROM (
-    SELECT reading_id, first(sensor_id) AS sensor_id, first(recorded_at) AS recorded_at,
-           first(nanvl(temperature_celsius, NULL)) AS temperature_celsius
-    FROM {readings}
-    GROUP BY reading_id
+    SELECT reading_id, copy.sensor_id, copy.recorded_at, copy.temperature_celsius
+    FROM (
+        SELECT reading_id,
+               min(struct(received_at, sensor_id, recorded_at,
+                          nanvl(temperature_celsius, NULL) AS temperature_celsius)) AS copy
+        FROM {readings}
+        GROUP BY reading_id
+    )
 ) r
 JOIN {registry} g ON r.sensor_id = g.sensor_id
 JOIN {sites} s ON g.site_id = s.site_id
@@ -45,10 +49,6 @@ def daily_site_temperature(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def staged_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_site_temperature(spark, folder)
-
-
 def reconcile(a: DataFrame, b: DataFrame, keys: list[str], col: str, tolerance: float = 0.01) -> DataFrame:
     """Keys whose values differ by more than ``tolerance`` or that exist on one side only."""
     left = a.select(*keys, F.col(col).alias("_a"))
@@ -92,3 +92,8 @@ def run_staged_daily_summary(spark: SparkSession, folder: str, root: str) -> Dat
         if diff:
             raise ValueError(f"SQL and DataFrame summaries disagree on {col}")
     return summary
+
+
+def staged_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary written by a full run: staged, checked for emptiness, computed two ways and reconciled."""
+    return run_staged_daily_summary(spark, folder, work_path(spark, "staged-daily"))

@@ -96,8 +96,9 @@ def run_log_monitor(spark: SparkSession, stream: DataFrame, root: str, trigger:
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+    # both queries run side by side, also under a trigger that never ends
     run_to_batches(ip_count_query(parsed), f"{root}/ip_state", f"{root}/checkpoint_ips", trigger=trigger)
+    query.awaitTermination()
     return {"server_errors": f"{root}/server_errors", "ips": f"{root}/ip_state", "counts": f"{root}/counts"}
 
 

@@ -47,6 +47,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
 def folder_stream(spark: SparkSession, path: str, schema, max_files: int | None = 1) -> DataFrame:
     """Stream a folder of Parquet part files, ``max_files`` per micro-batch."""
     ensure_utc(spark)
+    ship_package(spark)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -84,10 +85,15 @@ def run_to_batches(
 
 
 def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """All written micro-batch outputs with their ``batch_id`` (empty when no batch ran)."""
+    """All written micro-batch outputs with their ``batch_id`` (empty when no batch ran).
+
+    Only a folder that does not exist counts as "no batch"; an unreadable one raises.
+    """
     try:
         return spark.read.parquet(out)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
 
 

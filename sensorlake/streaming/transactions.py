@@ -77,7 +77,8 @@ def _keep_recent(state: GroupState, times: np.ndarray, amounts: np.ndarray, widt
     newest = int(times.max())
     keep = times >= newest - width
     state.update(([int(t) for t in times[keep]], [None if np.isnan(a) else float(a) for a in amounts[keep]]))
-    state.setTimeoutTimestamp(newest // 1000 + width // 1000 + 1)
+    # a key whose rows are all late would expire in the past, which Spark refuses
+    state.setTimeoutTimestamp(max(newest // 1000 + width // 1000, state.getCurrentWatermarkMs()) + 1)
 
 
 def _trailing_category(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
