@@ -257,29 +257,33 @@ def link_classes(sketched: DataFrame) -> DataFrame:
     placed = cut_lineage(
         met.mapInArrow(_meet_centre, "node bigint, centre bigint, linked boolean, leading array<bigint>")
         .withColumn("component", F.when(F.col("linked"), F.col("centre")).otherwise(F.col("node")))
-        .join(texts.select("node", "f"), "node")
     )
 
-    def still_apart(keyed: DataFrame, keys: list[str], more: str) -> DataFrame:
+    def open_rows(keyed: DataFrame, keys: list[str]) -> DataFrame:
+        """Rows whose ``keys`` are shared by different components."""
+        ends = keyed.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return cut_lineage(keyed.join(ends.where("low != high").select(*keys), keys, "left_semi"))
+
+    def still_apart(rows: DataFrame, keys: list[str], more: str) -> DataFrame:
         """Pairs of classes with equal ``keys`` that may be linked but are in different components."""
-        open_keys = keyed.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        left = keyed.join(open_keys.where("low != high").select(*keys), keys, "left_semi")
+        rows = rows.join(texts.select("node", "f"), "node")
         apart = F.expr(f"x.node < y.node and x.component != y.component and {more}") & _close_enough("x.f", "y.f")
         return (
-            left.alias("x")
-            .join(left.alias("y"), [F.col(f"x.{k}") == F.col(f"y.{k}") for k in keys])
+            rows.alias("x")
+            .join(rows.alias("y"), [F.col(f"x.{k}") == F.col(f"y.{k}") for k in keys])
             .where(apart)
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         )
 
-    inside = placed.select("node", "centre", "component", "f", "leading", F.explode("leading").alias("shingle"))
-    across = members.select("node", "band").join(placed.select("node", "centre", "component", "f"), "node")
-    several = across.groupBy("band").agg(F.min("centre").alias("low"), F.max("centre").alias("high")).where("low != high")
+    inside = placed.select("node", "centre", "component", F.explode("leading").alias("shingle"))
+    inside = open_rows(inside, ["centre", "shingle"])
+    inside = inside.join(inside.groupBy("node").agg(F.collect_set("shingle").alias("open")), "node")
     # a pair that shares several leading shingles is met at one of them only
-    first_shared = "x.shingle = array_min(array_intersect(x.leading, y.leading))"
+    first_shared = "x.shingle = array_min(array_intersect(x.open, y.open))"
+    across = open_rows(members.select("node", "band").join(placed.select("node", "centre", "component"), "node"), ["band"])
     pairs = cut_lineage(
         still_apart(inside, ["centre", "shingle"], first_shared)
-        .union(still_apart(across.join(several.select("band"), "band", "left_semi"), ["band"], "x.centre != y.centre"))
+        .union(still_apart(across, ["band"], "x.centre != y.centre"))
         .distinct()
     )
     stars = placed.where("linked and node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
