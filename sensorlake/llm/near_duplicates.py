@@ -275,11 +275,16 @@ def link_classes(sketched: DataFrame) -> DataFrame:
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         )
 
-    inside = placed.select("node", "centre", "component", F.explode("leading").alias("shingle"))
+    inside = placed.select("node", "centre", "component", F.posexplode("leading").alias("pos", "shingle"))
     inside = open_rows(inside, ["centre", "shingle"])
-    inside = inside.join(inside.groupBy("node").agg(F.collect_set("shingle").alias("open")), "node")
-    # a pair that shares several leading shingles is met at one of them only
-    first_shared = "x.shingle = array_min(array_intersect(x.open, y.open))"
+    in_order = F.array_sort(F.collect_list(F.struct("pos", "shingle")))
+    inside = inside.join(inside.groupBy("node").agg(in_order["shingle"].alias("open")), "node")
+    # a pair is met at its first shared shingle only, and only if enough shingles are left from there on in both
+    must_share = f"ceil({MIN_SIMILARITY_PERCENT} * (x.f.n_shingles + y.f.n_shingles) / {100 + MIN_SIMILARITY_PERCENT})"
+    first_shared = (
+        f"x.shingle = array_intersect(x.open, y.open)[0] and x.pos <= x.f.n_shingles - {must_share}"
+        f" and y.pos <= y.f.n_shingles - {must_share}"
+    )
     across = open_rows(members.select("node", "band").join(placed.select("node", "centre", "component"), "node"), ["band"])
     pairs = cut_lineage(
         still_apart(inside, ["centre", "shingle"], first_shared)
