@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import clamp, null_if_nan
-from ..session import with_scalars
+from ..session import cut_lineage, small_side, with_scalars
 from .quantiles import exact_medians
 
 
@@ -57,11 +57,11 @@ def fill_group_mean(df: DataFrame, cols: Sequence[str], by: str | None) -> DataF
         means = df.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols])
         joined = df.transform(with_scalars, means)
     else:
-        # The group count is not known before the run: the join is left to
-        # AQE, which broadcasts the measured means when they are small and
-        # keeps a shuffle join otherwise.
-        means = df.where(F.col(by).isNotNull()).groupBy(by).agg(*[F.avg(c).alias(f"_m_{c}") for c in cols])
-        joined = df.join(means, by, "left")
+        # The rows feed both the means and the fill: written once, they are
+        # not computed twice, and they stay where they are if the means are few.
+        df = cut_lineage(df)
+        means = cut_lineage(df.where(F.col(by).isNotNull()).groupBy(by).agg(*[F.avg(c).alias(f"_m_{c}") for c in cols]))
+        joined = df.join(small_side(means), by, "left")
     out = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_m_{c}")) for c in cols})
     return out.drop(*[f"_m_{c}" for c in cols])
 

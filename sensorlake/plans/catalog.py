@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.sequence import global_row_number
+from ..session import work_path
+from ..sources.io import switch_version
 from ..tables import read_table
 from .readings import rank_rows
 
@@ -172,12 +174,17 @@ def current_products(resp: DataFrame) -> DataFrame:
     return out.select(*PRODUCT_COLUMNS)
 
 
-def catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def products_of(spark: SparkSession, folder: str) -> DataFrame:
     return current_products(responses(spark, folder))
 
 
+def catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The product table as published together with its snapshots, rankings and totals."""
+    return spark.read.parquet(f"{publish_catalog(spark, folder, work_path(spark, 'catalog'))['run']}/products")
+
+
 def catalog_search(spark: SparkSession, folder: str, category: str = "game", text: str = "ex") -> DataFrame:
-    products = catalog_snapshot(spark, folder)
+    products = products_of(spark, folder)
     cond = F.lit(True)
     if category != "all":
         cond = cond & (F.col("type") == category)
@@ -188,14 +195,14 @@ def catalog_search(spark: SparkSession, folder: str, category: str = "game", tex
 
 def products_by_genre(spark: SparkSession, folder: str, genres=("RPG", "Strategy")) -> DataFrame:
     wanted = F.array(*[F.lit(g) for g in genres])
-    products = catalog_snapshot(spark, folder)
+    products = products_of(spark, folder)
     matched = F.sort_array(F.array_intersect("genres", wanted))
     return products.select("app_id", "name", matched.alias("matched")).where(F.size("matched") > 0)
 
 
 def watchlist_products(spark: SparkSession, folder: str, watch=(10, 20, 30, 1000010, 999999990)) -> DataFrame:
     ids = spark.createDataFrame([(int(i),) for i in sorted(set(watch))], "app_id bigint")
-    products = catalog_snapshot(spark, folder).select("app_id", "name")
+    products = products_of(spark, folder).select("app_id", "name")
     out = ids.join(products, "app_id", "left")
     return out.select(
         "app_id",
@@ -205,11 +212,11 @@ def watchlist_products(spark: SparkSession, folder: str, watch=(10, 20, 30, 1000
 
 
 def discount_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return discount_ranking_from(catalog_snapshot(spark, folder))
+    return discount_ranking_from(products_of(spark, folder))
 
 
 def player_ranking(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return players_from(catalog_snapshot(spark, folder), k)
+    return players_from(products_of(spark, folder), k)
 
 
 def totals(products: DataFrame) -> DataFrame:
@@ -227,7 +234,7 @@ def totals(products: DataFrame) -> DataFrame:
 
 
 def catalog_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return totals(catalog_snapshot(spark, folder))
+    return totals(products_of(spark, folder))
 
 
 def search_items(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
@@ -253,7 +260,7 @@ def publish_catalog(spark: SparkSession, folder: str, root: str, updated_at: int
     seconds and record count) and its ``records`` as JSON lines, globally
     ordered across part files (no task gathers the whole catalog).  A run is
     written to a new folder and then pointed to by ``_current``; skipped
-    responses (failed or unparsable) are counted.
+    responses (failed or unparsable) are counted in ``skipped``.
     """
     resp = responses(spark, folder)
     updated = int(updated_at if updated_at is not None else time.time())
@@ -263,6 +270,7 @@ def publish_catalog(spark: SparkSession, folder: str, root: str, updated_at: int
     products = spark.read.parquet(f"{run}/products")
     details = resp.where(F.col("endpoint") == "appdetails")
     skipped = details.count() - successful_details(details).count()
+    spark.createDataFrame([(updated, skipped)], "updated_at bigint, responses bigint").coalesce(1).write.json(f"{run}/skipped")
 
     def envelope(df: DataFrame, order: str, name: str) -> None:
         df.orderBy(order).write.mode("overwrite").json(f"{run}/{name}/records")
@@ -275,7 +283,7 @@ def publish_catalog(spark: SparkSession, folder: str, root: str, updated_at: int
     envelope(ranking, "rank", "discounts")
     envelope(players, "rank", "player_stats")
     totals(products).withColumn("updated_at", F.lit(updated)).write.mode("overwrite").json(f"{run}/totals")
-    spark.createDataFrame([(run,)], "version string").write.mode("overwrite").json(f"{root}/_current")
+    switch_version(spark, root, run)
     return {"run": run, "skipped_responses": skipped}
 
 

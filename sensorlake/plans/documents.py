@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from ..operators.sequence import global_row_number
 from ..session import work_path
+from ..sources.io import current_version, switch_version
 from ..tables import read_table
 from .readings import rank_rows
 
 AS_OF = "2025-06-01 00:00:00"
 
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "device_documents")
 
@@ -163,28 +163,17 @@ def acknowledge_alerts(spark: SparkSession, folder: str, device: str = "S000-000
 
 
 def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version under ``root`` and point to it.
-
-    Each version adds a pointer file and none is overwritten, so readers find
-    the version before until the new one is complete.
-    """
+    """Write ``df`` as a new version under ``root`` and switch to it."""
     version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(version)
-    pointer = df.sparkSession.createDataFrame([(version, time.time_ns())], "version string, written bigint")
-    pointer.coalesce(1).write.mode("append").json(f"{root}/_current")
+    switch_version(df.sparkSession, root, version)
     return version
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete version under ``root``; None if nothing was ever written there."""
-    try:
-        pointers = spark.read.schema("version string, written bigint").json(f"{root}/_current")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    version = pointers.agg(F.max_by("version", "written")).first()[0]
-    return spark.read.parquet(version)
+    version = current_version(spark, root)
+    return None if version is None else spark.read.parquet(version)
 
 
 def split_by_cutoff(docs: DataFrame, as_of: str = AS_OF, days: int = 7) -> tuple[DataFrame, DataFrame]:
@@ -227,7 +216,3 @@ def encode_messages(docs: DataFrame) -> DataFrame:
     """Keyed JSON broker records; the value decodes back with the table's own schema."""
     value = F.to_json(F.struct(*[F.col(c) for c in docs.columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     return docs.select("doc_id", F.col("device_id").alias("key"), value.alias("value"))
-
-
-def encode_device_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return encode_messages(documents(spark, folder))

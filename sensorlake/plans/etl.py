@@ -34,7 +34,7 @@ from ..operators.cleaning import fill_group_mean, first_copy
 from ..sources import io
 from ..tables import table_path
 from .readings import ORDER
-from ..session import with_scalars
+from ..session import with_scalars, work_path
 
 T_, H_, P_, AQI_ = MEASURES
 
@@ -89,10 +89,16 @@ def process_readings(raw: DataFrame, plan: sequence.Plan | None = None) -> DataF
     return filled.select(*PROCESSED_COLUMNS)
 
 
-def sensor_etl(spark: SparkSession, folder: str) -> DataFrame:
+def processed_readings(spark: SparkSession, folder: str) -> DataFrame:
     return process_readings(read_raw(spark, folder))
 
 
+def sensor_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """The processed rows of a full run, as written beside its summaries, report, manifest and exports."""
+    run = run_sensor_etl(spark, folder, work_path(spark, "sensor-etl"))
+    return spark.read.parquet(run["processed"]).select(*PROCESSED_COLUMNS)
+
+
 def enrich(processed: DataFrame) -> DataFrame:
     """All time and derived features plus whole-table min-max normalized measures."""
     ts = F.col("recorded_at")
@@ -171,15 +177,15 @@ def summarize_locations(processed: DataFrame) -> DataFrame:
 
 
 def hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summarize_hourly(sensor_etl(spark, folder))
+    return summarize_hourly(processed_readings(spark, folder))
 
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summarize_daily(sensor_etl(spark, folder))
+    return summarize_daily(processed_readings(spark, folder))
 
 
 def location_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return summarize_locations(sensor_etl(spark, folder))
+    return summarize_locations(processed_readings(spark, folder))
 
 
 def quality_report(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from ..operators.quantiles import exact_medians, exact_percentiles
 from ..tables import read_table
 from .readings import raw_readings, readings
 from .sales import iqr_bounds
-from ..session import cut_lineage, with_scalars
+from ..session import cut_lineage, with_scalars, work_path
 
 AS_OF = "2025-06-01 00:00:00"
 
@@ -452,7 +452,7 @@ def _audit_inputs(spark: SparkSession, folder: str, as_of: str):
     return acc, tx, tx_flags, acc_checks, tx_checks
 
 
-def data_quality_audit(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+def audit_findings(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Failing-row counts per table, check and column; zero counts included."""
     acc, tx, tx_flags, acc_checks, tx_checks = _audit_inputs(spark, folder, as_of)
     acc_key = _surplus(acc, ["customer_id"]).select(F.col("n").alias("duplicate_key__customer_id"))
@@ -474,7 +474,7 @@ def data_quality_audit(spark: SparkSession, folder: str, as_of: str = AS_OF) ->
 def write_quality_audit(spark: SparkSession, folder: str, out_root: str, as_of: str = AS_OF) -> dict:
     """Write the findings table and a quarantine of failing rows with the checks each fails."""
     acc, tx, tx_flags, acc_checks, tx_checks = _audit_inputs(spark, folder, as_of)
-    findings = data_quality_audit(spark, folder, as_of)
+    findings = audit_findings(spark, folder, as_of)
     findings.write.mode("overwrite").parquet(f"{out_root}/findings")
     acc_q = acc.withColumn("failed_checks", rule_violations(acc, list(acc_checks.items()))).where(F.size("failed_checks") > 0)
     tx_q = tx_flags.withColumn("failed_checks", rule_violations(tx_flags, list(tx_checks.items()))).where(
@@ -489,6 +489,11 @@ def write_quality_audit(spark: SparkSession, folder: str, out_root: str, as_of:
     }
 
 
+def data_quality_audit(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """The findings as written together with the quarantine of failing rows."""
+    return spark.read.parquet(write_quality_audit(spark, folder, work_path(spark, "quality-audit"), as_of)["findings"])
+
+
 def isolation_outliers(spark: SparkSession, folder: str, contamination: float = 0.1, seed: int = 42) -> DataFrame:
     """Isolation-forest scores of every temperature; the most isolated tenth is flagged."""
     from ..operators.isolation import flag_top_fraction, isolation_scores

@@ -30,7 +30,8 @@ from ..functions import (
 from ..operators.cleaning import most_frequent_values
 from ..operators.quantiles import exact_medians
 from ..operators.sequence import global_row_number
-from ..session import cut_lineage, small_side, with_scalars
+from ..session import cut_lineage, small_side, with_scalars, work_path
+from ..sources.io import current_version, switch_version
 from .readings import distinct_readings, normalize_readings, rank_rows, raw_readings
 
 T, H, P, AQI = MEASURES
@@ -130,44 +131,41 @@ def build_fact(clean: DataFrame, dim_sensors: DataFrame, dim_locations: DataFram
 
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The reading fact of the star schema (see ``load_warehouse`` for the full load)."""
-    clean = warehouse_readings(spark, folder)
-    return build_fact(clean, build_dim_sensors(clean), build_dim_locations(clean), build_dim_time(clean))
+    """The reading fact of a full load; its dimensions and the joined view are registered in the session."""
+    root = work_path(spark, "warehouse")
+    load_warehouse(spark, folder, root)
+    register_star_views(spark, root)
+    return spark.table("fact_sensor_readings").drop("reading_date")
 
 
 def load_warehouse(spark: SparkSession, folder: str, root: str) -> dict:
     """Full refresh of the star schema under ``root``.
 
-    Each load is written to a new version folder; a one-row pointer dataset
-    ``root/_current`` is replaced last, so readers switch atomically from the
-    previous load to the new one.  Returns counts, including rows dropped as
-    unresolved by the dimension lookups.
+    Each load is written to a new version folder, to which ``root`` switches
+    last, so readers see the previous load or the whole new one.  Returns
+    counts, including rows dropped as unresolved by the dimension lookups;
+    the load's ``report`` holds them too.
     """
-    clean = warehouse_readings(spark, folder).persist()
-    try:
-        dims = {
-            "dim_sensors": build_dim_sensors(clean),
-            "dim_locations": build_dim_locations(clean),
-            "dim_time": build_dim_time(clean),
-        }
-        version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-        for name, d in dims.items():
-            d.write.mode("overwrite").parquet(f"{version}/{name}")
-        dims = {name: spark.read.parquet(f"{version}/{name}") for name in dims}
-        fact = build_fact(clean, dims["dim_sensors"], dims["dim_locations"], dims["dim_time"])
-        fact.withColumn("reading_date", F.to_date("recorded_at")).write.mode("overwrite").partitionBy(
-            "reading_date"
-        ).parquet(f"{version}/fact_sensor_readings")
-        loaded = spark.read.parquet(f"{version}/fact_sensor_readings").count()
-        cleaned = clean.count()
-    finally:
-        clean.unpersist()
-    spark.createDataFrame([(version,)], "version string").write.mode("overwrite").json(f"{root}/_current")
-    return {"version": version, "fact_rows": loaded, "clean_rows": cleaned, "unresolved_rows": cleaned - loaded}
-
-
-def current_version(spark: SparkSession, root: str) -> str:
-    return spark.read.json(f"{root}/_current").first()["version"]
+    clean = cut_lineage(warehouse_readings(spark, folder))
+    version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    dims = {
+        "dim_sensors": build_dim_sensors(clean),
+        "dim_locations": build_dim_locations(clean),
+        "dim_time": build_dim_time(clean),
+    }
+    for name, d in dims.items():
+        d.write.parquet(f"{version}/{name}")
+    dims = {name: spark.read.parquet(f"{version}/{name}") for name in dims}
+    fact = build_fact(clean, dims["dim_sensors"], dims["dim_locations"], dims["dim_time"])
+    # one file a day and task at most: days are spread over tasks by hour
+    by_day = fact.withColumn("reading_date", F.to_date("recorded_at")).repartition("reading_date", F.hour("recorded_at"))
+    by_day.write.partitionBy("reading_date").parquet(f"{version}/fact_sensor_readings")
+    loaded = spark.read.parquet(f"{version}/fact_sensor_readings").count()
+    cleaned = clean.count()
+    counts = {"fact_rows": loaded, "clean_rows": cleaned, "unresolved_rows": cleaned - loaded}
+    spark.createDataFrame([tuple(counts.values())], ", ".join(f"{c} bigint" for c in counts)).coalesce(1).write.json(f"{version}/report")
+    switch_version(spark, root, version)
+    return {"version": version, **counts}
 
 
 def register_star_views(spark: SparkSession, root: str) -> DataFrame:

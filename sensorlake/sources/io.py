@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,6 +124,27 @@ def write_snapshot(df: DataFrame, path: str, order: Sequence[str], limit: int |
     return path
 
 
+def switch_version(spark: SparkSession, root: str, version: str) -> None:
+    """Make the complete folder ``version`` the current one of ``root``.
+
+    Each switch adds a pointer file and none is overwritten, so readers find
+    the version before until the new pointer is there.
+    """
+    pointer = spark.createDataFrame([(version, time.time_ns())], "version string, written bigint")
+    pointer.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_current")
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The folder that ``root`` last switched to; None if nothing was ever written there."""
+    try:
+        pointers = spark.read.schema("version string, written bigint").json(f"{root.rstrip('/')}/_current")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return pointers.agg(F.max_by("version", "written")).first()[0]
+
+
 def table_info(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count and column types of each named table, as one labelled list."""
     parts = [

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.plans import documents
+from sensorlake.streaming import devices
 from sensorlake.tables import read_table
 
 
@@ -15,7 +16,7 @@ from sensorlake.tables import read_table
 def test_encoded_messages_decode_to_the_documents(spark, data_root, tables):
     folder = os.path.join(data_root, tables)
     docs = read_table(spark, folder, "device_documents")
-    encoded = documents.encode_device_messages(spark, folder)
+    encoded = devices.encode_device_messages(spark, folder)
     assert encoded.columns == ["doc_id", "key", "value"]
     decoded = encoded.select(
         F.col("doc_id").alias("_outer_id"), "key", F.from_json("value", docs.schema).alias("d")
