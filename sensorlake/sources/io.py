@@ -87,24 +87,31 @@ def write_export(df: DataFrame, root: str, run_id: str, formats: Sequence[str] =
     return out
 
 
-def read_latest_export(spark: SparkSession, root: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
-    """Read only the newest of several timestamped exports (``run_id=...`` folders).
+def newest_run(spark: SparkSession, base: str) -> str:
+    """The largest run id among the ``run_id=...`` folders in ``base``; only names are listed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in files.listStatus(path)]
+    runs = [n.removeprefix("run_id=") for n in names if n.startswith("run_id=")]
+    if not runs:
+        raise ValueError(f"no export in {base}")
+    return max(runs)
 
-    The newest run id comes from partition discovery over the folder names;
-    the filter on it prunes every other run's files from the scan.
-    """
+
+def read_latest_export(spark: SparkSession, root: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """The newest of several timestamped exports (``run_id=...`` folders) with its ``run_id``; no other is read."""
     base = f"{root.rstrip('/')}/{fmt}"
+    run = newest_run(spark, base)
+    path = f"{base}/run_id={run}"
     if fmt == "parquet":
-        df = spark.read.parquet(base)
+        df = spark.read.parquet(path)
     elif fmt == "csv":
         reader = spark.read.option("header", True).option("timestampFormat", TIMESTAMP_FORMAT)
-        df = (reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(base)
+        df = (reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(path)
     else:
         reader = spark.read.option("timestampFormat", TIMESTAMP_FORMAT)
-        df = (reader.schema(schema) if schema is not None else reader).json(base)
-    df = df.withColumn("run_id", F.col("run_id").cast("string"))
-    newest = df.select("run_id").distinct().agg(F.max("run_id").alias("_newest"))
-    return df.join(F.broadcast(newest), F.col("run_id") == F.col("_newest")).drop("_newest")
+        df = (reader.schema(schema) if schema is not None else reader).json(path)
+    return df.withColumn("run_id", F.lit(run))
 
 
 def write_snapshot(df: DataFrame, path: str, order: Sequence[str], limit: int | None, updated_at: int) -> str:

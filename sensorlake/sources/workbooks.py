@@ -2,7 +2,7 @@
 
 Files are listed and loaded with the ``binaryFile`` source; each task opens
 its workbooks with ``zipfile`` and reads plain cell values from the sheet
-XML (shared strings, inline strings, numbers, booleans).  Cells leave the
+XML (shared strings, inline strings, numbers, dates, booleans).  Cells leave the
 task as text and are cast to the caller's schema in Spark, so typing rules
 are Spark's.  One workbook is read by one task; many workbooks spread over
 all tasks.
@@ -10,6 +10,7 @@ all tasks.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -54,7 +55,32 @@ def _sheet_paths(z: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
-def _sheet_rows(z: zipfile.ZipFile, member: str, strings: list[str]) -> list[dict[int, str | None]]:
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Cell styles whose number format shows a date or a time of day."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    codes = {f.get("numFmtId"): f.get("formatCode") for f in root.iter(f"{{{_NS['m']}}}numFmt")}
+
+    def shows_date(number: str) -> bool:
+        if number not in codes:
+            return 14 <= int(number) <= 22  # the built-in date and time formats
+        bare = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", codes[number])
+        return re.search("[ymdh]", bare, re.IGNORECASE) is not None
+
+    return {i for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)) if shows_date(xf.get("numFmtId", "0"))}
+
+
+def _first_day(z: zipfile.ZipFile) -> dt.datetime:
+    """The day that date cells count from."""
+    settings = ET.fromstring(z.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    since_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    return dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 30)
+
+
+def _sheet_rows(
+    z: zipfile.ZipFile, member: str, strings: list[str], dates: set[int], first_day: dt.datetime
+) -> list[dict[int, str | None]]:
     root = ET.fromstring(z.read(member))
     rows = []
     for row in root.iter(f"{{{_NS['m']}}}row"):
@@ -71,6 +97,8 @@ def _sheet_rows(z: zipfile.ZipFile, member: str, strings: list[str]) -> list[dic
                     value = strings[int(value)]
                 elif kind == "b" and value is not None:
                     value = "true" if value == "1" else "false"
+                elif kind in (None, "n") and value is not None and int(c.get("s", 0)) in dates:
+                    value = str(first_day + dt.timedelta(milliseconds=round(float(value) * 86_400_000)))
             cells[col] = value
         rows.append(cells)
     return rows
@@ -80,11 +108,11 @@ def parse_workbook(content: bytes, columns: Sequence[str], sheets: Sequence[str]
     """Rows of the chosen sheets (all when ``sheets`` is None); the first row of a sheet is its header."""
     out = []
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        strings = _shared_strings(z)
+        strings, dates, first_day = _shared_strings(z), _date_styles(z), _first_day(z)
         for name, member in _sheet_paths(z):
             if sheets is not None and name not in sheets:
                 continue
-            rows = _sheet_rows(z, member, strings)
+            rows = _sheet_rows(z, member, strings, dates, first_day)
             if not rows:
                 continue
             header = {i: (v or "").strip().lower() for i, v in rows[0].items()}
