@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
 import pytest
 
 from sensorlake.plans import warehouse
+from sensorlake.plans.etl import READING_SCHEMA
 from sensorlake.plans.readings_sql import DISTINCT_READINGS
 from sensorlake.plans.warehouse_sql import WAREHOUSE_FACT
 from tests.frames import duckdb_over, rows_of_duckdb, rows_of_spark
@@ -75,3 +77,17 @@ def test_full_load_switches_versions(spark, data_root):
     assert second["fact_rows"] + second["unresolved_rows"] == second["clean_rows"]
     view = warehouse.register_star_views(spark, root)
     assert view.count() == second["fact_rows"]
+
+
+def test_hourly_moving_average(spark, tmp_path):
+    """Readings made up for the test: two in the first hour, then one an hour, and a gap before the last."""
+    hours_and_temps = [(0, 10.0), (0, 20.0), (1, 18.0), (2, 21.0), (5, 30.0)]
+    rows = [
+        (i, datetime.datetime(2025, 3, 1, hour, i, tzinfo=datetime.timezone.utc), "s1", "lab a", temp, 40.0, 1000.0, 50.0, "active", None)
+        for i, (hour, temp) in enumerate(hours_and_temps)
+    ]
+    spark.createDataFrame(rows, READING_SCHEMA).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    got = warehouse.location_hourly_moving_avg(spark, str(tmp_path)).orderBy("hour").collect()
+    assert [(r.location, r.hour, r.hourly_avg_temp, r.moving_avg_3) for r in got] == [
+        ("Lab A", 0, 15.0, 15.0), ("Lab A", 1, 18.0, 16.5), ("Lab A", 2, 21.0, 18.0), ("Lab A", 5, 30.0, 23.0),
+    ]
