@@ -10,6 +10,7 @@ lost task is done again and any store serves.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,15 +27,23 @@ END_ID = 0
 #: A segment is closed with the document that takes it past this many ids.
 SEGMENT_IDS = 4_000_000
 #: Pieces of text whose ids a worker remembers before it starts anew.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 2_000_000
+#: New pieces without inner white space go to the tokenizer as lines, this many at a time.
+LINES = 64
+_LINE = re.compile(r" ?\S+")
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK[[ord(c) for c in "!\"#$%&()*+,-./:;<=>?@[]^_{|}~"]] = True
 
 
 class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct piece of text once.
 
     The tokenizer never joins a blank with what stands before it, and splits
-    off a blank together with the word behind it.  So texts can be cut before
-    every blank that a visible character follows, and the pieces encoded alone.
+    off a blank together with the word behind it.  Nor does it join a letter
+    with a punctuation mark behind it, the apostrophe apart.  So texts can be cut
+    before every blank that a visible character follows and between letter and
+    mark, and the pieces encoded alone.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -42,6 +51,7 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        (self.line_end,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
@@ -49,18 +59,30 @@ class PieceEncoder:
         self.starts = self.sizes = np.zeros(0, np.int64)
         self.ids, self.filled = np.zeros(1 << 20, np.uint32), 0
 
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokenizer's ids of all texts, and the number of ids of each."""
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(i) for i in found], np.int64)
+
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        """Encode new pieces and remember their ids; ``hashes`` are sorted."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.array([len(i) for i in found], np.int64)
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+        """Encode new pieces and remember their ids."""
+        single = np.array([_LINE.fullmatch(p) is not None for p in pieces])
+        hashes = np.concatenate([hashes[single], hashes[~single]])
+        lines = [pieces[i] for i in np.flatnonzero(single)]
+        flat, _ = self._ids(["\n".join(lines[i : i + LINES]) + "\n" for i in range(0, len(lines), LINES)])
+        ends = np.flatnonzero(flat == self.line_end)
+        more, more_sizes = self._ids([pieces[i] for i in np.flatnonzero(~single)])
+        sizes = np.concatenate([np.diff(ends, prepend=-1) - 1, more_sizes])
+        flat = np.concatenate([np.delete(flat, ends), more])
         while self.filled + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[self.filled : self.filled + len(flat)] = flat
+        order = np.argsort(hashes)
+        hashes, starts = hashes[order], (self.filled + np.cumsum(sizes) - sizes)[order]
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
-        self.starts = np.insert(self.starts, at, self.filled + np.cumsum(sizes) - sizes)
-        self.sizes = np.insert(self.sizes, at, sizes)
+        self.starts = np.insert(self.starts, at, starts)
+        self.sizes = np.insert(self.sizes, at, sizes[order])
         self.filled += len(flat)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +95,7 @@ class PieceEncoder:
         head = np.zeros(len(data), bool)
         head[:-1] = (data[:-1] == 32) & visible[1:]
         head[offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))] - 1] = False
+        head[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
         head[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(head)
         pieces = Runs(data, starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets))
