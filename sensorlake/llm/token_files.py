@@ -24,8 +24,8 @@ from sensorlake.llm.words import Runs, row_slices, text_bytes
 from sensorlake.session import ship_package, work_path
 
 END_ID = 0
-#: A segment has at least this many ids, unless a task has fewer, and about twice as many at most.
-SEGMENT_IDS = 3_000_000
+#: A segment is closed with the document that takes it past this many ids.
+SEGMENT_IDS = 4_000_000
 #: Pieces of text whose ids a worker remembers before it starts anew.
 KNOWN_PIECES = 2_000_000
 #: New pieces without inner white space go to the tokenizer as lines, this many at a time.
@@ -145,12 +145,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
         names = ["doc_ids", "lengths", "block_words", "block_checks", "words"]
         waiting: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
-        def segment(parts: int) -> pa.RecordBatch:
-            """The first ``parts`` of what waits."""
-            doc_ids, lengths, ids = zip(*waiting[:parts], strict=True)
-            del waiting[:parts]
-            doc_ids, lengths = pa.concat_arrays(doc_ids), np.concatenate(lengths)
-            block_words, checks, words = encode_ids(np.concatenate(ids))
+        def segment() -> pa.RecordBatch:
+            doc_ids = pa.concat_arrays([w[0] for w in waiting])
+            lengths = np.concatenate([w[1] for w in waiting])
+            block_words, checks, words = encode_ids(np.concatenate([w[2] for w in waiting]))
+            waiting.clear()
             lists = [doc_ids, pa.array(lengths, pa.int64()), pa.array(block_words, pa.int64()), pa.array(checks, pa.int64())]
             return pa.RecordBatch.from_arrays(
                 [*(pa.ListArray.from_arrays(np.array([0, len(x)], np.int32), x) for x in lists), pa.array([words], pa.binary())], names
@@ -160,13 +159,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
             for part in row_slices(batch):
                 ids, sizes = encoder.encode(part.column("text"))
                 waiting.append((part.column("doc_id"), sizes + 1, with_end_ids(ids, sizes)))
-                # what stays behind fills a segment too: a small one takes nearly as long to code
-                total = np.cumsum([len(w[2]) for w in waiting])
-                full = int(np.searchsorted(total, SEGMENT_IDS)) + 1
-                if total[-1] - total[min(full, len(total)) - 1] >= SEGMENT_IDS:
-                    yield segment(full)
+                if sum(len(w[2]) for w in waiting) >= SEGMENT_IDS:
+                    yield segment()
         if waiting:
-            yield segment(len(waiting))
+            yield segment()
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     ranged = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
