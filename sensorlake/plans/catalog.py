@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..operators.sequence import global_row_number
 from ..session import work_path
-from ..sources.io import switch_version
+from ..sources.io import current_version, switch_version
 from ..tables import read_table
 from .readings import rank_rows
 
@@ -211,6 +211,40 @@ def watchlist_products(spark: SparkSession, folder: str, watch=(10, 20, 30, 1000
     )
 
 
+def watch_list(spark: SparkSession, root: str) -> DataFrame:
+    """The app_ids of the watch list stored at ``root``; none if it was never written."""
+    version = current_version(spark, root)
+    if version is None:
+        return spark.createDataFrame([], "app_id bigint")
+    return spark.read.parquet(version).where("watched_after").select("app_id")
+
+
+def update_watch_list(spark: SparkSession, root: str, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Add and remove app_ids in the watch list stored at ``root``, and report each id's state before and after.
+
+    An id that is both added and removed ends up off the list.
+    """
+    sides = {"listed": watch_list(spark, root), "added": added, "removed": removed}
+    marked = [ids.select("app_id", *[F.lit(side == name).alias(side) for side in sides]) for name, ids in sides.items()]
+    flags = marked[0].unionByName(marked[1]).unionByName(marked[2]).groupBy("app_id").agg(*[F.max(side).alias(side) for side in sides])
+    version = f"{root.rstrip('/')}/version-{uuid.uuid4().hex[:12]}"
+    flags.select(
+        "app_id", F.col("listed").alias("watched_before"), ((F.col("listed") | F.col("added")) & ~F.col("removed")).alias("watched_after")
+    ).write.parquet(version)
+    switch_version(spark, root, version)
+    return spark.read.parquet(version)
+
+
+def watchlist_update(
+    spark: SparkSession, folder: str, watch=(10, 20, 30, 1000010, 999999990), removed=(20, 999999990, 5), category: str = "game"
+) -> DataFrame:
+    """Store ``watch`` as a watch list, then add all products of ``category`` and take ``removed`` off."""
+    root = work_path(spark, "watch_list")
+    start, off = (spark.createDataFrame([(int(i),) for i in ids], "app_id bigint") for ids in (watch, removed))
+    update_watch_list(spark, root, start, start.limit(0))
+    return update_watch_list(spark, root, catalog_search(spark, folder, category, "").select("app_id"), off)
+
+
 def discount_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return discount_ranking_from(products_of(spark, folder))
 
