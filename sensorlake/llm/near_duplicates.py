@@ -18,8 +18,9 @@ different places share none of them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +32,12 @@ from sensorlake.llm.words import LOWER, find_runs, mix64, numbered_hashes, row_s
 from sensorlake.session import cut_lineage, ship_package
 
 SHINGLE_WORDS = 5
-MIN_SIMILARITY_PERCENT = 85
-#: Bins of a sketch, and bins of a band: at a similarity of 0.85, 32 bands of
-#: 4 bins miss a pair once in 10^10.
+#: Least similarity of linked texts when groups are reported, and when copies are dropped.
+GROUP_PERCENT, DROP_PERCENT = 85, 80
+#: Bins of a sketch, and bins of a band: 32 bands of 4 bins miss a pair once in
+#: 10^10 at a similarity of 0.85, and once in 10^7 at 0.8.
 BINS, BAND_BINS = 128, 4
 BANDS = BINS // BAND_BINS
-#: Differing bins beyond which a candidate pair is not read again: six
-#: standard deviations above what a similarity of 0.85 gives.
-MAX_DIFFERING_BINS = 44
 
 #: Four bits of each bin, as four planes of 128 bits.
 PLANES = [f"plane{i}" for i in range(8)]
@@ -136,33 +135,39 @@ def _differing_bins(left: str, right: str) -> F.Column:
     return half(0) + half(1)
 
 
-def _close_enough(left: str, right: str) -> F.Column:
+def max_differing_bins(percent: int) -> int:
+    """Differing bins beyond which a pair is not read again: six standard deviations above what ``percent`` gives."""
+    alike = percent / 100
+    return math.ceil(BINS * (1 - alike) + 6 * math.sqrt(BINS * alike * (1 - alike)))
+
+
+def _close_enough(left: str, right: str, percent: int) -> F.Column:
     """What linked classes always (sizes) or all but always (sketches) satisfy."""
     a, b = F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles")
-    return (F.least(a, b) * 100 >= F.greatest(a, b) * MIN_SIMILARITY_PERCENT) & (
-        _differing_bins(left, right) <= MAX_DIFFERING_BINS
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (
+        _differing_bins(left, right) <= max_differing_bins(percent)
     )
 
 
-def _compared(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+def _compared(part: pa.RecordBatch, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """Shingles of text_a and of text_b for each row, and whether they are linked."""
     _, one_row, which = np.unique(part.column("a").to_numpy(), return_index=True, return_inverse=True)
     own_sets = shingle_sets(part.column("text_a").take(pa.array(one_row)))
     for i, other in enumerate(shingle_sets(part.column("text_b"))):
         own = own_sets[which[i]]
         shared = len(np.intersect1d(own, other, assume_unique=True))
-        yield own, other, shared * 100 >= (len(own) + len(other) - shared) * MIN_SIMILARITY_PERCENT
+        yield own, other, shared * 100 >= (len(own) + len(other) - shared) * percent
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose full shingle sets are similar enough."""
     for batch in batches:
         for part in row_slices(batch, "text_b"):
-            linked = [link for _, _, link in _compared(part)]
+            linked = [link for _, _, link in _compared(part, percent)]
             yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _meet_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meet_centre(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Whether each class is linked with its cluster's centre, and the shingles by which it can meet others.
 
     In any order of the shingles that a cluster shares, two linked sets have a
@@ -172,11 +177,11 @@ def _meet_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in row_slices(batch, "text_b"):
             linked, leading = [], []
-            for centre, own, link in _compared(part):
+            for centre, own, link in _compared(part, percent):
                 known = np.isin(own, centre, assume_unique=True)
                 ordered = np.concatenate([own[~known], own[known]])
                 linked.append(link)
-                leading.append(ordered[: len(own) - -(-len(own) * MIN_SIMILARITY_PERCENT // 100) + 1].view(np.int64))
+                leading.append(ordered[: len(own) - -(-len(own) * percent // 100) + 1].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [part.column("b"), part.column("a"), pa.array(linked, pa.bool_()), pa.array(leading, pa.list_(pa.int64()))],
                 names=["node", "centre", "linked", "leading"],
@@ -240,8 +245,8 @@ def cluster_centres(members: DataFrame) -> DataFrame:
             return steps
 
 
-def link_classes(sketched: DataFrame) -> DataFrame:
-    """(node, component) of all classes that are linked with another class."""
+def link_classes(sketched: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of all classes that are linked with another class, at a similarity of at least ``percent``."""
     numbered = sketched.where("node is not null")
     chosen = numbered.groupBy("node").agg(F.min("row_id").alias("row_id")).select("row_id")
     buckets = numbered.join(chosen, "row_id", "left_semi").select("node", F.explode("bands").alias("band"))
@@ -255,7 +260,7 @@ def link_classes(sketched: DataFrame) -> DataFrame:
 
     met = with_texts(centres.select(F.col("centre").alias("a"), F.col("node").alias("b")), texts)
     placed = cut_lineage(
-        met.mapInArrow(_meet_centre, "node bigint, centre bigint, linked boolean, leading array<bigint>")
+        met.mapInArrow(partial(_meet_centre, percent=percent), "node bigint, centre bigint, linked boolean, leading array<bigint>")
         .withColumn("component", F.when(F.col("linked"), F.col("centre")).otherwise(F.col("node")))
     )
 
@@ -267,7 +272,7 @@ def link_classes(sketched: DataFrame) -> DataFrame:
     def still_apart(rows: DataFrame, keys: list[str], more: str) -> DataFrame:
         """Pairs of classes with equal ``keys`` that may be linked but are in different components."""
         rows = rows.join(texts.select("node", "f"), "node")
-        apart = F.expr(f"x.node < y.node and x.component != y.component and {more}") & _close_enough("x.f", "y.f")
+        apart = F.expr(f"x.node < y.node and x.component != y.component and {more}") & _close_enough("x.f", "y.f", percent)
         return (
             rows.alias("x")
             .join(rows.alias("y"), [F.col(f"x.{k}") == F.col(f"y.{k}") for k in keys])
@@ -280,7 +285,7 @@ def link_classes(sketched: DataFrame) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("pos", "shingle")))
     inside = inside.join(inside.groupBy("node").agg(in_order["shingle"].alias("open")), "node")
     # a pair is met at its first shared shingle only, and only if enough shingles are left from there on in both
-    must_share = f"ceil({MIN_SIMILARITY_PERCENT} * (x.f.n_shingles + y.f.n_shingles) / {100 + MIN_SIMILARITY_PERCENT})"
+    must_share = f"ceil({percent} * (x.f.n_shingles + y.f.n_shingles) / {100 + percent})"
     first_shared = (
         f"x.shingle = array_intersect(x.open, y.open)[0] and x.pos <= x.f.n_shingles - {must_share}"
         f" and y.pos <= y.f.n_shingles - {must_share}"
@@ -292,13 +297,14 @@ def link_classes(sketched: DataFrame) -> DataFrame:
         .distinct()
     )
     stars = placed.where("linked and node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
-    return connected_components(stars.union(with_texts(pairs, texts).mapInArrow(_confirm, "a bigint, b bigint")))
+    return connected_components(stars.union(with_texts(pairs, texts).mapInArrow(partial(_confirm, percent=percent), "a bigint, b bigint")))
 
 
-def near_duplicate_groups(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, keep: list[str] | None = None, percent: int = GROUP_PERCENT) -> DataFrame:
     """Per row of ``docs``: doc_id, columns ``keep``, n_shingles, component_id, kept and ``first``.
 
-    ``component_id`` is the smallest doc_id that links lead to; ``kept`` rows
+    Texts are linked if their shingle sets have a similarity of at least
+    ``percent``.  ``component_id`` is the smallest doc_id that links lead to; ``kept`` rows
     have that id themselves.  ``first`` marks one row of each group even if
     its doc_id is repeated.  Texts without words are linked with nothing.  Rows
     that repeat a doc_id are compared by their own texts; a null doc_id names
@@ -308,7 +314,7 @@ def near_duplicate_groups(docs: DataFrame, keep: list[str] | None = None) -> Dat
     sketched = cut_lineage(
         sketch_documents(docs, ["doc_id", *(keep or [])]).withColumn("row_id", F.monotonically_increasing_id())
     )
-    labels = link_classes(sketched)
+    labels = link_classes(sketched, percent)
     lead = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
     classes = sketched.where("node is not null").groupBy("node").agg(F.min(lead).alias("lead"))
     named = classes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -333,7 +339,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     group and stay.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    return near_duplicate_groups(rows, ["row"]).where("first").select("row.*")
+    return near_duplicate_groups(rows, ["row"], DROP_PERCENT).where("first").select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
