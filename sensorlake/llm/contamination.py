@@ -5,7 +5,8 @@ placeholders.  Windows of five template words are looked up among those of the
 benchmark.  An item is found in a document if most of its windows are there
 and the values behind the placeholders were exchanged consistently, so that a
 question asked again with other numbers is caught and an unrelated text of
-the same shape is not.
+the same shape is not.  A copy of an item's own words is found in any case, also
+if the item is shorter than a window or holds little but numbers and names.
 
 The benchmark is the query set: it is sent to the tasks in blocks of bounded
 size, and every document is held against each block.
@@ -40,6 +41,10 @@ UNITS = (
     "year years cent cents dollar dollars euro euros percent degree degrees watt watts volt volts"
 ).split()
 
+#: Base of the hashes of word sequences, and its inverse for 64-bit integers.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2**64)
+
 PLAIN, NUMBER, NAME, UNIT = range(4)
 #: What stands for each kind of placeholder in a template.
 PLACEHOLDER = numbered_hashes(4, 4242)
@@ -56,10 +61,36 @@ def _hashes_of(words: list[str]) -> np.ndarray:
 UNIT_HASHES = _hashes_of(UNITS)
 
 
+@dataclass
+class Written:
+    """The words of several texts as they are written, with a hash of any sequence of them at hand."""
+
+    #: Row of each word, and the number of words from it to the end of its row.
+    row: np.ndarray
+    left: np.ndarray
+    sums: np.ndarray
+    scale: np.ndarray
+
+    @classmethod
+    def read(cls, words: Runs) -> Written:
+        hashes, per_row = words.hashes(), np.diff(words.first)
+        powers = np.full((2, len(hashes)), [[BASE], [INVERSE]], np.uint64)
+        powers[:, :1] = 1
+        powers = np.multiply.accumulate(powers, axis=1)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[0], dtype=np.uint64)])
+        left = np.repeat(words.first[1:], per_row) - np.arange(len(hashes))
+        return cls(np.repeat(np.arange(len(per_row)), per_row), left, sums, powers[1])
+
+    def sequences(self, at: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        """Hashes of the ``size`` words from each word ``at`` on."""
+        return (self.sums[at + size] - self.sums[at]) * self.scale[at]
+
+
 @dataclass
 class Templates:
     """Template words of several texts: kind, value and the windows over them."""
 
+    written: Written
     kind: np.ndarray
     value: np.ndarray
     first: np.ndarray
@@ -76,6 +107,16 @@ def _member(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
 
 
+def _matches(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of places (in ``values``, in the sorted ``table``) that hold the same value."""
+    low = np.searchsorted(table, values, side="left")
+    many = np.searchsorted(table, values, side="right") - low
+    hit = np.flatnonzero(many)
+    many = many[hit]
+    inner = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+    return np.repeat(hit, many), np.repeat(low[hit], many) + inner
+
+
 def templates(texts: pa.Array) -> Templates:
     """Read texts as templates; a text shorter than a window is one window as a whole."""
     data, offsets = text_bytes(texts)
@@ -108,7 +149,8 @@ def templates(texts: pa.Array) -> Templates:
     start = np.arange(len(found)) - np.repeat(at[:-1], per_row) + merged.first[rows]
     plain = np.concatenate([[0], np.cumsum(kind == PLAIN)])
     telling = plain[np.minimum(start + WINDOW_WORDS, merged.first[rows + 1])] - plain[start] >= MIN_PLAIN_WORDS
-    return Templates(kind, value, merged.first, found[telling], start[telling], rows[telling])
+    written = Written.read(Runs(merged.data, words.starts, words.ends, words.first))
+    return Templates(written, kind, value, merged.first, found[telling], start[telling], rows[telling])
 
 
 @dataclass
@@ -120,13 +162,30 @@ class Items:
     order: np.ndarray
     sorted: np.ndarray
     distinct: np.ndarray
+    #: Items by the hash of all their words, with these hashes sorted.
+    by_words: np.ndarray
+    all_words: np.ndarray
+    #: For each size of a beginning: sorted hashes of the items' first words, and the lengths of these items.
+    beginnings: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def read(cls, ids: list, texts: list[str | None]) -> Items:
         t = templates(pa.array(texts, pa.string()))
         order = np.argsort(t.windows, kind="stable")
         distinct = np.array([len(np.unique(t.windows[t.row == r])) for r in range(len(ids))], np.int64)
-        return cls(ids, t, order, t.windows[order], distinct)
+        starts = np.flatnonzero(np.diff(t.written.row, prepend=-1))
+        length = t.written.left[starts]
+        all_words = t.written.sequences(starts, length)
+        by_words = np.argsort(all_words, kind="stable")
+        beginnings = {}
+        for size in range(1, WINDOW_WORDS + 1):
+            these = np.minimum(length, WINDOW_WORDS) == size
+            if these.any():
+                pairs = np.stack([t.written.sequences(starts[these], size), length[these].astype(np.uint64)])
+                first, lengths = np.unique(pairs, axis=1)
+                beginnings[size] = first, lengths.astype(np.int64)
+        items = t.written.row[starts][by_words]
+        return cls(ids, t, order, t.windows[order], distinct, items, all_words[by_words], beginnings)
 
 
 def _slots(items: Items, docs: Templates, own: np.ndarray, other: np.ndarray) -> tuple[int, int, float]:
@@ -153,28 +212,42 @@ def _slots(items: Items, docs: Templates, own: np.ndarray, other: np.ndarray) ->
     return len(before), int((before != after).sum()), agreed / len(before)
 
 
+def _copies(docs: Written, items: Items) -> list[tuple[int, int]]:
+    """(row, item) for every item whose words all stand in a text, in their order and without others between them."""
+    pairs = [np.zeros(0, np.int64)]
+    for size, (first, lengths) in items.beginnings.items():
+        at = np.flatnonzero(docs.left >= size)
+        begun, which = _matches(docs.sequences(at, size), first)
+        at, length = at[begun], lengths[which]
+        fits = docs.left[at] >= length
+        at, length = at[fits], length[fits]
+        whole, which = _matches(docs.sequences(at, length), items.all_words)
+        pairs.append(np.unique(docs.row[at[whole]] * len(items.ids) + items.by_words[which]))
+    return [divmod(pair, len(items.ids)) for pair in np.unique(np.concatenate(pairs)).tolist()]
+
+
 def find_items(texts: pa.Array, items: Items) -> list[tuple[int, int, float, int, int]]:
     """(row, item, similarity, slots, changed slots) for every item found in a text."""
     docs = templates(texts)
-    low = np.searchsorted(items.sorted, docs.windows, side="left")
-    many = np.searchsorted(items.sorted, docs.windows, side="right") - low
-    hit = np.flatnonzero(many)
-    if not len(hit):
-        return []
-    other = np.repeat(hit, many[hit])
-    inner = np.arange(len(other)) - np.repeat(np.cumsum(many[hit]) - many[hit], many[hit])
-    own = items.order[np.repeat(low[hit], many[hit]) + inner]
+    other, own = _matches(docs.windows, items.sorted)
+    own = items.order[own]
     pair = docs.row[other] * len(items.ids) + items.template.row[own]
     order = np.argsort(pair, kind="stable")
     cuts = np.flatnonzero(np.diff(pair[order])) + 1
     found = []
-    for group in np.split(order, cuts):
+    for group in np.split(order, cuts) if len(order) else ():
         row, item = divmod(int(pair[group[0]]), len(items.ids))
         similarity = len(np.unique(items.template.windows[own[group]])) / items.distinct[item]
         if similarity >= MIN_SIMILARITY:
             slots, changed, consistent = _slots(items, docs, own[group], other[group])
             if consistent >= MIN_CONSISTENT:
                 found.append((row, item, similarity, slots, changed))
+    known = {(row, item) for row, item, *_ in found}
+    first = items.template.first
+    for row, item in _copies(docs.written, items):
+        if (row, item) not in known:
+            slots = np.count_nonzero(items.template.kind[first[item] : first[item + 1]] != PLAIN)
+            found.append((row, item, 1.0, int(slots), 0))
     return found
 
 
@@ -194,8 +267,9 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``similarity`` is the share of the item's windows that the text has,
     ``changed_slots`` of the ``slots`` placeholders have other values than in
-    the item.  Null and empty texts, and items without two ordinary words in a
-    row of five, match nothing.  Repeated rows are reported alike.
+    the item.  An item of fewer than five words, or without two ordinary words
+    in a row of five, is found inside a text by its own words only.  Texts and
+    items without words match nothing.  Repeated rows are reported alike.
     """
     spark = docs.sparkSession
     ship_package(spark)
