@@ -8,9 +8,12 @@ ones are placeholders and ordinary words.
 
 from __future__ import annotations
 
+import base64
 import math
+import os
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +39,9 @@ MIN_ASSIGN, MIN_ACCESS, MIN_CREDENTIAL = 6, 20, 8
 #: Powers of ten of guesses from which a value in a credential's place is a secret.
 MIN_GUESS_POWER = 10.0
 
+#: Punctuation that closes a sentence or bracket around a value and is not part of it.
+CLOSING = ".:?)]}"
+
 #: Frequent parts of passwords, most frequent first.
 WORDS = (
     "password", "qwerty", "admin", "welcome", "letmein", "monkey", "dragon", "login", "master", "hello",
@@ -43,6 +49,8 @@ WORDS = (
     "changeme", "default", "guest", "summer", "winter", "spring", "autumn", "freedom", "flower", "example",
     "your", "key", "token", "pass", "here", "none", "null", "true", "false", "value", "string", "config",
 )
+#: Longer words are guessed in parts.
+LONGEST_WORD = 20
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 LOOKALIKES = str.maketrans("@4301$5!7", "aaeolssit")
 DATE = re.compile(r"(?:19|20)[0-9]{2}(?:[-./]?[01][0-9][-./]?[0-3][0-9])?|[0-3][0-9][-./][01][0-9][-./](?:19|20)?[0-9]{2}")
@@ -64,12 +72,32 @@ def _runs(text: str) -> list[tuple[int, int, float]]:
     return found
 
 
-def guess_power(value: str, words: Sequence[str] = WORDS) -> float:
-    """Decimal logarithm of the guesses that ``value`` withstands when its cheapest parts are guessed in turn."""
+@cache
+def word_ranks(vocabulary_file: str | None = None) -> dict[str, int]:
+    """Places of words and word parts by frequency, those of passwords first.
+
+    The others are the pieces of a byte-pair vocabulary, a file of base64
+    pieces that were learnt from texts in many languages, the most frequent
+    first.  By default it lies in the folder that the environment variable
+    TOKENIZER_DIR names.
+    """
+    ranks = {w: i + 1 for i, w in enumerate(WORDS)}
+    with open(vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as lines:
+        for line in lines:
+            piece = base64.b64decode(line.split()[0]).decode(errors="replace").strip().lower()
+            if len(piece) >= 3 and piece.isalpha():
+                ranks.setdefault(piece, len(ranks) + 1)
+    return ranks
+
+
+def guess_power(value: str, ranks: Mapping[str, int] | None = None) -> float:
+    """Decimal logarithm of the guesses that ``value`` withstands when its cheapest parts are guessed in turn.
+
+    ``ranks`` has the place of each known word, by default those of ``word_ranks``.
+    """
+    rank = word_ranks() if ranks is None else ranks
     lower = value.lower()
     plain = lower.translate(LOOKALIKES)
-    rank = {w: i + 1 for i, w in enumerate(words)}
-    longest = max(map(len, rank), default=0)
     ending: dict[int, list[tuple[int, float]]] = {}
     for start, end, power in _runs(lower):
         ending.setdefault(end, []).append((start, power))
@@ -82,7 +110,7 @@ def guess_power(value: str, words: Sequence[str] = WORDS) -> float:
         best = least[end - 1] + math.log10(own)
         for start, power in ending.get(end, ()):
             best = min(best, least[start] + power)
-        for size in range(3, min(longest, end) + 1):
+        for size in range(3, min(LONGEST_WORD, end) + 1):
             for text in (lower, plain):
                 if place := rank.get(text[end - size : end]):
                     spelled = text is plain and lower[end - size : end] != plain[end - size : end]
@@ -92,7 +120,7 @@ def guess_power(value: str, words: Sequence[str] = WORDS) -> float:
     return least[-1]
 
 
-def find_credentials(text: str) -> list[tuple]:
+def find_credentials(text: str, ranks: Mapping[str, int] | None = None) -> list[tuple]:
     """All spans of ``text`` as (kind, start, end, value, score, base), by start and kind.
 
     The score is the value's guess power out of 20.  Base spans are reported
@@ -106,23 +134,24 @@ def find_credentials(text: str) -> list[tuple]:
     found += [("access", *m.span(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     found += [("hex", *m.span(), m[0]) for m in HEX.finditer(text)]
     covered = sorted((s[1], s[2]) for s in found)
-    out = [(*s, round(min(1.0, guess_power(s[3]) / 20), 3), True) for s in found]
+    out = [(*s, round(min(1.0, guess_power(s[3], ranks) / 20), 3), True) for s in found]
     k, reach = 0, 0
     for m in CONTEXT.finditer(text):
         while k < len(covered) and covered[k][0] < m.end():
             reach = max(reach, covered[k][1])
             k += 1
-        if reach > m.start() or len(m[1]) < MIN_CREDENTIAL or m[1].isalpha():
+        value = m[1].rstrip(CLOSING)
+        if reach > m.start() or len(value) < MIN_CREDENTIAL:
             continue
-        power = guess_power(m[1])
+        power = guess_power(value, ranks)
         if power >= MIN_GUESS_POWER:
-            out.append(("credential", *m.span(), m[1], round(min(1.0, power / 20), 3), False))
+            out.append(("credential", m.start(), m.start(1) + len(value), value, round(min(1.0, power / 20), 3), False))
     return sorted(out, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def credentials(docs: DataFrame) -> DataFrame:
     """doc_id and the spans of credentials of each row of ``docs``; null and empty texts have none."""
-    return find_spans(docs, find_credentials)
+    return find_spans(docs, partial(find_credentials, ranks=word_ranks()))
 
 
 def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
