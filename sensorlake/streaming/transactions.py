@@ -1,7 +1,9 @@
 """Shop transaction and event streams: trailing category windows, running statistics, fraud screening.
 
 Per-key state is held by ``applyInPandasWithState`` and bounded by event
-time: a category or customer keeps only the rows of its last 60 seconds.
+time: a category or customer keeps only the rows of its last 60 seconds.  The
+state is keyed by time bucket as well, so that no worker gathers all rows of a
+category or customer, however much of a table arrives at once.
 Each job has a batch twin built from built-in window functions over time
 buckets (``operators.sequence.trailing_time_frame``), used to check the stream
 and to recompute history at scale.
@@ -24,6 +26,8 @@ from .runner import last_batch, read_batches, run_to_batches, scratch, table_str
 from ..session import with_scalars
 
 WINDOW_SECONDS = 60
+#: Width of the time buckets that a category's and a customer's rows are cut into.
+CATEGORY_BUCKET, CUSTOMER_BUCKET = 3600, 86400
 FRAUD_AMOUNT = 1000.0
 HIGH_VALUE = 500.0
 VELOCITY_COUNT = 3
@@ -70,47 +74,63 @@ def _restore(state: GroupState):
     return np.array([], dtype="int64"), np.array([], dtype="float64")
 
 
-def _keep_recent(state: GroupState, times: np.ndarray, amounts: np.ndarray, width: int) -> None:
-    """Keep only rows within ``width`` of the newest time seen; expire the key after that in event time."""
-    if len(times) == 0:
-        return
-    newest = int(times.max())
-    keep = times >= newest - width
+def _bucketed(stream: DataFrame, key: str, seconds: int):
+    """Rows grouped by ``key`` and time bucket.
+
+    A row of a bucket's last 60 seconds also goes to the next bucket, where it
+    is not ``own`` and only counts in the windows of others.
+    """
+    rows = stream.select("transaction_id", key, "purchased_at", "total_amount").withWatermark(
+        "purchased_at", f"{WINDOW_SECONDS} seconds"
+    )
+
+    def bucket(later: int):
+        return F.floor((F.unix_micros("purchased_at") + later * _US) / (seconds * _US))
+
+    placed = rows.withColumn("bucket", F.explode(F.array_distinct(F.array(bucket(0), bucket(WINDOW_SECONDS)))))
+    return placed.withColumn("own", F.col("bucket").eqNullSafe(bucket(0))).groupBy(key, "bucket")
+
+
+def _own_windows(key, pdfs: Iterator[pd.DataFrame], state: GroupState, seconds: int):
+    """The bucket's own new rows, with count, sum and non-null count of the 60 seconds up to each."""
+    batch = pd.concat(list(pdfs), ignore_index=True)
+    old_t, old_a = _restore(state)
+    times = np.concatenate([old_t, _micros(batch["purchased_at"])])
+    amounts = np.concatenate([old_a, batch["total_amount"].to_numpy(dtype="float64")])
+    own = batch[batch["own"].astype(bool)].reset_index(drop=True)
+    windows = _trailing_counts(times, amounts, _micros(own["purchased_at"]), WINDOW_SECONDS * _US)
+    # rows to come are newer than the watermark, and the bucket ends when the watermark has passed it
+    watermark = state.getCurrentWatermarkMs()
+    keep = times >= watermark * 1000 - WINDOW_SECONDS * _US
     state.update(([int(t) for t in times[keep]], [None if np.isnan(a) else float(a) for a in amounts[keep]]))
-    # a key whose rows are all late would expire in the past, which Spark refuses
-    state.setTimeoutTimestamp(max(newest // 1000 + width // 1000, state.getCurrentWatermarkMs()) + 1)
+    end = 0 if pd.isna(key[1]) else (int(key[1]) + 1) * seconds * 1000
+    state.setTimeoutTimestamp(max(end, watermark) + 1)
+    return own, *windows
 
 
 def _trailing_category(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    old_t, old_a = _restore(state)
-    bt = _micros(batch["purchased_at"])
-    ba = batch["total_amount"].to_numpy(dtype="float64")
-    times, amounts = np.concatenate([old_t, bt]), np.concatenate([old_a, ba])
-    count, total, nonnull = _trailing_counts(times, amounts, bt, WINDOW_SECONDS * _US)
+    own, count, total, nonnull = _own_windows(key, pdfs, state, CATEGORY_BUCKET)
+    if own.empty:
+        return
     with np.errstate(invalid="ignore", divide="ignore"):
         mean = np.where(nonnull > 0, total / np.maximum(nonnull, 1), np.nan)
     yield pd.DataFrame(
         {
-            "transaction_id": batch["transaction_id"],
+            "transaction_id": own["transaction_id"],
             "product_category": key[0],
-            "purchased_at": batch["purchased_at"],
+            "purchased_at": own["purchased_at"],
             "window_count": count.astype("int64"),
             "window_sum": total,
             "window_mean": mean,
         }
     )
-    _keep_recent(state, times, amounts, WINDOW_SECONDS * _US)
 
 
 def trailing_category_query(stream: DataFrame) -> DataFrame:
-    rows = stream.select("transaction_id", "product_category", "purchased_at", "total_amount").withWatermark(
-        "purchased_at", f"{WINDOW_SECONDS} seconds"
-    )
-    return rows.groupBy("product_category").applyInPandasWithState(
+    return _bucketed(stream, "product_category", CATEGORY_BUCKET).applyInPandasWithState(
         _trailing_category, TRAILING_OUTPUT, TIMES_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
@@ -224,12 +244,10 @@ def _screen(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd
     if state.hasTimedOut:
         state.remove()
         return
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    old_t, old_a = _restore(state)
-    bt = _micros(batch["purchased_at"])
+    batch, count, _, _ = _own_windows(key, pdfs, state, CUSTOMER_BUCKET)
+    if batch.empty:
+        return
     amount = batch["total_amount"].to_numpy(dtype="float64")
-    times = np.concatenate([old_t, bt])
-    count, _, _ = _trailing_counts(times, np.concatenate([old_a, amount]), bt, WINDOW_SECONDS * _US)
     rules = {
         "high_amount": np.nan_to_num(amount, nan=-np.inf) > FRAUD_AMOUNT,
         "high_value": np.nan_to_num(amount, nan=-np.inf) > HIGH_VALUE,
@@ -250,14 +268,10 @@ def _screen(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd
             "rule": out["rule"],
         }
     )
-    _keep_recent(state, times, np.concatenate([old_a, amount]), WINDOW_SECONDS * _US)
 
 
 def fraud_query(stream: DataFrame) -> DataFrame:
-    rows = stream.select("transaction_id", "customer_id", "purchased_at", "total_amount").withWatermark(
-        "purchased_at", f"{WINDOW_SECONDS} seconds"
-    )
-    return rows.groupBy("customer_id").applyInPandasWithState(
+    return _bucketed(stream, "customer_id", CUSTOMER_BUCKET).applyInPandasWithState(
         _screen, FRAUD_OUTPUT, TIMES_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 

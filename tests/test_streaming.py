@@ -114,3 +114,22 @@ def test_device_windows_never_exceed_the_batch_windows(spark, data_root):
             same += 1
             assert (row.avg_temperature is None and t is None) or math.isclose(row.avg_temperature, t, rel_tol=1e-9)
     assert same >= 0.9 * len(exact)
+
+
+def test_no_state_gathers_all_rows_of_a_category_or_customer(spark, tmp_path):
+    """Made-up purchases of one customer in one category, 25 seconds apart over three days, in one micro-batch."""
+    start = dt.datetime(2025, 3, 1)
+    rows = [(f"T{i}", "Books", start + dt.timedelta(seconds=25 * i), float(i % 1200), 7) for i in range(3 * 3456)]
+    made = spark.createDataFrame(rows, SCHEMA + ", customer_id bigint")
+    made.coalesce(1).write.parquet(str(tmp_path / "in"))
+    for name, query, batch, buckets in (
+        ("category", transactions.trailing_category_query, transactions.trailing_category_batch, 72),
+        ("customer", transactions.fraud_query, transactions.fraud_batch, 3),
+    ):
+        stream = runner.folder_stream(spark, str(tmp_path / "in"), made.schema)
+        run = runner.run_to_batches(query(stream), str(tmp_path / name), str(tmp_path / f"{name}-checkpoint"))
+        assert max(p.stateOperators[0].numRowsUpdated for p in run.recentProgress) >= buckets
+        got, want = spark.read.parquet(str(tmp_path / name)).drop("batch_id"), batch(made)
+        if "rule" in got.columns:
+            got = got.where("rule is not null")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
