@@ -57,11 +57,11 @@ class LetterTriples:
         self.letters = np.concatenate([[0], letters]).astype(np.uint32)
         middle = np.flatnonzero(symbols[1:-1]) + 1
         triple = (symbols[middle - 1] * self.size + symbols[middle]) * self.size + symbols[middle + 1]
-        keyed = np.sort((row[middle].astype(np.uint64) << np.uint64(40)) | triple.astype(np.uint64))
-        heads = np.flatnonzero(np.concatenate([[True], keyed[1:] != keyed[:-1]])) if len(keyed) else np.zeros(0, np.int64)
-        self.count = np.diff(np.append(heads, len(keyed))).astype(np.float64)
-        self.row = (keyed[heads] >> np.uint64(40)).astype(np.int64)
-        self.distinct, self.triple = np.unique(keyed[heads] & np.uint64((1 << 40) - 1), return_inverse=True)
+        # numbered first, so that texts with very many different letters leave room for the row
+        self.distinct, number = np.unique(triple, return_inverse=True)
+        keyed, count = np.unique(row[middle] * max(len(self.distinct), 1) + number, return_counts=True)
+        self.row, self.triple = np.divmod(keyed, max(len(self.distinct), 1))
+        self.count = count.astype(np.float64)
         #: Length of each text's vector, as random vectors are all but orthogonal.
         self.length = np.sqrt(np.bincount(self.row, self.count**2, minlength=self.rows) * DIMENSIONS)
 
@@ -70,7 +70,7 @@ class LetterTriples:
         vectors = letter_vectors(self.letters)
         first, second = np.roll(vectors, 2, axis=1), np.roll(vectors, 1, axis=1)
         for start in range(0, len(self.distinct), BLOCK):
-            part = self.distinct[start : start + BLOCK].astype(np.int64)
+            part = self.distinct[start : start + BLOCK]
             a, b, c = part // self.size**2, part // self.size % self.size, part % self.size
             yield slice(start, start + len(part)), (first[a] * second[b] * vectors[c]).astype(np.float32)
 
@@ -87,6 +87,7 @@ def learn_profiles(texts: DataFrame) -> pd.DataFrame:
     vector per task and language is moved.  The number of languages bounds
     what is returned.
     """
+    ship_package(texts.sparkSession)
 
     def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -119,7 +120,8 @@ def identify(docs: DataFrame, profiles: pd.DataFrame) -> DataFrame:
     """doc_id, ``lang_pred`` and ``score`` (cosine, at least 0) of each row of ``docs``.
 
     Texts without a letter, and all texts if nothing was learned, are ``und``
-    with score 0.  Equal cosines go to the first language by name.
+    with score 0.  Equal cosines go to the first language by name.  Texts of
+    any length count whole, and repeated rows each get their row.
     """
     ship_package(docs.sparkSession)
     names, matrix = list(profiles.index), profiles.to_numpy(np.float32).reshape(len(profiles), DIMENSIONS)
