@@ -62,8 +62,8 @@ def curve_position(a: pd.Series, b: pd.Series, c: pd.Series) -> pd.Series:
     return pd.Series(hilbert_index(np.stack([a, b, c], axis=1), BITS))
 
 
-def cell_starts(values: DataFrame, column: str) -> list:
-    """The smallest value of each cell, in order: cells share the distinct values evenly.
+def cell_starts(values: DataFrame, column: str) -> list[tuple]:
+    """(smallest value, number) of each cell in use, in order: distinct values are spread evenly over all cells.
 
     At most 2 ** BITS values reach the driver.
     """
@@ -73,15 +73,16 @@ def cell_starts(values: DataFrame, column: str) -> list:
         return []
     ranked = global_position(distinct, [column], "_rank")
     cell = F.floor(F.col("_rank") * (1 << BITS) / n)
-    return sorted(r[0] for r in ranked.groupBy(cell.alias("_cell")).agg(F.min(column)).select(f"min({column})").collect())
+    return sorted(map(tuple, ranked.groupBy(cell.alias("_cell")).agg(F.min(column).alias("_start")).select("_start", "_cell").collect()))
 
 
-def cell_of(column: Column, starts: list) -> Column:
+def cell_of(column: Column, starts: list[tuple]) -> Column:
     """Number of the cell that a value lies in; null goes to the first."""
     if not starts:
         return F.lit(0)
-    held = F.filter(F.array(*map(F.lit, starts)), lambda s: s <= column)
-    return F.coalesce(F.greatest(F.size(held) - 1, F.lit(0)), F.lit(0))
+    held = F.filter(F.array(*(F.lit(s) for s, _ in starts)), lambda s: s <= column)
+    numbers = F.array(*(F.lit(int(n)) for _, n in starts))
+    return F.coalesce(F.get(numbers, F.size(held) - 1), F.lit(0))
 
 
 def place_on_curve(rows: DataFrame) -> DataFrame:
