@@ -104,17 +104,19 @@ def impact_lists(counts: DataFrame, terms: DataFrame) -> DataFrame:
 
 def score_rows(lists: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query, row_id, score) of the rows that may be among the ``k`` best of each query (query, term); theirs is exact."""
-    tops = lists.groupBy("term").agg(F.max("impact").alias("top"))
+    tops = lists.groupBy("term").agg(F.max("impact").alias("top"), F.min("impact").alias("bottom"))
     asked = cut_lineage(queries.join(tops, "term"))
     # how far each query has read, and whether a row not met so far can still be among its best
-    depth = asked.groupBy("query").agg((F.max("top") + 1).alias("above"), F.count("*").alias("terms"), F.lit(0).cast("bigint").alias("kth"))
+    depth = asked.groupBy("query").agg(
+        (F.max("top") + 1).alias("above"), F.min("bottom").alias("bottom"), F.count("*").alias("terms"), F.lit(0).cast("bigint").alias("kth")
+    )
     depth = cut_lineage(depth.withColumn("growing", F.lit(True)))
     by_low = Window.partitionBy("query").orderBy(F.desc("low"))
 
     state = lists.sparkSession.createDataFrame([], "query bigint, row_id bigint, low bigint, met bigint")
     while not depth.where("growing").isEmpty():
         # reading down to kth / terms is always deep enough to stop
-        to = F.greatest(F.expr(f"above div {STRETCH}"), F.expr("kth div terms"), F.lit(1))
+        to = F.greatest(F.expr(f"above div {STRETCH}"), F.expr("kth div terms"), "bottom")
         depth = depth.withColumn("below", F.when(F.col("growing"), F.least("above", to)).otherwise(F.col("above")))
         stretch = small_side(cut_lineage(asked.join(depth, "query").where("growing").select("query", "term", "above", "below")))
         span = stretch.agg(F.min("below").alias("low"), F.max("above").alias("high")).first()
@@ -131,15 +133,15 @@ def score_rows(lists: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         rest = asked.join(depth, "query").groupBy("query").agg(F.sum(F.least("top", F.col("below") - 1)).alias("rest"))
         depth = cut_lineage(
             depth.drop("rest").join(rest, "query").join(kth, "query", "left")
-            .select("query", F.col("below").alias("above"), "terms", F.coalesce("reached", F.lit(0)).alias("kth"), "rest")
-            .withColumn("growing", (F.col("above") > 1) & (F.col("rest") >= F.col("kth")))
+            .select("query", F.col("below").alias("above"), "bottom", "terms", F.coalesce("reached", F.lit(0)).alias("kth"), "rest")
+            .withColumn("growing", (F.col("above") > F.col("bottom")) & (F.col("rest") >= F.col("kth")))
         )
         bounds = small_side(depth.select("query", "kth", "rest", F.col("above").alias("reach")))
         # every term met so far had at least ``reach`` left in ``rest``
         state = state.join(bounds, "query").where("low + rest - met * (reach - 1) >= kth").select("query", "row_id", "low", "met")
 
     followed = cut_lineage(state.join(small_side(depth.select("query", "above")), "query"))
-    unread = followed.where("above > 1").join(lists, "row_id").where("impact < above").select("query", "term", "row_id", "impact")
+    unread = followed.join(lists, "row_id").where("impact < above").select("query", "term", "row_id", "impact")
     unread = unread.join(small_side(queries), ["query", "term"])
     scores = followed.select("query", "row_id", F.col("low").alias("score")).union(unread.select("query", "row_id", "impact"))
     return scores.groupBy("query", "row_id").agg(F.sum("score").alias("score"))
