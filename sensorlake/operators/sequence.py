@@ -200,11 +200,19 @@ def _carry_next(pos: DataFrame, key: str, value_cols: Sequence[str], bucketed: b
 
 
 def forward_fill(
-    df: DataFrame, cols: Sequence[str], key: str, order: Sequence[str], plan: Plan | None = None
+    df: DataFrame, cols: Sequence[str], key: str, order: Sequence[str], plan: Plan | None = None, limit: int | None = None
 ) -> DataFrame:
-    """A null takes the nearest earlier non-null value of the same key; leading nulls stay."""
+    """A null takes the nearest earlier non-null value of the same key; leading nulls stay.
+
+    With ``limit``, only the first so many nulls of each run are filled.
+    """
     plan = plan or Plan()
     pos, bucketed = with_positions(df, key, order, plan)
+    if limit is not None:
+        valued = {f"_pv_{c}": F.when(F.col(c).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(c).alias("v"))) for c in cols}
+        out = _carry_last(pos.withColumns(valued), key, list(valued), bucketed)
+        near = {c: F.when(F.col("_pos") - F.col(f"_last__pv_{c}")["p"] <= limit, F.col(f"_last__pv_{c}")["v"]) for c in cols}
+        return out.withColumns({c: F.coalesce(F.col(c), near[c]) for c in cols}).select(*df.columns)
     out = _carry_last(pos, key, cols, bucketed)
     out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"_last_{c}")) for c in cols})
     return out.select(*df.columns)
@@ -269,6 +277,22 @@ def repeat_runs(
     )
 
 
+def unchanged_spans(
+    df: DataFrame, cols: Sequence[str], key: str, order: Sequence[str], plan: Plan | None = None
+) -> DataFrame:
+    """The first row of every unbroken run of rows that agree in ``cols`` (nulls equal), with ``span_rows``."""
+    plan = plan or Plan()
+    pos, bucketed = with_positions(df, key, order, plan)
+    state = F.struct(*cols)
+    before = F.lag(state).over(Window.partitionBy(key, "_b").orderBy("_pos"))
+    framed = _with_halo(pos, 1, 0, plan, bucketed).withColumn("_new", (F.col("_pos") == 0) | ~state.eqNullSafe(before))
+    starts = framed.where("_home and _new")
+    rows = pos.groupBy(key).agg((F.max("_pos") + 1).alias("_rows"))
+    following = F.lead("_pos").over(Window.partitionBy(key).orderBy("_pos"))
+    spans = starts.withColumn("_next", following).join(rows, key)
+    return spans.withColumn("span_rows", F.coalesce("_next", "_rows") - F.col("_pos")).select(*df.columns, "span_rows")
+
+
 def trailing_mean(col: str, n: int):
     """Mean of non-null values in the last ``n`` rows (helper for ``row_frame``)."""
     return lambda w: F.avg(col).over(w)

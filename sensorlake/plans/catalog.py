@@ -11,10 +11,11 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators import sequence
 from ..operators.sequence import global_row_number
 from ..session import work_path
 from ..sources.io import current_version, switch_version
@@ -333,3 +334,52 @@ def players_from(products: DataFrame, k: int = 10) -> DataFrame:
     with_players = products.where(F.col("player_count").isNotNull())
     order = [F.col("player_count").desc(), F.col("app_id")]
     return rank_rows(with_players.orderBy(*order).limit(k), order).select("rank", "app_id", "name", "player_count")
+
+
+# --- history and publishing details ---------------------------------------------
+
+PRICE = ["currency", "price_initial", "price_final", "discount_percent"]
+
+
+def price_periods(prices: DataFrame, plan: sequence.Plan | None = None) -> DataFrame:
+    """Periods of unbroken equal prices from polls (app_id, fetched_at, response_id and ``PRICE``).
+
+    A price that returns later opens a new period.
+    """
+    starts = sequence.unchanged_spans(prices, PRICE, "app_id", ["fetched_at", "response_id"], plan)
+    in_order = Window.partitionBy("app_id").orderBy("fetched_at", "response_id")
+    return starts.select(
+        "app_id",
+        F.row_number().over(in_order).alias("period"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"),
+        *PRICE,
+        F.col("span_rows").alias("polls"),
+    )
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Price history of every product, from its successful polls."""
+    polls = flatten_details(successful_details(responses(spark, folder)))
+    return price_periods(polls.select("app_id", "fetched_at", "response_id", *PRICE))
+
+
+def product_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommendations, studios, artwork, release state, extra content and poll time of each current product."""
+    d = F.col("_e.data")
+    no_names = F.array().cast("array<string>")
+    polls = successful_details(responses(spark, folder)).select(
+        "app_id",
+        F.struct("fetched_at", "response_id").alias("polled"),
+        F.struct(
+            F.coalesce(d["recommendations"]["total"].try_cast("bigint"), F.lit(0)).alias("total_recommendations"),
+            F.coalesce(F.size(d["dlc"]) > 0, F.lit(False)).alias("has_dlc"),
+            F.coalesce(d["release_date"]["coming_soon"], F.lit(False)).alias("is_coming_soon"),
+            F.coalesce(d["header_image"], F.lit("")).alias("header_image"),
+            F.coalesce(d["developers"], no_names).alias("developers"),
+            F.coalesce(d["publishers"], no_names).alias("publishers"),
+            F.col("fetched_at").alias("event_time"),
+            F.unix_millis("fetched_at").alias("timestamp"),
+        ).alias("details"),
+    )
+    return polls.groupBy("app_id").agg(F.max_by("details", "polled").alias("details")).select("app_id", "details.*")

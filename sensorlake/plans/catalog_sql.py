@@ -88,3 +88,41 @@ v AS (SELECT response_id, position,
       FROM i)
 SELECT * FROM v WHERE app_id IS NOT NULL AND name IS NOT NULL AND name <> ''
 """
+
+# Successful product polls with the body's data as ``d``.
+_POLLS = """
+SELECT response_id, app_id, fetched_at, json_extract(e, '$.data') AS d
+FROM (SELECT *, json_extract(body, '$."' || CAST(app_id AS VARCHAR) || '"') AS e
+      FROM store_responses WHERE endpoint = 'appdetails' AND http_status = 200 AND json_valid(body))
+WHERE CAST(json_extract(e, '$.success') AS BOOLEAN)
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH p AS (
+  SELECT app_id, fetched_at, response_id, coalesce(json_extract_string(d, '$.price_overview.currency'), 'USD') AS currency,
+         coalesce(TRY_CAST(json_extract_string(d, '$.price_overview.initial') AS DOUBLE), 0) / 100 AS price_initial,
+         coalesce(TRY_CAST(json_extract_string(d, '$.price_overview.final') AS DOUBLE), 0) / 100 AS price_final,
+         coalesce(TRY_CAST(json_extract_string(d, '$.price_overview.discount_percent') AS INTEGER), 0) AS discount_percent
+  FROM ({_POLLS})),
+c AS (SELECT *, CASE WHEN (currency, price_initial, price_final, discount_percent) IS DISTINCT FROM
+                          lag((currency, price_initial, price_final, discount_percent)) OVER w THEN 1 ELSE 0 END AS begins
+      FROM p WINDOW w AS (PARTITION BY app_id ORDER BY fetched_at, response_id)),
+n AS (SELECT *, sum(begins) OVER (PARTITION BY app_id ORDER BY fetched_at, response_id ROWS UNBOUNDED PRECEDING) AS period FROM c),
+g AS (SELECT app_id, period, min(fetched_at) AS valid_from, min(currency) AS currency, min(price_initial) AS price_initial,
+             min(price_final) AS price_final, min(discount_percent) AS discount_percent, count(*) AS polls FROM n GROUP BY 1, 2)
+SELECT app_id, CAST(period AS INTEGER) AS period, valid_from, lead(valid_from) OVER (PARTITION BY app_id ORDER BY period) AS valid_to,
+       currency, price_initial, price_final, discount_percent, polls
+FROM g
+"""
+
+PRODUCT_DETAILS_SQL = f"""
+WITH l AS (SELECT * FROM ({_POLLS}) QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY fetched_at DESC, response_id DESC) = 1)
+SELECT app_id, coalesce(TRY_CAST(json_extract_string(d, '$.recommendations.total') AS BIGINT), 0) AS total_recommendations,
+       coalesce(json_array_length(json_extract(d, '$.dlc')), 0) > 0 AS has_dlc,
+       coalesce(TRY_CAST(json_extract_string(d, '$.release_date.coming_soon') AS BOOLEAN), false) AS is_coming_soon,
+       coalesce(json_extract_string(d, '$.header_image'), '') AS header_image,
+       coalesce(CAST(json_extract_string(d, '$.developers[*]') AS VARCHAR[]), []) AS developers,
+       coalesce(CAST(json_extract_string(d, '$.publishers[*]') AS VARCHAR[]), []) AS publishers,
+       fetched_at AS event_time, epoch_ms(fetched_at) AS timestamp
+FROM l
+"""

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import parse_access_log, with_parsed_log
+from ..operators.spells import label_spells, slot_of
+from ..session import cut_lineage, with_scalars
 from ..tables import read_table
-from ..session import with_scalars
+
+#: A visitor's session ends after this many seconds without a request.
+SESSION_PAUSE = 1800
 
 
 def parsed_access_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +49,34 @@ def access_log_breakdown(spark: SparkSession, folder: str, top_urls: int = 5) ->
     # Top URLs by a limit (partial top-k per task), not a window over every distinct URL.
     urls = counts.where(F.col("dimension") == "url").orderBy(F.col("requests").desc(), F.col("value")).limit(top_urls)
     return counts.where(F.col("dimension") != "url").unionByName(urls)
+
+
+def visitor_sessions(requests: DataFrame, pause_seconds: int = SESSION_PAUSE) -> DataFrame:
+    """Requests of each address grouped into sessions, which end after a pause of more than ``pause_seconds``.
+
+    The order of the rows does not matter, and sessions have no greatest length.
+    """
+    slot = slot_of("request_time", pause_seconds).alias("slot")
+    by_url = cut_lineage(
+        requests.groupBy("ip", slot, "url").agg(
+            F.min("request_time").alias("first_at"),
+            F.max("request_time").alias("last_at"),
+            F.count("*").alias("requests"),
+            F.count_if(F.col("status") >= 400).alias("errors"),
+            F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"),
+        )
+    )
+    slots = by_url.groupBy("ip", "slot").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    sessions = label_spells(slots, "ip", pause_seconds).select("ip", "slot", "spell_start")
+    totals = {c: F.sum(c).alias(c) for c in ("requests", "errors", "bytes")}
+    pages = by_url.join(sessions, ["ip", "slot"]).groupBy("ip", F.col("spell_start").alias("session_start"), "url").agg(
+        F.max("last_at").alias("last_at"), *totals.values()
+    )
+    return pages.groupBy("ip", "session_start").agg(
+        F.max("last_at").alias("session_end"), totals["requests"], totals["errors"], F.count("url").alias("urls"), totals["bytes"]
+    )
+
+
+def web_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of all visitors of the web server."""
+    return visitor_sessions(parsed_access_log(spark, folder))

@@ -28,3 +28,13 @@ SELECT count(*) AS requests, count(DISTINCT ip) AS distinct_ips,
        (SELECT count(*) FROM access_log) - count(*) AS parse_errors
 FROM p
 """
+
+WEB_SESSIONS_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER () AS line FROM ({PARSED_ACCESS_LOG_SQL})),
+n AS (SELECT *, CASE WHEN request_time - lag(request_time) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+      FROM p WINDOW w AS (PARTITION BY ip ORDER BY request_time, line)),
+s AS (SELECT *, sum(begins) OVER (PARTITION BY ip ORDER BY request_time, line ROWS UNBOUNDED PRECEDING) AS session FROM n)
+SELECT ip, min(request_time) AS session_start, max(request_time) AS session_end, count(*) AS requests,
+       count(*) FILTER (WHERE status >= 400) AS errors, count(DISTINCT url) AS urls, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes
+FROM s GROUP BY ip, session
+"""

@@ -37,6 +37,16 @@ def read_json_records(spark: SparkSession, path: str, field: str | None = None,
     return df
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; an unreadable one raises."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def union_sources(*dfs: DataFrame | None) -> DataFrame:
     """Concatenate by column name, keeping duplicates; absent sources are skipped."""
     present = [d for d in dfs if d is not None]

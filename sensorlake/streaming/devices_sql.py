@@ -41,3 +41,8 @@ SELECT *, list_filter([CASE WHEN avg_temperature > 30 THEN 'high_temperature' EN
                        CASE WHEN avg_temperature < 20 THEN 'low_temperature' END], lambda x: x IS NOT NULL) AS alerts
 FROM a
 """
+
+DEVICE_TOPIC_INGEST_SQL = f"""
+SELECT d.*, json_extract_string(s.value, '$.status') AS status, json_extract_string(s.value, '$.location') AS location
+FROM ({DECODED_MESSAGES}) d JOIN (SELECT DISTINCT "partition", "offset", value FROM device_stream) s USING ("partition", "offset")
+"""
