@@ -7,7 +7,7 @@ one row per ``reading_id``, NaN measures turned into nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import (
@@ -30,7 +30,7 @@ from ..functions import (
 from ..operators import sequence
 from ..operators.cleaning import drop_redeliveries, fill_group_mean, first_copy
 from ..operators.quantiles import approx_percentiles, exact_medians, exact_percentiles
-from ..session import small_side, with_scalars
+from ..session import small_side, with_scalars, work_path
 from ..tables import read_table
 
 READING_COLUMNS = (
@@ -79,16 +79,22 @@ def readings(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 # --- cleaning -------------------------------------------------------------
 
 
-def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalize text fields, then collapse repeated deliveries to the earliest arrival."""
-    return drop_redeliveries(normalize_readings(raw_readings(spark, folder)), "received_at")
+def write_distinct_readings(raw: DataFrame, root: str) -> DataFrame:
+    """Write each reading once, as first delivered, to ``root``/readings and how many rows that removed to ``root``/report."""
+    spark = raw.sparkSession
+    taken = Observation("rows read")
+    counted = raw.observe(taken, F.count(F.lit(1)).alias("n"))
+    drop_redeliveries(normalize_readings(counted), "received_at").write.parquet(f"{root}/readings")
+    clean = spark.read.parquet(f"{root}/readings")
+    rows_in, rows_out = taken.get["n"], clean.count()
+    report = spark.createDataFrame([(rows_in, rows_out, rows_in - rows_out)], "rows_in bigint, rows_out bigint, rows_removed bigint")
+    report.coalesce(1).write.parquet(f"{root}/report")
+    return clean
 
 
-def dedupe_report(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The deduplicated readings and a one-row count of removed rows."""
-    clean = drop_redeliveries(normalize_readings(raw), "received_at")
-    report = raw.agg(F.count("*").alias("rows_in")).transform(with_scalars, clean.agg(F.count("*").alias("rows_out"))).withColumn("rows_removed", F.col("rows_in") - F.col("rows_out"))
-    return clean, report
+def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalize text fields, then collapse repeated deliveries to the earliest arrival."""
+    return write_distinct_readings(raw_readings(spark, folder), work_path(spark, "distinct-readings"))
 
 
 def forward_fill_readings(spark: SparkSession, folder: str, plan: sequence.Plan | None = None) -> DataFrame:

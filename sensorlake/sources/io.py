@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -125,7 +126,10 @@ def read_latest_export(spark: SparkSession, root: str, fmt: str = "parquet", sch
 
 
 def write_snapshot(df: DataFrame, path: str, order: Sequence[str], limit: int | None, updated_at: int) -> str:
-    """Replace the snapshot folder ``path``: ordered records and a one-row header.
+    """Replace the snapshot at ``path``: ordered records and a one-row header.
+
+    Returns the new version's folder, which ``current_version`` gives to
+    readers; they find the version before until it is complete.
 
     ``records`` holds JSON lines in ``order`` across part files (only the
     first ``limit`` when given); ``header`` holds the update time in epoch
@@ -134,11 +138,12 @@ def write_snapshot(df: DataFrame, path: str, order: Sequence[str], limit: int |
     rows = df.orderBy(*order)
     if limit:
         rows = rows.limit(limit)
-    rows.write.mode("overwrite").json(f"{path}/records")
-    written = df.sparkSession.read.schema(rows.schema).json(f"{path}/records")
-    header = written.agg(F.lit(updated_at).alias("updated_at"), F.count("*").alias("count"))
-    header.write.mode("overwrite").json(f"{path}/header")
-    return path
+    version = f"{path.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    rows.write.json(f"{version}/records")
+    written = df.sparkSession.read.schema(rows.schema).json(f"{version}/records")
+    written.agg(F.lit(updated_at).alias("updated_at"), F.count("*").alias("count")).write.json(f"{version}/header")
+    switch_version(df.sparkSession, path, version)
+    return version
 
 
 def switch_version(spark: SparkSession, root: str, version: str) -> None:

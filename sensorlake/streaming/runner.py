@@ -11,12 +11,15 @@ where it stopped.
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.listener import StreamingQueryListener
 
 from ..session import ensure_utc, ship_package, work_path
 from ..tables import table_path
@@ -62,28 +65,72 @@ def run_to_batches(
     on_batch: Callable[[DataFrame, int], None] | None = None,
     trigger: dict | None = None,
     query_name: str | None = None,
+    partition_by: str | None = None,
+    wait: bool = True,
 ):
     """Run ``stream`` until the available input is consumed; each batch goes to ``out/batch_id=N``.
 
-    Returns the finished ``StreamingQuery`` (its progress reports late-row drops).
+    With ``partition_by``, folders are by that column first, and a batch that
+    runs again replaces only its own rows in them.  Returns the finished
+    ``StreamingQuery``, or the running one without ``wait``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        if on_batch is not None:
+            batch = batch.persist()  # used twice
+        if partition_by:
+            rows = batch.withColumn("batch_id", F.lit(batch_id)).write.partitionBy(partition_by, "batch_id")
+            rows.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out)
+        else:
+            batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         if on_batch is not None:
             on_batch(batch, batch_id)
+            batch.unpersist()
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     query = writer.start()
+    if not wait:
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
 
 
+class LateRows(StreamingQueryListener):
+    """Counts the rows that each query drops behind its watermark, over all of its batches.
+
+    A query itself remembers only its most recent progress reports.
+    """
+
+    def __init__(self) -> None:
+        self.dropped: Counter[str] = Counter()
+        self._ended: dict[str, threading.Event] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self._ended.setdefault(str(event.runId), threading.Event())
+
+    def onQueryProgress(self, event) -> None:
+        late = (op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+        self.dropped[str(event.progress.runId)] += sum(late)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended.setdefault(str(event.runId), threading.Event()).set()
+
+    def of(self, query, seconds: float = 60) -> int:
+        """Rows dropped by a query that has ended; its last reports may take a moment."""
+        run = str(query.runId)
+        if not self._ended.setdefault(run, threading.Event()).wait(seconds):
+            raise TimeoutError(f"no final report of query {run}")
+        return self.dropped[run]
+
+
 def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
     """All written micro-batch outputs with their ``batch_id`` (empty when no batch ran).
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.sequence import trailing_time_frame
+from ..sources.io import read_if_present
 from ..tables import read_table
 from .runner import last_batch, read_batches, run_to_batches, scratch, table_stream
 from ..session import with_scalars
@@ -294,25 +295,41 @@ def fraud_batch(tx: DataFrame) -> DataFrame:
     )
 
 
-def fraud_metrics(screened: DataFrame) -> DataFrame:
-    """Running totals from screened rows: events, fraud alerts, high-value sales and fraud rate."""
-    events = F.count_if(F.col("rule").isNull())
-    fraud = F.count_if(F.col("rule").isin("high_amount", "velocity"))
+def fraud_counts(screened: DataFrame) -> DataFrame:
+    """Events, fraud alerts and high-value sales among screened rows."""
     return screened.agg(
-        events.alias("events"),
-        fraud.alias("fraud_alerts"),
+        F.count_if(F.col("rule").isNull()).alias("events"),
+        F.count_if(F.col("rule").isin("high_amount", "velocity")).alias("fraud_alerts"),
         F.count_if(F.col("rule") == "high_value").alias("high_value"),
-        F.try_divide(fraud, events).alias("fraud_rate"),
     )
 
 
-def transaction_fraud_stream(spark: SparkSession, folder: str) -> DataFrame:
-    out, chk = scratch(spark, "fraud")
-    run_to_batches(fraud_query(table_stream(spark, folder, "shop_transactions")), out, chk)
-    screened = read_batches(spark, out, FRAUD_OUTPUT).drop("batch_id")
+def run_fraud_screening(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Screen all new transactions; returns every row and rule it met so far.
+
+    ``root``/totals has, after each batch N, the totals since the first one in
+    its folder batch_id=N, with the share of events that raised a fraud alert.
+    """
+
+    def add_up(batch: DataFrame, batch_id: int) -> None:
+        counts = fraud_counts(batch)
+        before = read_if_present(spark, f"{root}/totals/batch_id={batch_id - 1}")
+        if before is not None:
+            counts = counts.union(before.select(*counts.columns))
+        totals = counts.agg(*(F.sum(c).alias(c) for c in counts.columns))
+        totals = totals.withColumn("fraud_rate", F.try_divide("fraud_alerts", "events"))
+        totals.write.mode("overwrite").parquet(f"{root}/totals/batch_id={batch_id}")
+
+    run_to_batches(fraud_query(stream), f"{root}/screened", f"{root}/checkpoint", on_batch=add_up)
+    screened = read_batches(spark, f"{root}/screened", FRAUD_OUTPUT).drop("batch_id")
     return screened.where(F.col("rule").isNotNull())
 
 
+def transaction_fraud_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root, _ = scratch(spark, "fraud")
+    return run_fraud_screening(spark, table_stream(spark, folder, "shop_transactions"), root)
+
+
 # --- event type revenue ------------------------------------------------------------------------
 
 

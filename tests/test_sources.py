@@ -25,9 +25,11 @@ def test_snapshot_is_ordered_with_header(spark):
     top = io.write_snapshot(df, os.path.join(root, "top"), ["id"], 2, 1700000001)
     assert sorted(r.id for r in spark.read.schema(df.schema).json(f"{top}/records").collect()) == [1, 2]
     assert spark.read.json(f"{top}/header").first()["count"] == 2
-    # Replacing a snapshot leaves only the new content.
-    io.write_snapshot(df.where("id > 3"), os.path.join(root, "all"), ["id"], None, 1700000002)
-    assert spark.read.json(f"{path}/header").first()["count"] == 2
+    # Readers go to the new version once it is complete; the one before stays whole.
+    assert io.current_version(spark, os.path.join(root, "all")) == path
+    newer = io.write_snapshot(df.where("id > 3"), os.path.join(root, "all"), ["id"], None, 1700000002)
+    assert io.current_version(spark, os.path.join(root, "all")) == newer
+    assert [spark.read.json(f"{p}/header").first()["count"] for p in (path, newer)] == [5, 2]
 
 
 def test_latest_export_only(spark):
