@@ -39,8 +39,8 @@ PIECE_END[[*b".,;:!?\n\x0b\x0c\r"]] = True
 SEPARATOR = PIECE_END.copy()
 SEPARATOR[[9, 32]] = True
 
-#: Bytes of text, and groups of words, that are counted at once before the counts are shuffled.
-COUNTED_BYTES, COUNTED_GROUPS = 8_000_000, 2_000_000
+#: Groups of words that are counted at once before the counts are shuffled.
+COUNTED_GROUPS = 500_000
 #: Frequent groups are marked in a table of this many bits (8 MB).  Groups that
 #: share a bit with a frequent one are counted in vain, never lost.
 BITS = 1 << 26
@@ -61,7 +61,7 @@ def word_occurrences(part: pa.RecordBatch) -> tuple[Runs, np.ndarray, np.ndarray
     langs = part.column("lang").dictionary_encode()
     seeds = np.array([xxh64_intdigest(x) for x in langs.dictionary.to_pylist()], np.uint64)
     names = mix64(words.hashes() ^ seeds[langs.indices.to_numpy()][rows]).view(np.int64)
-    piece = np.cumsum(PIECE_END[words.data])[words.starts] if len(rows) else rows
+    piece = np.cumsum(PIECE_END[words.data], dtype=np.int32)[words.starts] if len(rows) else rows
     follows = np.zeros(len(rows), bool)
     follows[1:] = (np.diff(rows) == 0) & (np.diff(piece) == 0)
     return words, names, follows, rows
@@ -82,7 +82,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in row_slices(batch, limit=COUNTED_BYTES):
+            for part in row_slices(batch):
                 words, names, _, rows = word_occurrences(part)
                 found, chosen, n = np.unique(names, return_index=True, return_counts=True)
                 langs = part.column("lang")
@@ -110,7 +110,7 @@ def mark_frequent(groups: DataFrame) -> np.ndarray:
 
 def _keep(names: np.ndarray, follows: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The marked occurrences; one follows another only if none between them was dropped."""
-    cells = names.view(np.uint64) & np.uint64(BITS - 1)
+    cells = names.view(np.uint64) & np.uint64(64 * len(marked) - 1)
     at = np.flatnonzero(marked[cells >> np.uint64(6)] >> (cells & np.uint64(63)) & np.uint64(1))
     follows = follows[at]
     follows[1:] &= np.diff(at) == 1
