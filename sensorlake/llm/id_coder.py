@@ -104,6 +104,19 @@ class _Model:
         return symbol, often, lower
 
 
+def rank_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, most frequent first, and each id's place among them.
+
+    Places take the ids' own stead in the coder: the more frequent an id, the
+    fewer bits its place has.  ``distinct[places]`` gives the ids back.
+    """
+    often = np.bincount(ids)
+    order = np.argsort(-often, kind="stable")[: np.count_nonzero(often)]
+    places = np.zeros(len(often), np.uint32)
+    places[order] = np.arange(len(order), dtype=np.uint32)
+    return order.astype(np.uint32), places[ids]
+
+
 def _block_sizes(n_ids: int) -> np.ndarray:
     """Every block is full but the last."""
     blocks = -(-n_ids // BLOCK_IDS)

@@ -1,8 +1,9 @@
 """Documents as compressed files of token ids, and back.
 
 Texts are encoded in the order of their doc_id, an end id is put after each,
-and segments of whole documents are coded with ``id_coder``.  The files are
-Parquet: one row per segment with the documents' ids and lengths, the blocks'
+and segments of whole documents are coded with ``id_coder``, which stands each
+id's place by frequency for the id.  The files are Parquet: one row per segment
+with the documents' ids and lengths, the token ids by frequency, the blocks'
 sizes and checksums, and the coded words.  Spark writes and reads them, so a
 lost task is done again and any store serves.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.documents import read_table
-from sensorlake.llm.id_coder import decode_ids, encode_ids
+from sensorlake.llm.id_coder import decode_ids, encode_ids, rank_ids
 from sensorlake.llm.words import Runs, row_slices, text_bytes
 from sensorlake.session import ship_package, work_path
 
@@ -142,15 +144,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_file)
-        names = ["doc_ids", "lengths", "block_words", "block_checks", "words"]
+        names = ["doc_ids", "lengths", "block_words", "block_checks", "ranked_ids", "words"]
         waiting: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 
         def segment() -> pa.RecordBatch:
             doc_ids = pa.concat_arrays([w[0] for w in waiting])
             lengths = np.concatenate([w[1] for w in waiting])
-            block_words, checks, words = encode_ids(np.concatenate([w[2] for w in waiting]))
+            ranked, places = rank_ids(np.concatenate([w[2] for w in waiting]))
+            block_words, checks, words = encode_ids(places)
             waiting.clear()
-            lists = [doc_ids, pa.array(lengths, pa.int64()), pa.array(block_words, pa.int64()), pa.array(checks, pa.int64())]
+            lists = [doc_ids, *(pa.array(x, pa.int64()) for x in (lengths, block_words, checks)), pa.array(ranked.view(np.int32))]
             return pa.RecordBatch.from_arrays(
                 [*(pa.ListArray.from_arrays(np.array([0, len(x)], np.int32), x) for x in lists), pa.array([words], pa.binary())], names
             )
@@ -167,17 +170,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     order = [F.col("doc_id"), F.xxhash64("text")]
     ranged = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     schema = (
-        f"doc_ids array<{doc_id}>, lengths array<bigint>, block_words array<bigint>, block_checks array<bigint>, words binary"
+        f"doc_ids array<{doc_id}>, lengths array<bigint>, block_words array<bigint>, block_checks array<bigint>,"
+        " ranked_ids array<int>, words binary"
     )
     segments = ranged.mapInArrow(coded, schema).withColumn("segment", F.monotonically_increasing_id())
     segments.write.option("compression", "none").parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
     """Each document's ids as written: doc_id, ``start`` (ids before it in its segment), ``ids`` (binary), segment.
 
     ``ids`` are little-endian unsigned 32-bit integers, the end id included.
-    A block that does not match its checksum fails the task.
+    With ``checksums``, their number and crc32 (n_tokens, ids_crc32) take their
+    place.  A block that does not match its checksum fails the task.
     """
     ship_package(spark)
     files = spark.read.parquet(path)
@@ -187,22 +192,23 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(len(batch)):
                 lengths, block_words, checks = (batch.column(c)[i].values.to_numpy() for c in ("lengths", "block_words", "block_checks"))
-                ids = decode_ids(int(lengths.sum()), block_words, checks, batch.column("words")[i].as_py())
+                places = decode_ids(int(lengths.sum()), block_words, checks, batch.column("words")[i].as_py())
+                ids = batch.column("ranked_ids")[i].values.to_numpy().take(places)
                 ends = np.cumsum(lengths)
-                raw = ids.tobytes()
-                offsets = pa.py_buffer(np.append(0, ends * 4).astype(np.int64))
+                raw = memoryview(ids.astype("<u4", copy=False)).cast("B")
                 n = len(lengths)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_ids")[i].values,
-                        pa.array(ends - lengths, pa.int64()),
-                        pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, offsets, pa.py_buffer(raw)]).cast(pa.binary()),
-                        pa.array(np.full(n, batch.column("segment")[i].as_py()), pa.int64()),
-                    ],
-                    names=["doc_id", "start", "ids", "segment"],
-                )
+                places = [pa.array(ends - lengths, pa.int64()), pa.array(np.full(n, batch.column("segment")[i].as_py()), pa.int64())]
+                if checksums:
+                    found = [crc32(raw[a:b]) for a, b in zip((ends - lengths) * 4, ends * 4)]
+                    held = [pa.array(lengths, pa.int64()), pa.array(found, pa.int64())]
+                else:
+                    offsets = pa.py_buffer(np.append(0, ends * 4).astype(np.int64))
+                    held = [pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, offsets, pa.py_buffer(raw)]).cast(pa.binary())]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_ids")[i].values, *places, *held], names=columns)
 
-    return files.mapInArrow(decoded, f"doc_id {doc_id}, start bigint, ids binary, segment bigint")
+    columns = ["doc_id", "start", "segment", *(["n_tokens", "ids_crc32"] if checksums else ["ids"])]
+    held = "n_tokens bigint, ids_crc32 bigint" if checksums else "ids binary"
+    return files.mapInArrow(decoded, f"doc_id {doc_id}, start bigint, segment bigint, {held}")
 
 
 def segment_starts(files: DataFrame) -> DataFrame:
@@ -228,9 +234,7 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = work_path(spark, "tokens")
     write_token_files(read_table(spark, folder, "documents"), path, tokenizer_file)
-    read = read_token_files(spark, path).select(
-        "doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"), "segment"
-    )
+    read = read_token_files(spark, path, checksums=True)
     return read.join(segment_starts(spark.read.parquet(path)), "segment").select(
         "doc_id", (F.col("start") + F.col("segment_start")).alias("start"), "n_tokens", "ids_crc32"
     )
