@@ -6,10 +6,14 @@ to null; features from the unfilled values (air-quality category, comfort);
 then each measure is filled forward per sensor, and what is still missing
 takes the mean of its cleaned location.  Summaries and the quality report
 read the processed rows, which are materialized once before the fan-out.
+``EtlConfig`` chooses the sources, steps, summaries and formats of a run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,10 +35,12 @@ from ..functions import (
 )
 from ..operators import sequence
 from ..operators.cleaning import fill_group_mean, first_copy
+from ..operators.quantiles import exact_percentiles
 from ..sources import io
 from ..tables import table_path
+from .quality import score_quality
 from .readings import ORDER
-from ..session import with_scalars, work_path
+from ..session import ensure_utc, with_scalars, work_path
 
 T_, H_, P_, AQI_ = MEASURES
 
@@ -65,13 +71,50 @@ PROCESSED_COLUMNS = (
 )
 
 
-def read_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(READING_SCHEMA).parquet(table_path(folder, "sensor_readings"))
+FORMATS = ("csv", "json", "parquet")
 
 
-def process_readings(raw: DataFrame, plan: sequence.Plan | None = None) -> DataFrame:
-    df = first_copy(raw.select(*READING_SCHEMA.fieldNames()), "reading_id", "received_at").drop("received_at")
-    df = df.withColumns(
+@dataclass(frozen=True)
+class EtlConfig:
+    """What a run reads, does and writes; made from settings by ``EtlConfig(**settings)``.
+
+    ``carry`` fills a gap from the sensor's last value, over at most
+    ``carry_limit`` readings (None: without end); ``location_mean`` fills what
+    is left.  ``features`` adds the time and derived columns to what is written.
+    """
+
+    sources: Sequence[str] = ("sensor_readings",)
+    distinct: bool = True
+    carry: bool = True
+    carry_limit: int | None = None
+    location_mean: bool = True
+    features: bool = True
+    summaries: Sequence[str] = ("hourly", "daily", "location")
+    formats: Sequence[str] = FORMATS
+    statistics: bool = True
+    preview_rows: int = 1000
+
+    def __post_init__(self) -> None:
+        for chosen, known in ((self.summaries, SUMMARIES), (self.formats, FORMATS)):
+            if unknown := set(chosen) - set(known):
+                raise ValueError(f"unknown: {sorted(unknown)}; known: {sorted(known)}")
+
+
+def read_raw(spark: SparkSession, folder: str, sources: Sequence[str] = ("sensor_readings",)) -> DataFrame:
+    """The readings of all ``sources`` in ``folder``; absent ones are skipped, and none at all is an error."""
+    ensure_utc(spark)
+    return io.union_sources(*(io.read_if_present(spark, table_path(folder, name), READING_SCHEMA) for name in sources))
+
+
+def process_readings(
+    raw: DataFrame, plan: sequence.Plan | None = None, config: EtlConfig | None = None, columns: Sequence[str] = PROCESSED_COLUMNS
+) -> DataFrame:
+    """One clean, gap-filled row per reading; only ``columns`` are carried through the fills."""
+    config = config or EtlConfig()
+    df = raw.select(*READING_SCHEMA.fieldNames())
+    if config.distinct:
+        df = first_copy(df, "reading_id", "received_at")
+    df = df.drop("received_at").withColumns(
         {
             **{c: null_if_nan(c) for c in MEASURES},
             "location": clean_location("location"),
@@ -84,18 +127,17 @@ def process_readings(raw: DataFrame, plan: sequence.Plan | None = None) -> DataF
             "comfort_index": comfort_index(T_, H_),
         }
     )
-    filled = sequence.forward_fill(df, MEASURES, "sensor_id", ORDER, sequence.sized_plan(raw, "sensor_id", plan))
-    filled = fill_group_mean(filled, MEASURES, "location")
-    return filled.select(*PROCESSED_COLUMNS)
-
-
-def processed_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return process_readings(read_raw(spark, folder))
+    df = df.select(*(c for c in PROCESSED_COLUMNS if c in {*columns, *ORDER, "sensor_id", "location", *MEASURES}))
+    if config.carry:
+        df = sequence.forward_fill(df, MEASURES, "sensor_id", ORDER, sequence.sized_plan(raw, "sensor_id", plan), config.carry_limit)
+    if config.location_mean:
+        df = fill_group_mean(df, MEASURES, "location")
+    return df.select(*columns)
 
 
 def sensor_etl(spark: SparkSession, folder: str) -> DataFrame:
     """The processed rows of a full run, as written beside its summaries, report, manifest and exports."""
-    run = run_sensor_etl(spark, folder, work_path(spark, "sensor-etl"))
+    run = run_sensor_etl(spark, folder, work_path(spark, "sensor-etl"), config=EtlConfig(statistics=False))
     return spark.read.parquet(run["processed"]).select(*PROCESSED_COLUMNS)
 
 
@@ -176,50 +218,137 @@ def summarize_locations(processed: DataFrame) -> DataFrame:
     )
 
 
+SUMMARIES = {"hourly": summarize_hourly, "daily": summarize_daily, "location": summarize_locations}
+SUMMARY_COLUMNS = ("recorded_at", "sensor_id", "location", *MEASURES)
+
+
 def hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summarize_hourly(processed_readings(spark, folder))
+    return summarize_hourly(process_readings(read_raw(spark, folder), columns=SUMMARY_COLUMNS))
 
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summarize_daily(processed_readings(spark, folder))
+    return summarize_daily(process_readings(read_raw(spark, folder), columns=SUMMARY_COLUMNS))
 
 
 def location_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return summarize_locations(processed_readings(spark, folder))
+    return summarize_locations(process_readings(read_raw(spark, folder), columns=(*SUMMARY_COLUMNS, "comfort_index")))
 
 
 def quality_report(df: DataFrame) -> DataFrame:
-    """Long-form quality metrics: completeness, uniqueness and range validity per measure."""
+    """Long-form quality metrics: completeness and range validity per measure; null without rows."""
     cells = len(df.columns)
     filled = sum((F.count(c) for c in df.columns[1:]), F.count(df.columns[0]))
-    rows = [F.struct(F.lit("completeness_pct").alias("metric"), (filled * 100.0 / (F.count("*") * cells)).alias("value"))]
+    rows = [F.struct(F.lit("completeness_pct").alias("metric"), F.try_divide(filled * 100.0, F.count("*") * cells).alias("value"))]
     for c, (lo, hi) in VALID_RANGES.items():
-        rows.append(F.struct(F.lit(f"valid_pct_{c}").alias("metric"), (F.count_if(F.col(c).between(lo, hi)) * 100.0 / F.count("*")).alias("value")))
+        rows.append(F.struct(F.lit(f"valid_pct_{c}").alias("metric"), F.try_divide(F.count_if(F.col(c).between(lo, hi)) * 100.0, F.count("*")).alias("value")))
     rows.append(F.struct(F.lit("rows").alias("metric"), F.count("*").cast("double").alias("value")))
     return df.agg(F.array(*rows).alias("m")).select(F.inline("m"))
 
 
-def run_sensor_etl(spark: SparkSession, folder: str, out_root: str, run_id: str | None = None) -> dict:
+def measure_statistics(df: DataFrame) -> DataFrame:
+    """One row per measure: count, missing, mean, std, min, exact quartiles and max."""
+    rows = [
+        F.struct(
+            F.lit(c).alias("measure"),
+            F.count(c).alias("count"),
+            F.count_if(F.col(c).isNull()).alias("missing"),
+            F.avg(c).alias("mean"),
+            F.stddev_samp(c).alias("std"),
+            F.min(c).alias("min"),
+            F.max(c).alias("max"),
+        )
+        for c in MEASURES
+    ]
+    base = df.agg(F.array(*rows).alias("m")).select(F.inline("m"))
+    values = df.select(F.inline(F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in MEASURES))))
+    quartiles = exact_percentiles(values, "value", [0.25, 0.5, 0.75], ["measure"])
+    return base.join(quartiles, "measure", "left").select(
+        "measure", "count", "missing", "mean", "std", "min", F.col("p_0").alias("q1"), F.col("p_1").alias("median"), F.col("p_2").alias("q3"), "max"
+    )
+
+
+def missing_values(df: DataFrame) -> DataFrame:
+    """Number and share of nulls in each column."""
+    missing = [
+        F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("missing"), F.count("*").alias("rows")) for c in df.columns
+    ]
+    counts = df.agg(F.array(*missing).alias("m")).select(F.inline("m"))
+    return counts.select("column_name", "missing", F.try_divide(F.col("missing") * 100.0, "rows").alias("missing_pct"))
+
+
+def run_sensor_etl(
+    spark: SparkSession, folder: str, out_root: str, run_id: str | None = None, config: EtlConfig | None = None
+) -> dict:
     """The full job: process, enrich, summarize, report and export under one run id.
 
     The processed rows are written once (Parquet) and every later step reads
     that copy, so the per-sensor fill runs once however many outputs fan out.
+    Returns the run id, row counts and the folder of everything written.
     """
+    config = config or EtlConfig()
     run_id = run_id or io.new_run_id()
     root = out_root.rstrip("/")
-    raw = read_raw(spark, folder)
-    processed_path = f"{root}/processed/run_id={run_id}"
-    enrich(process_readings(raw)).write.mode("overwrite").parquet(processed_path)
+    raw = read_raw(spark, folder, config.sources)
+
+    def write(name: str, df: DataFrame) -> str:
+        return io.write_parquet(df, f"{root}/{name}/run_id={run_id}")
+
+    rows = process_readings(raw, config=config)
+    processed_path = write("processed", enrich(rows) if config.features else rows)
     processed = spark.read.parquet(processed_path)
-    exports = io.write_export(processed, f"{root}/exports", run_id)
-    for name, fn in (("hourly", summarize_hourly), ("daily", summarize_daily), ("locations", summarize_locations)):
-        fn(processed).write.mode("overwrite").parquet(f"{root}/summaries/{name}/run_id={run_id}")
-    quality_report(processed.select(*PROCESSED_COLUMNS)).write.mode("overwrite").parquet(f"{root}/quality/run_id={run_id}")
-    counts = raw.agg(F.count("*").alias("rows_read")).transform(with_scalars, processed.agg(F.count("*").alias("rows_processed"))).first()
-    manifest = [
-        ("extract", int(counts["rows_read"])),
-        ("dedupe_clean_fill", int(counts["rows_processed"])),
-        ("export", int(counts["rows_processed"])),
-    ]
-    spark.createDataFrame([(run_id, i, s, n) for i, (s, n) in enumerate(manifest)], "run_id string, step_no int, step string, rows bigint").coalesce(1).write.mode("overwrite").json(f"{root}/manifest/run_id={run_id}")
-    return {"run_id": run_id, "processed": processed_path, "exports": exports, "rows_read": counts["rows_read"], "rows_processed": counts["rows_processed"]}
+    plain = processed.select(*PROCESSED_COLUMNS)
+    exports = io.write_export(processed, f"{root}/exports", run_id, config.formats)
+    summaries = {name: write(f"summaries/{name}", SUMMARIES[name](processed)) for name in config.summaries}
+    reports = {"quality": write("quality", quality_report(plain))}
+    if config.statistics:
+        reports["raw_quality"] = write("raw_quality", score_quality(raw))
+        reports["statistics"] = write("statistics", measure_statistics(plain))
+        reports["missing"] = write("missing", missing_values(plain))
+        reports["preview"] = write("preview", processed.orderBy(*ORDER).limit(config.preview_rows))
+    # row counts of Parquet tables come from their footers
+    steps = {"extracted": raw, "processed": processed, **{name: spark.read.parquet(path) for name, path in (summaries | reports).items()}}
+    manifest = [(run_id, i, step, df.count()) for i, (step, df) in enumerate(steps.items())]
+    manifest_path = f"{root}/manifest/run_id={run_id}"
+    spark.createDataFrame(manifest, "run_id string, step_no int, step string, rows bigint").coalesce(1).write.mode("overwrite").json(manifest_path)
+    return {
+        "run_id": run_id,
+        "processed": processed_path,
+        "exports": exports,
+        "summaries": summaries,
+        "reports": reports,
+        "manifest": manifest_path,
+        "rows_read": manifest[0][3],
+        "rows_processed": manifest[1][3],
+    }
+
+
+def run_figures(spark: SparkSession, run: dict) -> DataFrame:
+    """Everything that a run wrote, read back as one table (section, item, metric, value)."""
+
+    def figures(section: str, df: DataFrame, item: F.Column, metrics: Sequence[str]) -> DataFrame:
+        pairs = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics))
+        return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"), F.inline(pairs))
+
+    steps = spark.read.schema("step string, rows bigint").json(run["manifest"]).where("step in ('extracted', 'processed')")
+    parts = [figures("manifest", steps, F.col("step"), ["rows"])]
+    schema = spark.read.parquet(run["processed"]).schema
+    for fmt, path in run["exports"].items():
+        reader = spark.read.schema(schema).option("timestampFormat", io.TIMESTAMP_FORMAT).option("header", True)
+        means = reader.format(fmt).load(path).agg(F.count("*").alias("rows"), *(F.avg(c).alias(f"{c}_mean") for c in MEASURES))
+        parts.append(figures("export", means, F.lit(fmt), means.columns))
+    for name, path in run["summaries"].items():
+        df = spark.read.parquet(path)
+        key = df.columns[0]
+        item = F.date_format(key, "yyyy-MM-dd HH:mm:ss") if name == "hourly" else F.col(key)
+        parts.append(figures(name, df, item, df.columns[1:]))
+    if "statistics" in run["reports"]:
+        df = spark.read.parquet(run["reports"]["statistics"])
+        parts.append(figures("statistics", df, F.col("measure"), df.columns[1:]))
+        df = spark.read.parquet(run["reports"]["raw_quality"])
+        parts.append(figures("quality", df, F.lit("raw"), df.columns))
+    return io.union_sources(*parts)
+
+
+def sensor_etl_exports(spark: SparkSession, folder: str, config: EtlConfig | None = None) -> DataFrame:
+    """The figures of a whole run: row counts, exports, summaries, statistics and quality."""
+    return run_figures(spark, run_sensor_etl(spark, folder, work_path(spark, "sensor-etl"), config=config))

@@ -4,7 +4,7 @@ Each constant states, in plain SQL, what the job of the same name returns;
 the test suite compares the Spark job with it.
 """
 
-from .readings_sql import DISTINCT_READINGS
+from .readings_sql import DISTINCT_READINGS, QUALITY_SCORE_SQL
 
 SENSOR_ETL_SQL = f"""
 WITH d AS ({DISTINCT_READINGS}),
@@ -68,3 +68,36 @@ SELECT location, count(temperature_celsius) AS temp_count, avg(temperature_celsi
        avg(comfort_index) AS comfort_mean
 FROM p GROUP BY 1
 """
+
+_MEASURES = ("temperature_celsius", "humidity_percent", "pressure_hpa", "air_quality_aqi")
+
+
+def _figures(section: str, table: str, item: str, key: str = "") -> str:
+    """All columns of ``table`` but its key as (section, item, metric, value)."""
+    rest = f"* EXCLUDE ({key})" if key else "*"
+    return f"""SELECT '{section}' AS section, item, metric, value
+  FROM (SELECT {item} AS item, CAST(COLUMNS({rest}) AS DOUBLE) FROM {table})
+  UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (item))))"""
+
+
+_STATISTICS = " UNION ALL ".join(
+    f"""SELECT '{c}' AS measure, count({c}) AS count, count(*) - count({c}) AS missing, avg({c}) AS mean, stddev_samp({c}) AS std,
+  min({c}) AS min, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, quantile_cont({c}, 0.75) AS q3, max({c}) AS max
+  FROM processed"""
+    for c in _MEASURES
+)
+
+SENSOR_ETL_EXPORTS_SQL = f"""
+WITH processed AS ({SENSOR_ETL_SQL}), hourly AS ({HOURLY_SUMMARY_SQL}), daily AS ({DAILY_SUMMARY_SQL}),
+locations AS ({LOCATION_STATS_SQL}), statistics AS ({_STATISTICS}), quality AS ({QUALITY_SCORE_SQL}),
+exported AS (SELECT format, count(*) AS rows, {", ".join(f"avg({c}) AS {c}_mean" for c in _MEASURES)}
+             FROM processed, (VALUES ('csv'), ('json'), ('parquet')) f(format) GROUP BY 1)
+SELECT 'manifest' AS section, 'extracted' AS item, 'rows' AS metric, CAST(count(*) AS DOUBLE) AS value FROM sensor_readings
+UNION ALL SELECT 'manifest', 'processed', 'rows', count(*) FROM processed
+UNION ALL {_figures("export", "exported", "format", "format")}
+UNION ALL {_figures("hourly", "hourly", "strftime(hour_start, '%Y-%m-%d %H:%M:%S')", "hour_start")}
+UNION ALL {_figures("daily", "daily", "CAST(reading_date AS VARCHAR)", "reading_date")}
+UNION ALL {_figures("location", "locations", "location", "location")}
+UNION ALL {_figures("statistics", "statistics", "measure", "measure")}
+UNION ALL {_figures("quality", "quality", "'raw'")}
+"""

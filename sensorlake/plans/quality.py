@@ -302,18 +302,21 @@ def dataset_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_score(spark: SparkSession, folder: str) -> DataFrame:
-    """0.3 completeness + 0.2 uniqueness + 0.4 validity + 0.1 consistency, with pass thresholds."""
-    raw = raw_readings(spark, folder)
+    return score_quality(raw_readings(spark, folder))
+
+
+def score_quality(raw: DataFrame) -> DataFrame:
+    """0.3 completeness + 0.2 uniqueness + 0.4 validity + 0.1 consistency, with pass thresholds; null without rows."""
     df = raw.withColumns({c: null_if_nan(c) for c in MEASURES})
     cells = len(df.columns)
     filled = sum((F.count(c) for c in df.columns[1:]), F.count(df.columns[0]))
-    validity_terms = [F.count_if(F.col(c).between(lo, hi)) * 100.0 / F.count("*") for c, (lo, hi) in VALID_RANGES.items()]
+    validity_terms = [F.try_divide(F.count_if(F.col(c).between(lo, hi)) * 100.0, F.count("*")) for c, (lo, hi) in VALID_RANGES.items()]
     row = df.agg(
-        (filled * 100.0 / (F.count("*") * cells)).alias("completeness"),
+        F.try_divide(filled * 100.0, F.count("*") * cells).alias("completeness"),
         (sum(validity_terms[1:], validity_terms[0]) / len(validity_terms)).alias("validity"),
         F.count("*").alias("_rows"),
     ).transform(with_scalars, df.distinct().agg(F.count("*").alias("_distinct")))
-    row = row.withColumn("uniqueness", F.col("_distinct") * 100.0 / F.col("_rows")).withColumn(
+    row = row.withColumn("uniqueness", F.try_divide(F.col("_distinct") * 100.0, "_rows")).withColumn(
         "consistency", F.lit(100.0)
     )
     overall = 0.3 * F.col("completeness") + 0.2 * F.col("uniqueness") + 0.4 * F.col("validity") + 0.1 * F.col("consistency")
