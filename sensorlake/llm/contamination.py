@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.documents import read_table
-from sensorlake.llm.words import LOWER, Runs, find_runs, numbered_hashes, row_slices, text_bytes, windows
+from sensorlake.llm.words import LOWER, Runs, find_runs, mix64, numbered_hashes, row_slices, text_bytes, windows
 from sensorlake.session import ship_package
 
 WINDOW_WORDS = 5
@@ -34,6 +34,8 @@ MIN_CONSISTENT = 0.8
 MIN_PLAIN_WORDS = 2
 #: Bytes of benchmark text that are sent to the tasks at once.
 BLOCK_BYTES = 8_000_000
+#: Pairs of equal windows that are listed at once.
+PAIRS = 2_000_000
 
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons pound pounds ounce ounces "
@@ -155,13 +157,16 @@ def templates(texts: pa.Array) -> Templates:
 
 @dataclass
 class Items:
-    """A block of benchmark items, with their windows sorted by hash."""
+    """A block of benchmark items, with their windows at hand."""
 
     ids: list
     template: Templates
-    order: np.ndarray
-    sorted: np.ndarray
-    distinct: np.ndarray
+    #: Distinct windows of each item, item by item, and the place of each item's first one.
+    windows: np.ndarray
+    first: np.ndarray
+    #: The windows of which an item's finds hold at least one, sorted, and the item of each.
+    rare: np.ndarray
+    rare_item: np.ndarray
     #: Items by the hash of all their words, with these hashes sorted.
     by_words: np.ndarray
     all_words: np.ndarray
@@ -171,8 +176,20 @@ class Items:
     @classmethod
     def read(cls, ids: list, texts: list[str | None]) -> Items:
         t = templates(pa.array(texts, pa.string()))
-        order = np.argsort(t.windows, kind="stable")
-        distinct = np.array([len(np.unique(t.windows[t.row == r])) for r in range(len(ids))], np.int64)
+        # each item's distinct windows, those that the fewest items hold first
+        item, held = t.row, t.windows
+        order = np.lexsort((held, item))
+        once = order[(np.diff(item[order], prepend=-1) != 0) | (np.diff(held[order], prepend=np.uint64(0)) != 0)]
+        item, held = item[once], held[once]
+        _, which, often = np.unique(held, return_inverse=True, return_counts=True)
+        order = np.lexsort((held, often[which], item))
+        item, held = item[order], held[order]
+        begins = np.searchsorted(item, np.arange(len(ids) + 1))
+        # a find may lack a fifth of the windows, so it has one of the rarest fifth and one more
+        sizes = np.diff(begins)
+        spare = sizes - np.ceil(sizes * MIN_SIMILARITY - 1e-9).astype(np.int64)
+        rare = np.flatnonzero(np.arange(len(item)) - begins[item] <= spare[item])
+        rare = rare[np.argsort(held[rare], kind="stable")]
         starts = np.flatnonzero(np.diff(t.written.row, prepend=-1))
         length = t.written.left[starts]
         all_words = t.written.sequences(starts, length)
@@ -185,7 +202,7 @@ class Items:
                 first, lengths = np.unique(pairs, axis=1)
                 beginnings[size] = first, lengths.astype(np.int64)
         items = t.written.row[starts][by_words]
-        return cls(ids, t, order, t.windows[order], distinct, items, all_words[by_words], beginnings)
+        return cls(ids, t, held, begins, held[rare], item[rare], items, all_words[by_words], beginnings)
 
 
 def _slots(items: Items, docs: Templates, own: np.ndarray, other: np.ndarray) -> tuple[int, int, float]:
@@ -226,22 +243,59 @@ def _copies(docs: Written, items: Items) -> list[tuple[int, int]]:
     return [divmod(pair, len(items.ids)) for pair in np.unique(np.concatenate(pairs)).tolist()]
 
 
+def _similar(docs: Templates, items: Items) -> Iterator[tuple[int, int, float]]:
+    """(row, item, similarity) where a text has enough of an item's windows.
+
+    Each window counts once for a text, however often it stands there, and an
+    item is looked at only if one of its rare windows is in the text: a line
+    that many items share leads to none of them.
+    """
+    own = np.unique(_in_row(docs.windows, docs.row))
+    hit = np.flatnonzero(_member(docs.windows, items.rare))
+    _, once = np.unique(_in_row(docs.windows[hit], docs.row[hit]), return_index=True)
+    hit = hit[once]
+    many = np.searchsorted(items.rare, docs.windows[hit], side="right") - np.searchsorted(items.rare, docs.windows[hit])
+    for part in _bounded(hit, many):
+        found, which = _matches(docs.windows[part], items.rare)
+        pairs = np.unique(docs.row[part[found]] * len(items.ids) + items.rare_item[which])
+        for some in _bounded(pairs, np.diff(items.first)[pairs % len(items.ids)]):
+            row, item = some // len(items.ids), some % len(items.ids)
+            size = items.first[item + 1] - items.first[item]
+            ends = np.cumsum(size)
+            inner = np.arange(ends[-1]) - np.repeat(ends - size - items.first[item], size)
+            there = _member(_in_row(items.windows[inner], np.repeat(row, size)), own)
+            share = np.add.reduceat(there.astype(np.int64), ends - size) / size
+            enough = share >= MIN_SIMILARITY
+            yield from zip(row[enough].tolist(), item[enough].tolist(), share[enough].tolist(), strict=True)
+
+
+def _in_row(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only for equal ``hashes`` in the same row."""
+    return mix64(hashes + mix64(row.astype(np.uint64) + np.uint64(1)))
+
+
+def _bounded(values: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """``values`` in parts whose ``sizes`` add up to at most ``PAIRS``, or one value."""
+    total = np.cumsum(sizes)
+    at = 0
+    while at < len(values):
+        stop = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + PAIRS, side="right")))
+        yield values[at:stop]
+        at = stop
+
+
 def find_items(texts: pa.Array, items: Items) -> list[tuple[int, int, float, int, int]]:
     """(row, item, similarity, slots, changed slots) for every item found in a text."""
     docs = templates(texts)
-    other, own = _matches(docs.windows, items.sorted)
-    own = items.order[own]
-    pair = docs.row[other] * len(items.ids) + items.template.row[own]
-    order = np.argsort(pair, kind="stable")
-    cuts = np.flatnonzero(np.diff(pair[order])) + 1
     found = []
-    for group in np.split(order, cuts) if len(order) else ():
-        row, item = divmod(int(pair[group[0]]), len(items.ids))
-        similarity = len(np.unique(items.template.windows[own[group]])) / items.distinct[item]
-        if similarity >= MIN_SIMILARITY:
-            slots, changed, consistent = _slots(items, docs, own[group], other[group])
-            if consistent >= MIN_CONSISTENT:
-                found.append((row, item, similarity, slots, changed))
+    for row, item, similarity in sorted(set(_similar(docs, items))):
+        low, high = np.searchsorted(docs.row, [row, row + 1])
+        start, stop = np.searchsorted(items.template.row, [item, item + 1])
+        order = low + np.argsort(docs.windows[low:high], kind="stable")
+        own, other = _matches(items.template.windows[start:stop], docs.windows[order])
+        slots, changed, consistent = _slots(items, docs, start + own, order[other])
+        if consistent >= MIN_CONSISTENT:
+            found.append((row, item, similarity, slots, changed))
     known = {(row, item) for row, item, *_ in found}
     first = items.template.first
     for row, item in _copies(docs.written, items):
