@@ -5,11 +5,13 @@ all of them.  Both predict each byte of a text from the four before it, over
 the same vocabulary of 256 bytes and with the same smoothing, after the
 background's counts are scaled to the size of the target.  A document's score
 is its loss under the target model less that under the background model, in
-bits per byte: the lower, the more it reads like the target.
+bits per byte: the lower, the more it reads like the target.  A document that
+the target model was learned from is scored as if it had not been: its own
+counts are taken out first.
 
 Texts are handled in pages of bounded size.  A page sends each distinct n-gram
-once with its counts, by the n-gram's context, gets the losses back, and adds
-them up per document.  So a frequent n-gram costs no more than a rare one,
+once with its counts, by the n-gram's context, gets the background's loss and
+the target's counts back, and adds the losses up per document.  So a frequent n-gram costs no more than a rare one,
 and no task holds the whole model.
 """
 
@@ -111,16 +113,34 @@ def page_counts(pages: DataFrame, groups: int) -> DataFrame:
     )
 
 
-def model_losses(grams: np.ndarray, counts: np.ndarray, scale: float) -> np.ndarray:
-    """Bits that the last byte of each n-gram costs after its context; ``grams`` are sorted and hold whole contexts."""
-    scaled = counts * scale
+def context_totals(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each n-gram the counts of all with its context; ``grams`` are sorted and hold whole contexts."""
     heads = np.flatnonzero(np.append(True, (grams[1:] >> np.uint64(8)) != (grams[:-1] >> np.uint64(8))))
-    seen = np.repeat(np.add.reduceat(scaled, heads), np.diff(np.append(heads, len(grams))))
-    return -np.log2((scaled + SMOOTHING) / (seen + SMOOTHING * SYMBOLS))
+    return np.repeat(np.add.reduceat(counts, heads), np.diff(np.append(heads, len(grams))))
+
+
+def model_losses(counts: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Bits that the last byte of n-grams costs after their contexts, which were ``seen`` so often."""
+    return -np.log2((counts + SMOOTHING) / (seen + SMOOTHING * SYMBOLS))
+
+
+def target_losses(grams: Grams, counts: np.ndarray, seen: np.ndarray, in_target: np.ndarray) -> np.ndarray:
+    """Loss of each entry of ``grams`` under the target model without the entry's own text."""
+    counts, seen = counts[grams.which], seen[grams.which]
+    own = np.flatnonzero(in_target[grams.row])
+    if len(own):
+        context = grams.distinct[grams.which[own]] >> np.uint64(8)
+        number = np.cumsum(np.append(False, context[1:] != context[:-1]))
+        _, which = np.unique(number * len(in_target) + grams.row[own], return_inverse=True)
+        # the totals come rounded, so a difference may fall just below what is left
+        counts[own] = np.maximum(counts[own] - grams.count[own], 0)
+        seen[own] = np.maximum(seen[own] - np.bincount(which, grams.count[own])[which], counts[own])
+    return model_losses(counts, seen)
 
 
 def answer_pages(sent: DataFrame, scale: float) -> DataFrame:
-    """For each page and group, both models' losses of the n-grams that the page sent, in its order."""
+    """For each page and group, in the order of the n-grams that the page sent: the background's
+    losses, and how often the target has the n-grams and their contexts."""
 
     def answered(group: pd.DataFrame) -> pd.DataFrame:
         grams = [np.frombuffer(g, np.uint64) for g in group.grams]
@@ -130,18 +150,21 @@ def answer_pages(sent: DataFrame, scale: float) -> DataFrame:
         for place, all_counts, target_counts in zip(places, group.counts, group.target_counts, strict=True):
             totals[0, place] += np.frombuffer(all_counts, np.uint32)
             totals[1, place] += np.frombuffer(target_counts, np.uint32)
-        background = model_losses(distinct, totals[0], scale).astype(np.float32)
-        target = model_losses(distinct, totals[1], 1.0).astype(np.float32)
+        scaled = totals[0] * scale
+        answers = {
+            "background": model_losses(scaled, context_totals(distinct, scaled)),
+            "target": totals[1],
+            "target_seen": context_totals(distinct, totals[1]),
+        }
         return pd.DataFrame(
             {
                 "page": group.page,
                 "group": group.group,
-                "background": [background[p].tobytes() for p in places],
-                "target": [target[p].tobytes() for p in places],
+                **{name: [a.astype(np.float32)[p].tobytes() for p in places] for name, a in answers.items()},
             }
         )
 
-    return sent.groupBy("group").applyInPandas(answered, "page bigint, group bigint, background binary, target binary")
+    return sent.groupBy("group").applyInPandas(answered, "page bigint, group bigint, background binary, target binary, target_seen binary")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -149,7 +172,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     ``target_loss`` and ``background_loss`` are bits per byte, ``score`` is
     their difference.  Null and empty texts have no bytes and null losses.
-    Without any target text, the target model expects every byte alike.
+    Without any other target text, the target model expects every byte alike.
     Repeated rows count as often as they occur.
     """
     ship_package(docs.sparkSession)
@@ -166,18 +189,20 @@ def score_documents(docs: DataFrame) -> DataFrame:
         texts = pa.array(page.texts.iloc[0], pa.string())
         grams = Grams(texts, groups)
         answer = answer.sort_values("group")
-        sums = []
-        for model in ("target", "background"):
-            losses = np.zeros(len(grams.distinct))
+        known = {}
+        for name in ("target", "target_seen", "background"):
+            known[name] = np.zeros(len(grams.distinct))
             if len(answer):
-                losses[grams.order] = np.frombuffer(b"".join(answer[model]), np.float32)
-            sums.append(np.bincount(grams.row, grams.count * losses[grams.which], minlength=len(texts)))
+                known[name][grams.order] = np.frombuffer(b"".join(answer[name]), np.float32)
+        in_target = np.array(page.targets.iloc[0], dtype=bool)
+        losses = target_losses(grams, known["target"], known["target_seen"], in_target), known["background"][grams.which]
+        sums = [np.bincount(grams.row, grams.count * loss, minlength=len(texts)) for loss in losses]
         out = pd.DataFrame({"doc_id": page.doc_ids.iloc[0], "n_bytes": grams.lengths})
         size = np.where(grams.lengths > 0, grams.lengths, np.nan)
         out["target_loss"], out["background_loss"] = sums[0] / size, sums[1] / size
         return out
 
-    by_page = pages.select("page", "doc_ids", "texts").groupBy("page").cogroup(answers.groupBy("page"))
+    by_page = pages.select("page", "doc_ids", "texts", "targets").groupBy("page").cogroup(answers.groupBy("page"))
     losses = by_page.applyInPandas(scored, f"doc_id {doc_id}, n_bytes bigint, target_loss double, background_loss double")
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
