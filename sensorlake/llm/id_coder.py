@@ -18,7 +18,7 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
 #: The model learns after this many ids of each block; divides BLOCK_IDS.
 STRETCH = 128
 #: Ids must be below 2 ** MAX_BITS.
