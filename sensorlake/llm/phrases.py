@@ -4,8 +4,9 @@ A relation lists where groups of k words occur, text by text and in order of
 position.  Joining it with itself at adjacent positions of one piece of text
 gives the groups of k + 1 words.  They are counted, and only occurrences of
 frequent ones are kept for the next length.  Relations are Parquet tables in
-the shared checkpoint folder: one row for a stretch of whole texts, with the
-groups in an array and a mark on each that directly follows the one before.
+the shared checkpoint folder: one row for each text, with the groups in an
+array and a mark on each that directly follows the one before.  Rows that short
+keep every batch of them small, however large the files grow.
 
 A group is named by the 64-bit hashes of its first and its last k - 1 words.
 Two groups of one language can share a name by chance; among 100 million
@@ -108,27 +109,27 @@ def mark_frequent(groups: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _keep(names: np.ndarray, follows: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The marked occurrences; one follows another only if none between them was dropped."""
+def _keep(names: np.ndarray, follows: np.ndarray, ends: np.ndarray, marked: np.ndarray) -> pa.RecordBatch:
+    """The marked occurrences of texts that end at ``ends``; one follows another only if none between them was dropped."""
     cells = names.view(np.uint64) & np.uint64(64 * len(marked) - 1)
     at = np.flatnonzero(marked[cells >> np.uint64(6)] >> (cells & np.uint64(63)) & np.uint64(1))
     follows = follows[at]
     follows[1:] &= np.diff(at) == 1
     follows[:1] = False
-    return names[at], follows
-
-
-def _relation_row(names: np.ndarray, follows: np.ndarray) -> pa.RecordBatch:
-    one = np.array([0, len(names)], np.int32)
-    columns = [pa.ListArray.from_arrays(one, pa.array(follows)), pa.ListArray.from_arrays(one, pa.array(names))]
+    offsets = np.unique(np.append(0, np.searchsorted(at, ends))).astype(np.int32)  # texts without any are left out
+    columns = [pa.ListArray.from_arrays(offsets, pa.array(follows)), pa.ListArray.from_arrays(offsets, pa.array(names[at]))]
     return pa.RecordBatch.from_arrays(columns, names=["follows", "name"])
 
 
-def _relation_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Names, marks and the end of each text for some texts of a relation at once."""
     for batch in batches:
-        for row in range(len(batch)):
-            follows, names = (batch.column(c).slice(row, 1).flatten() for c in ("follows", "name"))
-            yield names.to_numpy(), follows.to_numpy(zero_copy_only=False)
+        sizes = pc.list_value_length(batch.column("name")).to_numpy()
+        parts = np.cumsum(sizes, dtype=np.int64) // COUNTED_GROUPS
+        for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(parts)) + 1):
+            if len(part):
+                follows, names = (batch.column(c).slice(part[0], len(part)).flatten() for c in ("follows", "name"))
+                yield names.to_numpy(), follows.to_numpy(zero_copy_only=False), np.cumsum(sizes[part], dtype=np.int64)
 
 
 def _adjacent(names: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,8 +145,8 @@ def frequent_words_relation(docs: DataFrame, frequent: DataFrame) -> DataFrame:
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_slices(batch):
-                _, names, follows, _ = word_occurrences(part)
-                yield _relation_row(*_keep(names, follows, marked.value))
+                words, names, follows, _ = word_occurrences(part)
+                yield _keep(names, follows, words.first[1:], marked.value)
 
     return cut_lineage(docs.mapInArrow(kept, RELATION))
 
@@ -155,9 +156,9 @@ def longer_relation(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     marked = relation.sparkSession.sparkContext.broadcast(mark_frequent(frequent))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for names, follows in _relation_rows(batches):
+        for names, follows, ends in _occurrences(batches):
             first, last, next_to = _adjacent(names, follows)
-            yield _relation_row(*_keep(pair_names(first, last), next_to, marked.value))
+            yield _keep(pair_names(first, last), next_to, np.cumsum(follows)[ends - 1], marked.value)
 
     return cut_lineage(relation.mapInArrow(kept, RELATION))
 
@@ -174,7 +175,7 @@ def count_longer(relation: DataFrame, min_count: int) -> DataFrame:
             waiting.clear()
             return pa.RecordBatch.from_arrays([pa.array(first[chosen]), pa.array(last[chosen]), pa.array(n)], names=["first", "last", "n"])
 
-        for names, follows in _relation_rows(batches):
+        for names, follows, _ in _occurrences(batches):
             waiting.append(_adjacent(names, follows)[:2])
             if sum(len(w[0]) for w in waiting) >= COUNTED_GROUPS:
                 yield counts()

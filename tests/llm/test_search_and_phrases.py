@@ -190,3 +190,13 @@ def test_registered_jobs_return_a_row_for_every_document(spark, sf_small):
     best = ranked_search.benchmark_matches(spark, sf_small)
     assert best.groupBy("item_id").count().where("count > 10").isEmpty()
     assert phrases.document_phrases(spark, sf_small).columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
+
+
+def test_word_relations_have_a_row_for_each_text(docs):
+    """However large a table is, no row or batch of rows gathers many texts."""
+    texts = [t for _, t, *_ in docs.select("doc_id", "text").collect()]
+    counts = phrases.count_words(docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))).where("word is not null")
+    relation = phrases.frequent_words_relation(docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")), counts)
+    sizes = sorted(r[0] for r in relation.select(F.size("name")).collect())
+    words = (re.findall(r"[^\x20\t.,;:!?\n\x0b\x0c\r]+", t or "") for t in texts)
+    assert sizes == sorted(n for n in map(len, words) if n)
