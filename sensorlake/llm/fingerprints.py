@@ -13,6 +13,9 @@ one bit, so it meets all halves that are one bit away at their home.
 Equal fingerprints are compared once.  A dense group of different ones does not
 grow into all its pairs either: at each anchor the most frequent fingerprint is
 compared with the others first, and what that joins is not compared again.
+
+All tables here grow with the documents, so they are merged at every size and
+none is gathered in the driver to be sent to all executors.
 """
 
 from __future__ import annotations
@@ -112,23 +115,23 @@ def link_fingerprints(fingerprints: DataFrame) -> DataFrame:
     key = ["half", "anchor"]
     placed = with_anchors(fingerprints)
     met = placed.groupBy(*key).agg(F.count("*").alias("members"), F.max("home").alias("has_home"))
-    placed = cut_lineage(placed.join(met.where("members > 1 and has_home").select(*key), key))
+    placed = cut_lineage(placed.join(met.where("members > 1 and has_home").select(*key).hint("merge"), key))
 
     first = placed.where("home").groupBy(*key).agg(F.max(F.struct("n", "bits"))["bits"].alias("first"))
-    stars = placed.join(first, key).where(_close("first", "bits") & (F.col("first") != F.col("bits")))
+    stars = placed.join(first.hint("merge"), key).where(_close("first", "bits") & (F.col("first") != F.col("bits")))
     stars = cut_lineage(stars.select(F.col("first").alias("a"), F.col("bits").alias("b")).distinct())
     joined = connected_components(stars)
 
-    rows = placed.join(joined, placed["bits"] == joined["node"], "left").select(
+    rows = placed.join(joined.hint("merge"), placed["bits"] == joined["node"], "left").select(
         *key, "bits", "home", F.coalesce("component", "bits").alias("component")
     )
     sizes = rows.groupBy(*key, "component").agg(F.count("*").alias("size"))
     largest = sizes.groupBy(*key).agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts"))
-    rows = cut_lineage(rows.join(largest.where("parts > 1"), key).withColumn("in_main", F.col("component") == F.col("main")))
+    rows = cut_lineage(rows.join(largest.where("parts > 1").hint("merge"), key).withColumn("in_main", F.col("component") == F.col("main")))
 
     def across(homes: DataFrame, guests: DataFrame) -> DataFrame:
         apart = (F.col("x.component") != F.col("y.component")) & _close("x.bits", "y.bits")
-        pairs = homes.where("home").alias("x").join(guests.alias("y"), key).where(apart)
+        pairs = homes.where("home").alias("x").join(guests.alias("y").hint("merge"), key).where(apart)
         return pairs.select(F.col("x.bits").alias("a"), F.col("y.bits").alias("b"))
 
     # two members of an anchor's largest component never need to be compared
@@ -148,9 +151,10 @@ def fingerprint_groups(docs: DataFrame) -> DataFrame:
     marked = cut_lineage(add_fingerprints(docs))
     distinct = cut_lineage(marked.groupBy("bits").agg(F.count("*").alias("n"), F.min("doc_id").alias("lead")))
     labels = link_fingerprints(distinct.select("bits", "n")).withColumnRenamed("node", "bits")
-    named = distinct.join(labels, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    named = distinct.join(labels.hint("merge"), "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     leads = named.groupBy("component").agg(F.min("lead").alias("component_id"))
-    return marked.join(named.join(leads, "component").select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")
+    groups = named.join(leads.hint("merge"), "component").select("bits", "component_id")
+    return marked.join(groups.hint("merge"), "bits").select("doc_id", "bits", "component_id")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

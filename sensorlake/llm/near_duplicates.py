@@ -201,17 +201,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates between linking each node's larger neighbours and each node's
     smaller neighbours to the smallest one, until the edges form stars.
     Minima are combined before each shuffle, so a node with very many
-    neighbours is no burden.
+    neighbours is no burden.  Nodes may be as many as documents: they are
+    merged at every size, since tables sent to all executors would pile up in
+    the driver round after round.
     """
     current = cut_lineage(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct())
     state = None
     while True:
         both = current.union(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = both.join(least.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         large = cut_lineage(larger.where("u != v").distinct())
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = large.join(least, "u")
+        smaller = large.join(least.hint("merge"), "u")
         current = cut_lineage(
             smaller.select(F.col("v").alias("u"), F.col("m").alias("v"))
             .union(least.select("u", F.col("m").alias("v")))

@@ -200,3 +200,8 @@ def test_word_relations_have_a_row_for_each_text(docs):
     sizes = sorted(r[0] for r in relation.select(F.size("name")).collect())
     words = (re.findall(r"[^\x20\t.,;:!?\n\x0b\x0c\r]+", t or "") for t in texts)
     assert sizes == sorted(n for n in map(len, words) if n)
+
+
+def test_fingerprint_groups_send_no_table_to_all_executors(docs):
+    plan = fingerprints.fingerprint_groups(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
