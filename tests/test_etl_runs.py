@@ -79,3 +79,10 @@ def test_a_run_without_readings_writes_empty_outputs(spark, folder):
     assert figures["manifest", "processed", "rows"] == figures["export", "csv", "rows"] == 0
     assert figures["statistics", "pressure_hpa", "median"] is None
     assert figures["quality", "raw", "completeness"] is None
+
+
+def test_text_exports_are_compressed(spark, folder):
+    run = etl.run_sensor_etl(spark, folder, work_path(spark, "run"))
+    for fmt in ("csv", "json"):
+        files = spark.read.format("text").load(run["exports"][fmt]).inputFiles()
+        assert files and all(f.endswith(f".{fmt}.gz") for f in files)
