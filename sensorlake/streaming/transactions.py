@@ -1,7 +1,8 @@
 """Shop transaction and event streams: trailing category windows, running statistics, fraud screening.
 
 Per-key state is held by ``applyInPandasWithState`` and bounded by event
-time: a category or customer keeps only the rows of its last 60 seconds.  The
+time: a category or customer keeps only the rows of its last 60 seconds.
+Customers are many and have few rows each, so groups of them share one call.  The
 state is keyed by time bucket as well, so that no worker gathers all rows of a
 category or customer, however much of a table arrives at once.
 Each job has a batch twin built from built-in window functions over time
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -29,6 +30,8 @@ from ..session import with_scalars
 WINDOW_SECONDS = 60
 #: Width of the time buckets that a category's and a customer's rows are cut into.
 CATEGORY_BUCKET, CUSTOMER_BUCKET = 3600, 86400
+#: Customers are screened in so many groups, since few have more than some rows in a bucket.
+CUSTOMER_GROUPS = 64
 FRAUD_AMOUNT = 1000.0
 HIGH_VALUE = 500.0
 VELOCITY_COUNT = 3
@@ -75,13 +78,13 @@ def _restore(state: GroupState):
     return np.array([], dtype="int64"), np.array([], dtype="float64")
 
 
-def _bucketed(stream: DataFrame, key: str, seconds: int):
-    """Rows grouped by ``key`` and time bucket.
+def _bucketed(stream: DataFrame, key: Column, seconds: int, *more: Column):
+    """Rows grouped by ``key`` and time bucket, with the columns ``more``.
 
     A row of a bucket's last 60 seconds also goes to the next bucket, where it
     is not ``own`` and only counts in the windows of others.
     """
-    rows = stream.select("transaction_id", key, "purchased_at", "total_amount").withWatermark(
+    rows = stream.select("transaction_id", key.alias("key"), *more, "purchased_at", "total_amount").withWatermark(
         "purchased_at", f"{WINDOW_SECONDS} seconds"
     )
 
@@ -89,7 +92,13 @@ def _bucketed(stream: DataFrame, key: str, seconds: int):
         return F.floor((F.unix_micros("purchased_at") + later * _US) / (seconds * _US))
 
     placed = rows.withColumn("bucket", F.explode(F.array_distinct(F.array(bucket(0), bucket(WINDOW_SECONDS)))))
-    return placed.withColumn("own", F.col("bucket").eqNullSafe(bucket(0))).groupBy(key, "bucket")
+    return placed.withColumn("own", F.col("bucket").eqNullSafe(bucket(0))).groupBy("key", "bucket")
+
+
+def _expire_with_bucket(state: GroupState, bucket, seconds: int) -> None:
+    """The state ends when the watermark has passed its bucket."""
+    end = 0 if pd.isna(bucket) else (int(bucket) + 1) * seconds * 1000
+    state.setTimeoutTimestamp(max(end, state.getCurrentWatermarkMs()) + 1)
 
 
 def _own_windows(key, pdfs: Iterator[pd.DataFrame], state: GroupState, seconds: int):
@@ -100,12 +109,10 @@ def _own_windows(key, pdfs: Iterator[pd.DataFrame], state: GroupState, seconds:
     amounts = np.concatenate([old_a, batch["total_amount"].to_numpy(dtype="float64")])
     own = batch[batch["own"].astype(bool)].reset_index(drop=True)
     windows = _trailing_counts(times, amounts, _micros(own["purchased_at"]), WINDOW_SECONDS * _US)
-    # rows to come are newer than the watermark, and the bucket ends when the watermark has passed it
-    watermark = state.getCurrentWatermarkMs()
-    keep = times >= watermark * 1000 - WINDOW_SECONDS * _US
+    # rows to come are newer than the watermark
+    keep = times >= state.getCurrentWatermarkMs() * 1000 - WINDOW_SECONDS * _US
     state.update(([int(t) for t in times[keep]], [None if np.isnan(a) else float(a) for a in amounts[keep]]))
-    end = 0 if pd.isna(key[1]) else (int(key[1]) + 1) * seconds * 1000
-    state.setTimeoutTimestamp(max(end, watermark) + 1)
+    _expire_with_bucket(state, key[1], seconds)
     return own, *windows
 
 
@@ -131,7 +138,7 @@ def _trailing_category(key, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def trailing_category_query(stream: DataFrame) -> DataFrame:
-    return _bucketed(stream, "product_category", CATEGORY_BUCKET).applyInPandasWithState(
+    return _bucketed(stream, F.col("product_category"), CATEGORY_BUCKET).applyInPandasWithState(
         _trailing_category, TRAILING_OUTPUT, TIMES_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
@@ -236,6 +243,27 @@ FRAUD_OUTPUT = T.StructType(
 )
 
 
+#: The rows that each customer of a group made in the last 60 seconds; a null customer is ``unknown``.
+CUSTOMERS_STATE = T.StructType(
+    [
+        T.StructField("unknown", T.ArrayType(T.BooleanType())),
+        T.StructField("customers", T.ArrayType(T.LongType())),
+        T.StructField("times", T.ArrayType(T.LongType())),
+    ]
+)
+
+
+def _customer_counts(unknown: np.ndarray, customers: np.ndarray, times: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """For each row in ``asked``: its customer's rows in the 60 seconds up to it."""
+    width = WINDOW_SECONDS * _US
+    number = np.where(unknown, 0, np.unique(customers, return_inverse=True)[1] + 1)
+    # one axis on which the customers follow each other, further apart than a window is wide
+    start = times.min()
+    at = number * (times.max() - start + width + 1) + times - start
+    ordered = np.sort(at)
+    return np.searchsorted(ordered, at[asked], side="right") - np.searchsorted(ordered, at[asked] - width, side="left")
+
+
 def _screen(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per customer: amount rules and a velocity rule over the last 60 s; one row per input row and rule.
 
@@ -245,25 +273,27 @@ def _screen(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd
     if state.hasTimedOut:
         state.remove()
         return
-    batch, count, _, _ = _own_windows(key, pdfs, state, CUSTOMER_BUCKET)
-    if batch.empty:
+    batch = pd.concat(list(pdfs), ignore_index=True)
+    rows = (batch["unknown"].to_numpy(bool), batch["customer"].to_numpy("int64"), _micros(batch["purchased_at"]))
+    if state.exists:
+        rows = tuple(np.concatenate([new, np.array(old, new.dtype)]) for new, old in zip(rows, state.get))
+    own = np.flatnonzero(batch["own"].to_numpy(bool))
+    # rows without a time are in no window
+    count = np.zeros(len(own), "int64") if pd.isna(key[1]) else _customer_counts(*rows, own)
+    # rows to come are newer than the watermark
+    keep = rows[2] >= state.getCurrentWatermarkMs() * 1000 - WINDOW_SECONDS * _US
+    state.update(tuple(column[keep].tolist() for column in rows))
+    _expire_with_bucket(state, key[1], CUSTOMER_BUCKET)
+    if not len(own):
         return
-    amount = batch["total_amount"].to_numpy(dtype="float64")
-    rules = {
-        "high_amount": np.nan_to_num(amount, nan=-np.inf) > FRAUD_AMOUNT,
-        "high_value": np.nan_to_num(amount, nan=-np.inf) > HIGH_VALUE,
-        "velocity": count >= VELOCITY_COUNT,
-    }
-    frames = []
-    for name, hit in rules.items():
-        if hit.any():
-            frames.append(batch.loc[hit].assign(rule=name))
-    frames.append(batch.assign(rule=None))
-    out = pd.concat(frames, ignore_index=True)
+    batch = batch.iloc[own]
+    amount = np.nan_to_num(batch["total_amount"].to_numpy(dtype="float64"), nan=-np.inf)
+    rules = {"high_amount": amount > FRAUD_AMOUNT, "high_value": amount > HIGH_VALUE, "velocity": count >= VELOCITY_COUNT}
+    out = pd.concat([*(batch[hit].assign(rule=name) for name, hit in rules.items() if hit.any()), batch.assign(rule=None)])
     yield pd.DataFrame(
         {
             "transaction_id": out["transaction_id"],
-            "customer_id": key[0],
+            "customer_id": out["customer"].astype("Int64").mask(out["unknown"].astype(bool)),
             "purchased_at": out["purchased_at"],
             "amount": out["total_amount"],
             "rule": out["rule"],
@@ -272,8 +302,11 @@ def _screen(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd
 
 
 def fraud_query(stream: DataFrame) -> DataFrame:
-    return _bucketed(stream, "customer_id", CUSTOMER_BUCKET).applyInPandasWithState(
-        _screen, FRAUD_OUTPUT, TIMES_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    customer = F.col("customer_id")
+    group = F.pmod(F.xxhash64(customer), F.lit(CUSTOMER_GROUPS))
+    known = (F.coalesce(customer, F.lit(0)).cast("bigint").alias("customer"), customer.isNull().alias("unknown"))
+    return _bucketed(stream, group, CUSTOMER_BUCKET, *known).applyInPandasWithState(
+        _screen, FRAUD_OUTPUT, CUSTOMERS_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 

@@ -133,3 +133,18 @@ def test_no_state_gathers_all_rows_of_a_category_or_customer(spark, tmp_path):
         if "rule" in got.columns:
             got = got.where("rule is not null")
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_fraud_screening_keeps_one_state_for_many_customers(spark):
+    """Made-up purchases of 400 customers in one hour; the last one is unknown and ids are too large for a double."""
+    start, large = dt.datetime(2025, 3, 1, 12), 2**60
+    rows = [(f"T{c}-{i}", None if c == 399 else large + c, start + dt.timedelta(seconds=c + 25 * i), 20.0) for c in range(400) for i in range(4)]
+    folder = tempfile.mkdtemp(prefix="stream-in-")
+    tx = spark.createDataFrame(rows, "transaction_id string, customer_id bigint, purchased_at timestamp, total_amount double")
+    tx.coalesce(1).write.parquet(f"{folder}/in")
+    stream = transactions.fraud_query(runner.folder_stream(spark, f"{folder}/in", tx.schema))
+    query = runner.run_to_batches(stream, f"{folder}/out", f"{folder}/checkpoint")
+    assert 0 < max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= transactions.CUSTOMER_GROUPS
+    got = spark.read.parquet(f"{folder}/out").where("rule is not null").select("transaction_id", "customer_id", "rule")
+    want = transactions.fraud_batch(tx).select(*got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
