@@ -16,12 +16,13 @@ two ways:
   stitched through a per-bucket summary that is ``bucket_rows`` times smaller
   than the data.
 
-Both plans give identical results; tests force the bucketed plan on small data.
+``apart_from_hot_keys`` uses each plan for the keys that it suits.  Both plans
+give identical results; tests force the bucketed plan on small data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,6 +55,26 @@ def sized_plan(source: DataFrame, key: str, plan: Plan | None = None) -> Plan:
     return replace(plan or Plan(), largest=largest_key_rows(source.select(key), key))
 
 
+def apart_from_hot_keys(
+    df: DataFrame, source: DataFrame, key: str, work: Callable[[DataFrame, Plan], DataFrame], plan: Plan | None = None
+) -> DataFrame:
+    """``work`` on the rows of ordinary keys and, apart from them, on those of hot keys.
+
+    Only hot keys then pay for the bucketed plan.  They are counted on
+    ``source``, an upstream of ``df``, and are few: each has more than
+    ``hot_rows`` rows.
+    """
+    plan = plan or Plan()
+    sizes = source.groupBy(F.col(key).alias("key")).count().where(F.col("count") > plan.hot_rows).collect()
+    ordinary, hot = replace(plan, largest=0), replace(plan, largest=max((r["count"] for r in sizes), default=0))
+    if not sizes:
+        return work(df, ordinary)
+    df = cut_lineage(df)
+    is_hot = F.col(key).isin([r["key"] for r in sizes if r["key"] is not None])
+    is_hot = F.when(F.col(key).isNull(), any(r["key"] is None for r in sizes)).otherwise(is_hot)
+    return work(df.where(~is_hot), ordinary).unionByName(work(df.where(is_hot), hot))
+
+
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 

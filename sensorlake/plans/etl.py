@@ -129,7 +129,8 @@ def process_readings(
     )
     df = df.select(*(c for c in PROCESSED_COLUMNS if c in {*columns, *ORDER, "sensor_id", "location", *MEASURES}))
     if config.carry:
-        df = sequence.forward_fill(df, MEASURES, "sensor_id", ORDER, sequence.sized_plan(raw, "sensor_id", plan), config.carry_limit)
+        carried = lambda rows, plan: sequence.forward_fill(rows, MEASURES, "sensor_id", ORDER, plan, config.carry_limit)
+        df = sequence.apart_from_hot_keys(df, raw, "sensor_id", carried, plan)
     if config.location_mean:
         df = fill_group_mean(df, MEASURES, "location")
     return df.select(*columns)

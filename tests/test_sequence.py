@@ -140,3 +140,16 @@ def test_repeat_runs(frame, plan):
                     want.update({r: len(run) for r in run})
                 run = []
     assert got == want
+
+
+def test_only_hot_keys_are_cut_into_buckets(frame):
+    seen = {}
+
+    def work(rows, plan):
+        seen[plan.largest > plan.hot_rows] = {r["k"] for r in rows.select("k").distinct().collect()}
+        return sequence.forward_fill(rows, ["v"], "k", ["ts", "rid"], plan)
+
+    got = sequence.apart_from_hot_keys(frame, frame, "k", work, sequence.Plan(hot_rows=10, bucket_rows=3))
+    want = sequence.forward_fill(frame, ["v"], "k", ["ts", "rid"])
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    assert seen == {True: {"hot"}, False: {"a", "b", "c"}}
