@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.plans import quality
+from sensorlake.plans import quality, readings
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
@@ -37,3 +37,8 @@ def test_isolation_outliers_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert first == second
+
+
+def test_before_and_after_cleaning_work_out_distinct_readings_once(spark, sf_small):
+    files = readings.cleaning_before_after(spark, sf_small).inputFiles()
+    assert files and not any("sensor_readings" in f for f in files)
