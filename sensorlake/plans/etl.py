@@ -40,7 +40,7 @@ from ..sources import io
 from ..tables import table_path
 from .quality import score_quality
 from .readings import ORDER
-from ..session import ensure_utc, with_scalars, work_path
+from ..session import ensure_utc, shuffles_freed_early, with_scalars, work_path
 
 T_, H_, P_, AQI_ = MEASURES
 
@@ -294,23 +294,25 @@ def run_sensor_etl(
     def write(name: str, df: DataFrame) -> str:
         return io.write_parquet(df, f"{root}/{name}/run_id={run_id}")
 
-    rows = process_readings(raw, config=config)
-    processed_path = write("processed", enrich(rows) if config.features else rows)
-    processed = spark.read.parquet(processed_path)
-    plain = processed.select(*PROCESSED_COLUMNS)
-    exports = io.write_export(processed, f"{root}/exports", run_id, config.formats)
-    summaries = {name: write(f"summaries/{name}", SUMMARIES[name](processed)) for name in config.summaries}
-    reports = {"quality": write("quality", quality_report(plain))}
-    if config.statistics:
-        reports["raw_quality"] = write("raw_quality", score_quality(raw))
-        reports["statistics"] = write("statistics", measure_statistics(plain))
-        reports["missing"] = write("missing", missing_values(plain))
-        reports["preview"] = write("preview", processed.orderBy(*ORDER).limit(config.preview_rows))
-    # row counts of Parquet tables come from their footers
-    steps = {"extracted": raw, "processed": processed, **{name: spark.read.parquet(path) for name, path in (summaries | reports).items()}}
-    manifest = [(run_id, i, step, df.count()) for i, (step, df) in enumerate(steps.items())]
-    manifest_path = f"{root}/manifest/run_id={run_id}"
-    spark.createDataFrame(manifest, "run_id string, step_no int, step string, rows bigint").coalesce(1).write.mode("overwrite").json(manifest_path)
+    with shuffles_freed_early(spark):
+        rows = process_readings(raw, config=config)
+        processed_path = write("processed", enrich(rows) if config.features else rows)
+        processed = spark.read.parquet(processed_path)
+        plain = processed.select(*PROCESSED_COLUMNS)
+        summaries = {name: write(f"summaries/{name}", SUMMARIES[name](processed)) for name in config.summaries}
+        reports = {"quality": write("quality", quality_report(plain))}
+        if config.statistics:
+            reports["raw_quality"] = write("raw_quality", score_quality(raw))
+            reports["statistics"] = write("statistics", measure_statistics(plain))
+            reports["missing"] = write("missing", missing_values(plain))
+            reports["preview"] = write("preview", processed.orderBy(*ORDER).limit(config.preview_rows))
+        # The largest outputs come last, when no step needs disk for its shuffles any more.
+        exports = io.write_export(processed, f"{root}/exports", run_id, config.formats)
+        # row counts of Parquet tables come from their footers
+        steps = {"extracted": raw, "processed": processed, **{name: spark.read.parquet(path) for name, path in (summaries | reports).items()}}
+        manifest = [(run_id, i, step, df.count()) for i, (step, df) in enumerate(steps.items())]
+        manifest_path = f"{root}/manifest/run_id={run_id}"
+        spark.createDataFrame(manifest, "run_id string, step_no int, step string, rows bigint").coalesce(1).write.mode("overwrite").json(manifest_path)
     return {
         "run_id": run_id,
         "processed": processed_path,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 
@@ -86,3 +87,17 @@ def test_text_exports_are_compressed(spark, folder):
     for fmt in ("csv", "json"):
         files = spark.read.format("text").load(run["exports"][fmt]).inputFiles()
         assert files and all(f.endswith(f".{fmt}.gz") for f in files)
+
+
+def shuffle_files(spark) -> set[str]:
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {f for f in blocks.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+
+def test_a_run_leaves_no_shuffles_on_disk(spark, folder):
+    before = shuffle_files(spark)
+    etl.run_sensor_etl(spark, folder, work_path(spark, "run"), config=etl.EtlConfig(formats=("parquet",)))
+    until = time.monotonic() + 5
+    while (left := shuffle_files(spark) - before) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not left
